@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +36,19 @@ def describe_pairs(pairs: DataFrame, clients: DataFrame) -> DataFrame:
         F.expr("left.doc_type = right.doc_type"),
     ]
     numbers = F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
-    return described.select(*pairs.columns, array_to_vector(numbers).alias("features"))
+    return described.select(*pairs.columns, numbers.alias("features"))
 
 
 def score_pairs(training: DataFrame, pairs: DataFrame) -> DataFrame:
     """Fit a logistic model to the verdicts in ``same_client``, and add its probability to the pairs as ``score``."""
-    labelled = training.selectExpr("features", "double(same_client) AS label")
+    labelled = training.select(array_to_vector(F.col("features")).alias("features"), *named(label="int(same_client)"))
     if labelled.select("label").distinct().count() < 2:
         # With nothing to tell apart, the likeness of the names is the best guess.
-        return pairs.withColumn("score", vector_to_array("features")[0])
+        return pairs.withColumn("score", F.col("features")[0])
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
-    # The last digits depend on the order in which tasks happen to finish.
-    score = F.round(vector_to_array("probability")[1], 9)
-    return model.transform(pairs).select(*pairs.columns, score.alias("score"))
+    terms = "".join(f" + {weight}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
+    # The weights' last digits depend on the order in which tasks happen to finish.
+    return pairs.withColumn("score", F.expr(f"round(1 / (1 + exp(-({model.intercept}D{terms}))), 9)"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def statement(name: str) -> str:
+def statement(name: str, package: str = __name__) -> str:
     """A job's statement over the input tables, preceded by the views that the statements share."""
-    views, query = (files(__name__).joinpath(f"{part}.sql").read_text("utf-8") for part in ("shared_views", name))
+    views = files(__name__).joinpath("shared_views.sql").read_text("utf-8")
+    query = files(package).joinpath(f"{name}.sql").read_text("utf-8")
     return f"{views}\nSELECT * FROM (\n{query})"

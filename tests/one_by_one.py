@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from copy import deepcopy
 
 from muster.schemas import ENTITIES, FEEDS, SITE_DEFAULTS, column_types
@@ -234,3 +234,24 @@ class Sync:
                 report |= {"outcome": "rolled_back", "failed_ord": failed["ord"], "reason": failed["reason"]}
             self.batches.append(report)
         return kept
+
+
+def intake(data_dir):
+    """Counts of the landed payloads per cycle and entity, and how often each reason to set something aside occurs."""
+    sites, feeds, chunks = Sites(data_dir), ingest(data_dir), defaultdict(list)
+    for chunk in route(data_dir):
+        chunks[chunk["cycle_no"], chunk["entity"]].append(chunk)
+    counts, reasons = [], Counter()
+    for key, landed in chunks.items():
+        unusable = [chunk["state"] for chunk in landed if chunk["state"] not in ("ok", "empty")]
+        rejects = list(filter(None, map(sites.refusal, feeds[key])))
+        reasons.update(unusable + rejects)
+        totals = {
+            "payloads": len(landed),
+            "unusable": len(unusable),
+            "records": sum(chunk["records"] for chunk in landed),
+            "rejects": len(rejects),
+            "last_fetched_at": max(chunk["fetched_at"] for chunk in landed),
+        }
+        counts.append(landed[0] | totals)
+    return counts, reasons

@@ -1,49 +1,40 @@
-"""Site codes, which normally read ``<client id>-<local code>``, and the owners they imply."""
+"""Site codes, which normally read ``<client id>-<local code>``, and the owners they imply.
+
+Arguments are column names. All but ``code_key`` expect columns that are already cut to width.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.columns import ColumnOrName
 from muster.functions.text import cut, fold, integer
 from muster.schemas import CODE_WIDTH
 
 
-def code_key(code: ColumnOrName) -> Column:
+def code_key(raw_code: str) -> Column:
     """The form in which a feed's code matches other codes and stored keys."""
-    return fold(cut(code, CODE_WIDTH))
-
-
-def code_number(code: ColumnOrName) -> Column:
-    """The integer that a whole code spells, or null."""
-    return integer(cut(code, CODE_WIDTH))
+    return fold(cut(raw_code, CODE_WIDTH))
 
 
-def code_prefix(code: ColumnOrName) -> Column:
+def code_prefix(code: str) -> Column:
     """The integer before a code's first dash; null without a dash or without an integer there."""
-    return F.when(_has_dash(code), integer(F.substring_index(cut(code, CODE_WIDTH), "-", 1)))
+    return F.when(F.expr(f"contains({code}, '-')"), integer(f"substring_index({code}, '-', 1)"))
 
 
-def local_code(code: ColumnOrName) -> Column:
+def local_code(code: str) -> Column:
     """Everything after the first dash, or the whole code if it has none."""
-    code = cut(code, CODE_WIDTH)
-    return F.substr(code, F.instr(code, "-") + 1)
+    return F.expr(f"substring({code}, instr({code}, '-') + 1)")
 
 
-def point_owner(code: ColumnOrName) -> Column:
+def point_owner(code: str) -> Column:
     """A point belongs to its code's prefix, even an unreadable one (null), and to client 0 if there is no prefix."""
-    return F.when(_has_dash(code), code_prefix(code)).otherwise(0)
+    return F.coalesce(code_prefix(code), F.expr(f"IF(contains({code}, '-'), NULL, 0)"))
 
 
-def atm_owner(code: ColumnOrName, client_code: ColumnOrName) -> Column:
+def atm_owner(code: str, client_code: str) -> Column:
     """An ATM belongs to its stated client, else to its code's prefix, else to client 0.
 
     One with neither a stated client nor a dash in its code is ownerless (null), and the target refuses it.
     """
-    may_fall_back = F.coalesce(_has_dash(code), F.lit(True))
-    return F.coalesce(code_number(client_code), code_prefix(code), F.when(may_fall_back, 0))
-
-
-def _has_dash(code: ColumnOrName) -> Column:
-    return cut(code, CODE_WIDTH).contains("-")
+    return F.coalesce(integer(client_code), code_prefix(code), F.expr(f"IF(NOT contains({code}, '-'), NULL, 0)"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import ColumnOrName, column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_OPENING_WITH_BRACE = r'"(\{|\\u007[bB])'
 
 
@@ -47,12 +47,18 @@ def is_object(element: ColumnOrName) -> Column:
     return F.coalesce(element["probe"], element["raw"], F.lit("")).startswith("{")
 
 
+def without_strings(text: ColumnOrName) -> Column:
+    """Valid JSON with every string emptied that is not a key. Records of the same shape then mostly read the same."""
+    up_to_next_value = rf'\G((?:[^"]++|"{_STRING_CONTENT}"\s*+:)*+)'
+    return F.regexp_replace(text, f'{up_to_next_value}"{_STRING_CONTENT}"', '$1""')
+
+
 def tagged_members(text: ColumnOrName) -> Column:
     """A valid JSON object as a map in which every key and every string value starts with an extra ``s``.
 
     The tag keeps the string "1" apart from the number 1. A repeated key appears once per occurrence, in order.
     """
-    return F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    return F.from_json(F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"'), "map<string,string>")
 
 
 def untag(tagged: ColumnOrName) -> Column:

@@ -26,10 +26,10 @@ def log_line() -> Column:
 
 def mask_fields(line: ColumnOrName, fields: Sequence[str] = SENSITIVE_FIELDS) -> Column:
     """Hide each non-empty value that is written as ``'field': 'value'``."""
-    masked = column(line)
+    masked = line = column(line)
     for field in fields:
         masked = F.regexp_replace(masked, rf"('\Q{field}\E':){_SPACES}'[^']+'", f"$1 '{MASK}'")
-    return masked
+    return F.when(line.contains("':"), masked).otherwise(line)
 
 
 def count_leaks(masked_line: ColumnOrName, field: str) -> Column:

@@ -10,9 +10,10 @@ from muster.functions.columns import ColumnOrName, column
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
-def cut(text: ColumnOrName, width: int) -> Column:
-    """The text as a column of ``width`` code points stores it."""
-    return F.substring(text, 1, width)
+def cut(text: str, width: int) -> Column:
+    """A text, given as a column name or in SQL, as a column of ``width`` code points stores it."""
+    # Nearly all values fit, and their length in bytes shows that without decoding or copying them.
+    return F.expr(f"IF(octet_length({text}) > {width}, substring({text}, 1, {width}), {text})")
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -25,15 +26,16 @@ def squeeze(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), " {2,}", " ")
 
 
-def integer(text: ColumnOrName) -> Column:
-    """The signed 32-bit integer that a text spells, as a bigint, or null.
+def integer(text: str) -> Column:
+    """The signed 32-bit integer that a text, given as a column name or in SQL, spells. It is a bigint, or null.
 
     Spaces around it are allowed. Empty text and a bare sign read as 0; fractions, exponents and check digits
     do not read at all.
     """
-    bare = F.trim(text)
-    return (
-        F.when(bare.rlike(r"\A[+-]?[0-9]+\z"), bare.try_cast("int")).when(bare.rlike(r"\A[+-]?\z"), 0).cast("bigint")
+    return F.expr(
+        rf"""bigint(CASE
+            WHEN {text} RLIKE r'\A *[+-]?[0-9]+ *\z' THEN try_cast({text} AS int)
+            WHEN trim({text}) IN ('', '+', '-') THEN 0 END)"""
     )
 
 

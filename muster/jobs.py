@@ -11,6 +11,7 @@ from muster.plans import (
     logs,
     portfolio,
     predictions,
+    previews,
     profiles,
     resumable,
     serial_audits,
@@ -27,8 +28,14 @@ JOBS = {
         sync.sync_atms,
         sync.sync_cycle,
         sync.sync_cycle_quarantine,
-        sync.batch_outcomes,
         resumable.sync_resume,
+        previews.batch_outcomes,
+        previews.scan_catalog,
+        previews.committed_prefix,
+        previews.sync_counts,
+        previews.first_per_key,
+        previews.allocate_client_ids,
+        previews.apply_site_defaults,
         logs.mask_logs,
         logs.log_leak_audit,
         logs.log_cycle_runs,

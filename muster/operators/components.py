@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.operators.joins import attach, broadcast_if_small
 from muster.operators.pinning import pin, pin_counted
+from muster.sources.storage import scratch_folder
 
 # The most rows that sequential Python code is given as one problem.
 TASK_ROWS = 200_000
@@ -24,30 +25,41 @@ def linked_groups(links: DataFrame, member: str, link: str, task_rows: int = TAS
     # member, which most are, drops out here.
     hubs = linking.groupBy(link).agg(*named(b=f"min({member})", highest=f"max({member})")).where("b < highest")
     edges = attach(linking, hubs, link, how="inner").select(F.col(member).alias("a"), "b")
-    labels, count = pin_counted(connected_components(edges, task_rows).toDF(member, "group"))
-    return attach(links, broadcast_if_small(labels, count), member).withColumn("group", F.coalesce("group", member))
+    labels = connected_components(edges, task_rows).toDF(member, "group")
+    return attach(links, labels, member).withColumn("group", F.coalesce("group", member))
 
 
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS, seed: int = 0) -> DataFrame:
-    """From edges ``(a, b)`` to ``(node, component)``, where the label is one of the component's nodes.
+def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """From edges ``(a, b)`` to pinned ``(node, component)``, where the label is one of the component's nodes.
 
     Nodes without an edge to another node are left out. Each step merges every node into whichever of itself
     and its neighbours hashes lowest. That shrinks any graph, chains included, by a constant factor, and needs only
     aggregates and many-to-one joins, so nodes of any degree are safe. A remainder of at most ``task_rows`` edges is
     finished in one task.
     """
-    edges, count = pin_counted(edges.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct())
-    if count <= task_rows:
-        return _union_find(edges)
-
-    lowest_near = f"least(min(struct(xxhash64({seed}, b), b AS id)), struct(xxhash64({seed}, a), a AS id)).id"
-    both_ways = edges.union(edges.select("b", "a"))
-    leaders = pin(both_ways.groupBy("a").agg(*named(leader=lowest_near)))
-    contracted = attach(attach(edges, leaders.toDF("a", "from_leader"), "a"), leaders.toDF("b", "to_leader"), "b")
-    labels = connected_components(contracted.select(*named(a="from_leader", b="to_leader")), task_rows, seed + 1)
-    return attach(leaders, labels.toDF("leader", "component"), "leader").select(
-        *named(node="a", component="coalesce(component, leader)")
-    )
+    with scratch_folder(edges.sparkSession) as scratch:
+        steps = []
+        edges, count = pin_counted(_simple(edges))
+        while count > task_rows:
+            leaders = pin(_leaders(edges, seed=len(steps)), scratch)
+            steps.append(leaders)
+            merged = attach(attach(edges, leaders.toDF("a", "leads_a"), "a"), leaders.toDF("b", "leads_b"), "b")
+            edges, count = pin_counted(_simple(merged.select(*named(a="leads_a", b="leads_b"))), scratch)
+
+        labels = _union_find(edges)
+        for leaders in reversed(steps):
+            followed = attach(leaders, labels.toDF("leader", "component"), "leader")
+            labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
+        return broadcast_if_small(*pin_counted(labels))
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    lowest = f"least(min(struct(xxhash64({seed}, b), b AS id)), struct(xxhash64({seed}, a), a AS id)).id"
+    return edges.union(edges.select("b", "a")).groupBy("a").agg(F.expr(lowest)).toDF("node", "leader")
 
 
 def _union_find(edges: DataFrame) -> DataFrame:

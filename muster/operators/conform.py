@@ -1,18 +1,17 @@
 """From raw feed records to the values the masters store.
 
-Every function here also adds ``arrival``, a record's place in feed order: by cycle, then points before ATMs, then
-by ``seq``. Merges depend on that column and never on the physical order of rows. Other columns pass through.
+Conforming also adds ``arrival``, a record's place in feed order: by cycle, then points before ATMs, then by
+``seq``. Merges depend on that column and never on the physical order of rows. Other columns pass through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions.codes import atm_owner, code_key, code_number, code_prefix, local_code, point_owner
+from muster.functions.codes import atm_owner, code_prefix, local_code, point_owner
 from muster.functions.text import cut, fold, integer
 from muster.schemas import ACRONYM_WIDTH, ATM, FEEDS, POINT
 
@@ -22,10 +21,12 @@ PERSON_IDENTIFICATION = "cc"
 # Every synced client gets this type, whatever the source says.
 CLIENT_TYPE = 1
 
+SITE_CODE_FIELDS = ("code", "internal_code", "client_code")
+
 
 def conform_widths(feed: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """Cut text to the widths the target accepts. It does so silently, and before any matching."""
-    return feed.withColumns({field: cut(field, width) for field, width in widths.items()})
+    """Cut the feed's text to the widths the target accepts. It does so silently, and before any matching."""
+    return feed.withColumns({field: cut(field, widths[field]) for field in feed.columns if field in widths})
 
 
 def conform_clients(feed: DataFrame) -> DataFrame:
@@ -45,42 +46,54 @@ def conform_clients(feed: DataFrame) -> DataFrame:
     )
 
 
+def conform_sites(records: DataFrame) -> DataFrame:
+    """Add a site's identity to records that are points or ATMs by their ``entity``; it is null on any others.
+
+    That is ``site_type``, ``site_key`` (the code as stored), ``code_key`` (as matched), ``client_id`` and
+    ``local_code``.
+    """
+    lacking = {field: F.expr("string(NULL)") for field in SITE_CODE_FIELDS if field not in records.columns}
+    cut_records = conform_widths(records, FEEDS["points"].widths | FEEDS["atms"].widths).withColumns(lacking)
+    keyed = cut_records.withColumns(
+        {
+            "site_type": _by_kind(F.lit(POINT), F.lit(ATM)),
+            "site_key": _by_kind(F.col("code"), F.col("internal_code")),
+            "client_id": _by_kind(point_owner("code"), atm_owner("internal_code", "client_code")),
+        }
+    )
+    return keyed.withColumns(
+        {
+            "arrival": F.struct("cycle_no", "site_type", "seq"),
+            "code_key": fold("site_key"),
+            "local_code": local_code("site_key"),
+        }
+    )
+
+
 def split_point_codes(feed: DataFrame) -> DataFrame:
-    """Turn point records into site records, whose owner and local code come from the code."""
-    return _site_records(feed, "points", POINT, point_owner("code"))
+    """Conform a feed of points, whose owner and local code both come from the code."""
+    return conform_sites(feed.withColumn("entity", F.lit("points")))
 
 
 def resolve_atm_owners(feed: DataFrame) -> DataFrame:
-    """Turn ATM records into site records, with ``owner_source`` saying where each owner came from."""
+    """Conform a feed of ATMs, with ``owner_source`` saying where each owner came from."""
     source = (
-        F.when(code_number("client_code").isNotNull(), "client_code")
-        .when(code_prefix("internal_code").isNotNull(), "prefix")
+        F.when(F.isnotnull(integer("client_code")), "client_code")
+        .when(F.isnotnull(code_prefix("site_key")), "prefix")
         .otherwise(F.expr("IF(client_id IS NULL, 'ownerless', 'default')"))
     )
-    records = _site_records(feed, "atms", ATM, atm_owner("internal_code", "client_code"))
-    return records.withColumn("owner_source", source)
+    return conform_sites(feed.withColumn("entity", F.lit("atms"))).withColumn("owner_source", source)
 
 
-def union_sites(first: DataFrame, *others: DataFrame) -> DataFrame:
+def union_sites(points: DataFrame, atms: DataFrame) -> DataFrame:
     """Points and ATMs as one feed. Each kind has nulls for the fields of the other."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), others, first)
+    return points.unionByName(atms, allowMissingColumns=True)
 
 
 def is_ownerless() -> Column:
-    """Whether a site record is an ATM without an owner. Unlike such a point, it cannot be stored."""
+    """Whether a conformed record is an ATM without an owner. Unlike such a point, it cannot be stored."""
     return F.expr(f"site_type = {ATM} AND client_id IS NULL")
 
 
-def _site_records(feed: DataFrame, entity: str, site_type: int, owner: Column) -> DataFrame:
-    code = FEEDS[entity].code
-    return conform_widths(feed, FEEDS[entity].widths).withColumns(
-        {
-            "entity": F.lit(entity),
-            "site_type": F.lit(site_type),
-            "arrival": F.expr(f"struct(cycle_no, {site_type} AS site_type, seq)"),
-            "site_key": F.col(code),
-            "code_key": code_key(code),
-            "client_id": owner,
-            "local_code": local_code(code),
-        }
-    )
+def _by_kind(of_point: Column, of_atm: Column) -> Column:
+    return F.when(F.expr("entity = 'points'"), of_point).when(F.expr("entity = 'atms'"), of_atm)

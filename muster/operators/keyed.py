@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 
 
-def last_per_key(records: DataFrame, key: Sequence[str], columns: Sequence[str], order: str = "arrival") -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str], order: str = "arrival") -> DataFrame:
+    """The given columns of each key's first row, nulls included."""
+    return _pick(rows, key, f"min_by(struct({', '.join(columns)}), {order})")
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str], order: str = "arrival") -> DataFrame:
     """The given columns of each key's last row, nulls included."""
-    last = named(_last=f"max_by(struct({', '.join(columns)}), {order})")
-    return records.groupBy(*key).agg(*last).select(*key, "_last.*")
+    return _pick(rows, key, f"max_by(struct({', '.join(columns)}), {order})")
 
 
 def collapse_repeats(
@@ -37,3 +41,7 @@ def collapse_repeats(
 def mark_latest_cycle(records: DataFrame) -> DataFrame:
     """Add ``is_latest``: whether a record is in the feed's highest cycle."""
     return records.withColumn("is_latest", F.col("cycle_no") == records.select(F.max("cycle_no")).scalar())
+
+
+def _pick(rows: DataFrame, key: Sequence[str], row: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*named(_row=row)).select(*key, "_row.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +13,35 @@ from muster.operators.conform import split_point_codes
 from muster.operators.joins import attach
 from muster.schemas import FALLBACK_BRANCH_ID, FALLBACK_CITY_ID
 
+_UNMATCHED = {"branch_id": FALLBACK_BRANCH_ID, "branch_matches": 0, "city_id": FALLBACK_CITY_ID, "city_matches": 0}
+
+
+def index_names(**lookups: DataFrame) -> DataFrame:
+    """One row per folded name (``branch_key``) in any of the ``(id, name)`` tables, which are given by kind.
 
-def first_per_key(lookup: DataFrame) -> DataFrame:
-    """One candidate per folded name: ``(name_key, id, matches)``, with the lowest of the ids that share it."""
+    ``<kind>_id`` is the lowest id of that name in a table, and ``<kind>_matches`` counts the rows that share it.
+    """
+    names = (table.toDF(kind, "name") for kind, table in lookups.items())
+    lowest = {f"{kind}_id": f"min({kind})" for kind in lookups}
+    matches = {f"{kind}_matches": f"count({kind})" for kind in lookups}
     return (
-        lookup.where("name IS NOT NULL")
-        .groupBy(fold("name").alias("name_key"))
-        .agg(*named(id="min(id)", matches="count(*)"))
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), names)
+        .where("name IS NOT NULL")
+        .groupBy(fold("name").alias("branch_key"))
+        .agg(*named(**lowest, **matches))
     )
 
 
-def lookup_branches(rows: DataFrame, branches: DataFrame, default: int | None = FALLBACK_BRANCH_ID) -> DataFrame:
-    """Add ``branch_id`` and ``branch_matches`` for each row's ``branch_key``."""
-    return _lookup(rows, branches, "branch", default)
-
+def locate(points: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFrame:
+    """Look each row's cut ``branch`` up in both tables, each with its own fallback.
 
-def lookup_cities(rows: DataFrame, cities: DataFrame, default: int | None = FALLBACK_CITY_ID) -> DataFrame:
-    """Add ``city_id`` and ``city_matches``. Records name no city, so it is the one named like their branch."""
-    return _lookup(rows, cities, "city", default)
+    Records name no city, so a point lies in the city that is named like its branch.
+    """
+    keyed = points.withColumn("branch_key", fold("branch"))
+    found = attach(keyed, index_names(branch=branches, city=cities), "branch_key")
+    return found.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in _UNMATCHED.items()})
 
 
 def resolve_points(feed: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFrame:
-    """Turn point records into site records with their branch and city."""
+    """Conform a feed of points and add their branch and city."""
     return locate(split_point_codes(feed), branches, cities)
-
-
-def locate(points: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFrame:
-    """Run both lookups on rows whose ``branch`` is already cut to width."""
-    return lookup_cities(lookup_branches(points.withColumn("branch_key", fold("branch")), branches), cities)
-
-
-def _lookup(rows: DataFrame, lookup: DataFrame, kind: str, default: int | None) -> DataFrame:
-    found, matches = f"{kind}_id", f"{kind}_matches"
-    return attach(rows, first_per_key(lookup).toDF("branch_key", found, matches), "branch_key").withColumns(
-        {found: F.coalesce(found, F.lit(default)), matches: F.zeroifnull(matches)}
-    )

@@ -1,71 +1,106 @@
 """Running aggregates over groups of any size.
 
-A plain window sorts each group in one task, and one owner or worker can hold a third of a table. Here the rows
-are range-partitioned by group and order into slices of even size, so a large group spans many slices. Each slice
-is scanned on its own, then corrected by what the group's earlier slices add up to.
+A plain window sorts each group in one task, and one owner or worker can hold a third of a table. So groups of more
+than ``WINDOW_ROWS`` rows are range-partitioned into slices of even size. Each slice is scanned on its own, then
+corrected by what the group's earlier slices add up to.
+
+All functions need an order without ties. Their ``at_most`` is a bound on the number of rows that the caller has
+already established; without one, the rows are pinned and counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from muster.operators.pinning import pin
+from muster.operators.joins import attach, broadcast_if_small
+from muster.operators.pinning import pin, pin_counted
+
+WINDOW_ROWS = 100_000
+
+Names = Sequence[str]
+
+
+class _Fold(NamedTuple):
+    """An aggregate, and how to merge its values over two stretches of rows. Either may be null."""
+
+    aggregate: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+_SUM = _Fold(F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+_MAX = _Fold(F.max, F.greatest)
+_MIN = _Fold(F.min, F.least)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1. Like all functions here, it needs an order without ties."""
-    return sum_before(rows, by, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
+def number_rows(rows: DataFrame, by: Names, order: Names, name: str, at_most: int | None = None) -> DataFrame:
+    """Number each group's rows from 1."""
+    return sum_before(rows, by, order, F.lit(1), name, at_most).withColumn(name, F.expr(f"{name} + 1"))
 
 
-def sum_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def sum_before(
+    rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: int | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows; 0 if there are none."""
-    return _scan(rows, by, order, value, name, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return _scan(rows.withColumn(name, value), by, order, name, _SUM, at_most)
 
 
-def max_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def max_before(rows: DataFrame, by: Names, order: Names, value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` of the group's earlier rows.
 
     For a value that starts with the order columns, that is the nearest earlier one that is not null.
     """
-    return _scan(rows, by, order, value, name, F.max, F.greatest)
+    return _scan(rows.withColumn(name, value), by, order, name, _MAX)
 
 
-def min_after(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def min_after(rows: DataFrame, by: Names, order: Names, value: Column, name: str) -> DataFrame:
     """Add the least ``value`` of the group's later rows: the mirror image of ``max_before``."""
-    return _scan(rows, by, [F.desc(column) for column in order], value, name, F.min, F.least)
+    return _scan(rows.withColumn(name, value), by, [F.desc(column) for column in order], name, _MIN)
 
 
 def _scan(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str | Column],
-    value: Column,
-    name: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[str, str], Column],
+    rows: DataFrame, by: Names, order: Sequence[str | Column], name: str, fold: _Fold, at_most: int | None = None
 ) -> DataFrame:
+    """Replace the column ``name`` by its aggregate over the group's earlier rows."""
+    if at_most is None or at_most > WINDOW_ROWS:
+        rows, at_most = pin_counted(rows)
+    small, large = (rows, None) if at_most <= WINDOW_ROWS else _split_by_size(rows, by)
+    if large is None:
+        return small.withColumn(name, fold.merge(fold.aggregate(name).over(_earlier(by, order)), F.lit(None)))
+
     # Range boundaries come from a sample, so the slices are pinned before they are read twice.
-    ranged = rows.withColumn("_value", value).repartitionByRange(*by, *order)
-    sliced = pin(ranged.withColumn("_slice", F.spark_partition_id()))
-    earlier = (Window.unboundedPreceding, -1)
+    sliced = pin(large.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     piece = F.struct("_slice", *by)
-
     # Only the first group of a slice can have begun in another, so this has at most one row per partition.
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(*earlier)
     carried = (
         sliced.groupBy("_slice", *by)
-        .agg(aggregate("_value").alias("_value"))
-        .select(piece.alias("_piece"), aggregate("_value").over(earlier_slices).alias("_far"))
-        .where("_far IS NOT NULL")
+        .agg(fold.aggregate(name).alias(name))
+        .select(piece.alias("_piece"), fold.aggregate(name).over(_earlier(by, ["_slice"])).alias("_carried"))
+        .where("_carried IS NOT NULL")
     )
-
-    earlier_rows = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(*earlier)
     return (
-        sliced.withColumns({"_near": aggregate("_value").over(earlier_rows), "_piece": piece})
+        sliced.unionByName(small, allowMissingColumns=True)
+        .withColumns({name: fold.aggregate(name).over(_earlier(["_slice", *by], order)), "_piece": piece})
         .join(F.broadcast(carried), "_piece", "left")
-        .withColumn(name, combine("_near", "_far"))
-        .drop("_value", "_slice", "_piece", "_near", "_far")
+        .withColumn(name, fold.merge(F.col(name), F.col("_carried")))
+        .select(*rows.columns)
     )
+
+
+def _split_by_size(rows: DataFrame, by: Names) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a window, and those of the others if there are any."""
+    if not by:
+        return rows.where("false"), rows
+    keyed = rows.withColumn("_group", F.struct(*by))
+    large, count = pin_counted(keyed.groupBy("_group").count().where(f"count > {WINDOW_ROWS}"))
+    if not count:
+        return rows, None
+    large = broadcast_if_small(large, count)
+    return tuple(attach(keyed, large, "_group", how=how).drop("_group") for how in ("left_anti", "left_semi"))
+
+
+def _earlier(by: Names, order: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from muster.functions import json_text
 from muster.functions.columns import named
 from muster.functions.text import flag
 from muster.operators.ordered import sum_before
-from muster.schemas import ENTITIES, FEEDS
+from muster.schemas import ENTITIES
 
 UNROUTED = "unrouted"
 UNUSABLE_STATES = ("failed", "malformed", "not_array")
@@ -20,12 +20,13 @@ UNUSABLE_STATES = ("failed", "malformed", "not_array")
 def route_feeds(
     payloads: DataFrame, manifest: DataFrame, entities: Sequence[str] = ENTITIES, keep_unrouted: bool = False
 ) -> DataFrame:
-    """Add ``entity``: one row for each entity that the manifest of the payload's cycle lists under its URL."""
-    readable = manifest.select("cycle_no", F.when(json_text.is_json("body"), F.col("body")).alias("body"))
+    """One row for each ``entity`` that the manifest of a payload's cycle lists under its URL, with ``started_at``."""
+    readable = manifest.withColumn("body", F.when(json_text.is_json("body"), F.col("body")))
     routes = (
         explode_members(readable, "body")
-        .where(F.col("field").isin(*entities) & (F.col("json_type") == "string"))
-        .select("cycle_no", *named(url="text", entity="field"))
+        .where("json_type = 'string'")
+        .where(F.col("field").isin(*entities))
+        .select("cycle_no", "started_at", *named(url="text", entity="field"))
     )
     routed = payloads.join(routes, ["cycle_no", "url"], "left" if keep_unrouted else "inner")
     return routed.fillna({"entity": UNROUTED})
@@ -46,23 +47,19 @@ def inspect_bodies(payloads: DataFrame) -> DataFrame:
 
 
 def scan_catalog(payloads: DataFrame, manifest: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """One row per array element of the routed payloads: ``(cycle_no, entity, ord, raw, is_object)``.
+    """One row per array element of the routed payloads: ``(cycle_no, entity, started_at, ord, raw, is_object)``.
 
     ``ord`` counts a catalog's records from 0, by payload and then by position. A payload that landed twice counts
     once. The numbering is worked out on the payloads' lengths alone, so bodies are shuffled only to drop copies.
     """
-    lengths = (
-        route_feeds(payloads, manifest, entities)
-        .select("payload_id", "cycle_no", "entity", json_text.array_length("body").alias("records"))
-        .groupBy("payload_id", "cycle_no", "entity")
-        .agg(*named(records="max(records)"))
-        .where("records > 0")
-    )
-    offsets = sum_before(lengths, ["cycle_no", "entity"], ["payload_id"], F.col("records"), "first_ord")
-    bodies = route_feeds(payloads, manifest, entities).select("payload_id", "body").dropDuplicates(["payload_id"])
-    return explode_elements(bodies.join(offsets.hint("shuffle_hash"), "payload_id")).selectExpr(
-        "cycle_no", "entity", "first_ord + position AS ord", "raw", "is_object"
-    )
+    routed = route_feeds(payloads, manifest, entities)
+    feed = ("cycle_no", "entity", "started_at")
+    lengths = routed.groupBy("payload_id", *feed).agg(F.max(json_text.array_length("body")).alias("records"))
+    offsets = sum_before(lengths.where("records > 0"), feed, ["payload_id"], F.col("records"), "first_ord")
+    bodies = routed.select("payload_id", "body").dropDuplicates(["payload_id"])
+    # Without the hint Spark may broadcast the bodies, which it takes to be as short as any other text.
+    elements = explode_elements(bodies.join(offsets.hint("shuffle_hash"), "payload_id"))
+    return elements.selectExpr(*feed, "first_ord + position AS ord", "raw", "is_object")
 
 
 def explode_elements(payloads: DataFrame) -> DataFrame:
@@ -95,18 +92,17 @@ def explode_members(rows: DataFrame, json_column: str) -> DataFrame:
     )
 
 
-def project_fields(records: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """Add the source fields of the given entities from ``raw``. Unknown keys are ignored and absent ones are null.
+def project_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the given source fields from ``raw``. Other keys are ignored, and absent ones are null.
 
-    The exception is a client's ``is_active``, which is true when absent. ``bad_flag`` marks one that is given but
-    is no boolean.
+    The exception is a client's ``is_active``, which is true when absent. With it comes ``bad_flag``, which marks one
+    that is given but is no boolean.
     """
-    fields = dict.fromkeys(field for entity in entities for field in FEEDS[entity].fields)
     parsed = F.from_json(F.expr("IF(is_object, raw, NULL)"), ", ".join(f"{field} string" for field in fields))
     # As a generator the parse runs once per record; as a projection it would be copied into every later filter.
     projected = records.select("*", F.inline_outer(F.array(parsed)))
-    if "clients" not in entities:
-        return projected.withColumn("bad_flag", F.lit(False))
+    if "is_active" not in fields:
+        return projected
 
     stated = flag("is_active")
     absent = """entity = 'clients' AND is_object AND is_active IS NULL

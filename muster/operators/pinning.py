@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
 from muster.functions.columns import named
 from muster.sources.storage import shared_folder
+from muster.sources.tables import write_table
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows to shared storage, which also cuts their lineage."""
+def pin(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Cut the rows' lineage with a checkpoint in shared storage, or with a table in the given scratch folder.
+
+    Whatever a loop carries from pass to pass must go to a table. A checkpoint inherits the size estimate of its
+    plan, which each join multiplies, until after some passes the optimizer does little but long multiplication.
+    """
+    if scratch:
+        return write_table(rows, scratch, uuid.uuid4().hex)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def pin_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def pin_measured(rows: DataFrame, scratch: str | None = None, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Pin the rows and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, *named(**aggregates)))
+    pinned = pin(rows.observe(observation, *named(**aggregates)), scratch)
     return pinned, observation.get
 
 
-def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    pinned, measured = pin_measured(rows, rows_pinned="count(*)")
+def pin_counted(rows: DataFrame, scratch: str | None = None) -> tuple[DataFrame, int]:
+    pinned, measured = pin_measured(rows, scratch, rows_pinned="count(*)")
     return pinned, measured["rows_pinned"]

@@ -64,9 +64,12 @@ def match_sites(records: DataFrame, sites: DataFrame) -> DataFrame:
 def merge_sites(sites: DataFrame, records: DataFrame) -> DataFrame:
     """The site master after all records, which carry ``added_on``. No stored row is lost or gets a new serial."""
     effects = pin(net_effects(records))
-    kept = apply_effects(sites, effects).select(*sites.columns)
-    inserted = apply_site_defaults(allocate_serials(only_new(effects, sites), sites))
-    return kept.unionByName(inserted, allowMissingColumns=True)
+    return apply_effects(sites, effects).unionByName(new_sites(sites, effects), allowMissingColumns=True)
+
+
+def new_sites(sites: DataFrame, effects: DataFrame) -> DataFrame:
+    """The rows to insert for the net effects that match no stored site."""
+    return apply_site_defaults(allocate_serials(only_new(effects, sites), sites))
 
 
 def net_effects(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.functions.text import fold
 from muster.operators.joins import attach
-from muster.operators.lookups import first_per_key, lookup_branches, lookup_cities
+from muster.operators.lookups import index_names, locate
 from muster.operators.similarity import nearest_names
 from muster.plans.sites import point_records
 from muster.sources.tables import read_table
@@ -17,16 +17,15 @@ from muster.sources.tables import read_table
 def branch_lookup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each spelling of a branch in the point feed: how common it is, and how many branches and cities match."""
     points = point_records(spark, data_dir)
-    spellings = points.groupBy(fold("branch").alias("branch_key")).agg(*named(records="count(*)"))
-    resolved = lookup_branches(spellings, read_table(spark, data_dir, "branches"))
-    resolved = lookup_cities(resolved, read_table(spark, data_dir, "cities"))
+    spellings = points.groupBy(fold("branch").alias("branch")).agg(*named(records="count(*)"))
+    resolved = locate(spellings, read_table(spark, data_dir, "branches"), read_table(spark, data_dir, "cities"))
     share = (F.col("records") / points.select(F.count("*")).scalar()).alias("share")
     return resolved.select("branch_key", "records", share, "branch_matches", "city_matches", "branch_id", "city_id")
 
 
 def branch_name_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """For each point record with an unknown branch name, the branch that is fewest edits away, if one is close."""
-    names = first_per_key(read_table(spark, data_dir, "branches")).select("name_key", "id")
+    names = index_names(branch=read_table(spark, data_dir, "branches")).select("branch_key", "branch_id")
     spelt = point_records(spark, data_dir).select("seq", fold("branch").alias("text")).where("text != ''")
     unknown = attach(spelt, names.toDF("text", "id"), "text", how="left_anti")
     nearest = nearest_names(unknown.select("text").distinct(), names.toDF("name", "id"), max_edits)

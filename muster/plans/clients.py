@@ -14,20 +14,20 @@ from muster.sources.tables import read_table, write_table
 
 def conform_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw client record as the values that the master would store for it."""
-    return _records(spark, data_dir).select("seq", "code_number", *CLIENT_VALUES)
+    return client_records(spark, data_dir).select("seq", "code_number", *CLIENT_VALUES)
 
 
 def match_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client that each record lands on, new ones included, and the rule that chose it."""
     clients = read_table(spark, data_dir, "client_master")
-    records = _records(spark, data_dir).select("arrival", "code_number", "doc_number")
+    records = client_records(spark, data_dir).select("arrival", "code_number", "doc_number")
     explained = explain_matches(client_merge.match_clients(records, clients), clients)
     return explained.select("arrival.seq", "client_id", "match_rule")
 
 
 def upsert_clients(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge all staged cycles as one feed, and store the resulting client master."""
-    merged = merge_clients(read_table(spark, data_dir, "client_master"), _records(spark, data_dir))
+    merged = merge_clients(read_table(spark, data_dir, "client_master"), client_records(spark, data_dir))
     return write_table(merged, out, "client_master")
 
 
@@ -35,7 +35,7 @@ def client_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: the clients it would insert or change, and in which columns."""
     clients = read_table(spark, data_dir, "client_master")
     changed = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in CLIENT_VALUES)
-    return diff_clients(clients, merge_clients(clients, _records(spark, data_dir))).select(
+    return diff_clients(clients, merge_clients(clients, client_records(spark, data_dir))).select(
         "client_id",
         *named(
             action="IF(old IS NULL, 'insert', 'update')",
@@ -48,7 +48,7 @@ def client_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_rerun_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the same feed a second time would insert or change. The client merge is not idempotent."""
-    records = _records(spark, data_dir)
+    records = client_records(spark, data_dir)
     once = pin(merge_clients(read_table(spark, data_dir, "client_master"), records))
     return diff_clients(once, merge_clients(once, records)).select(
         "client_id",
@@ -64,7 +64,7 @@ def client_rerun_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master clients on which several source clients land in one cycle, as with shared or blank tax ids."""
-    matched = client_merge.match_clients(_records(spark, data_dir), read_table(spark, data_dir, "client_master"))
+    matched = client_merge.match_clients(client_records(spark, data_dir), read_table(spark, data_dir, "client_master"))
     return (
         matched.groupBy("cycle_no", "client_id")
         .agg(
@@ -79,5 +79,5 @@ def client_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_clients(read_table(spark, data_dir, "client_feed"))

@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.columns import named
-from muster.functions.json_text import array_length
+from muster.functions.json_text import array_length, without_strings
 from muster.operators import validation
 from muster.operators.joins import attach
-from muster.operators.payloads import (
-    explode_elements,
-    explode_members,
-    inspect_bodies,
-    project_fields,
-    route_feeds,
-    scan_catalog,
-)
+from muster.operators.payloads import explode_members, inspect_bodies, project_fields, route_feeds, scan_catalog
 from muster.operators.pinning import pin
 from muster.schemas import FEEDS
 from muster.sources.tables import read_table, write_table
@@ -46,7 +39,7 @@ def ingest_atms(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def flag_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """List the landed records that the target would refuse, and store them with their raw text."""
-    records = project_fields(scan_catalog(*_landed(spark, data_dir)))
+    records = scan_catalog(*_landed(spark, data_dir))
     rejects = validation.flag_rejects(records, read_table(spark, data_dir, "site_master")).where("reason IS NOT NULL")
     return write_table(rejects.select("cycle_no", "entity", "ord", "reason", "raw"), out, "rejects").drop("raw")
 
@@ -54,12 +47,19 @@ def flag_rejects(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys and value types that the API sends in each cycle, since the sync ignores unknown keys."""
     payloads = route_feeds(*_landed(spark, data_dir)).dropDuplicates(["payload_id", "entity"])
-    arrays = payloads.select("cycle_no", "entity", "body").where(array_length("body") > 0)
-    objects = explode_elements(arrays).where("is_object").select("cycle_no", "entity", "raw")
+    elements = F.explode(F.from_json(without_strings("body"), "array<string>"))
+    # Objects are counted by shape first, so that only the few different shapes are taken apart.
+    shapes = (
+        payloads.where(array_length("body") > 0)
+        .select("cycle_no", "entity", elements.alias("shape"))
+        .where("startswith(shape, '{')")
+        .groupBy("cycle_no", "entity", "shape")
+        .count()
+    )
     counts = pin(
-        explode_members(objects, "raw")
+        explode_members(shapes, "shape")
         .groupBy("cycle_no", "entity", "field", "json_type")
-        .agg(*named(objects="count(*)", ending_here="count_if(is_last)"))
+        .agg(*named(objects="sum(count)", ending_here="sum(IF(is_last, count, 0))"))
     )
     totals = counts.groupBy("cycle_no", "entity").agg(*named(all_objects="sum(ending_here)"))
     expected = " OR ".join(f"entity = '{entity}' AND field IN {feed.fields}" for entity, feed in FEEDS.items())
@@ -82,6 +82,6 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _ingest(spark: SparkSession, data_dir: str, entity: str, out: str | None) -> DataFrame:
-    records = project_fields(scan_catalog(*_landed(spark, data_dir), [entity]), [entity])
+    records = project_fields(scan_catalog(*_landed(spark, data_dir), [entity]), FEEDS[entity].fields)
     feed = records.select("cycle_no", "ord", "is_object", *FEEDS[entity].fields)
     return write_table(feed, out, entity, partition_by=["cycle_no"])

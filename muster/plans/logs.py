@@ -36,6 +36,7 @@ def log_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = F.create_map(*(part for field in SENSITIVE_FIELDS for part in (F.lit(field), count_leaks("line", field))))
     return (
         read_table(spark, data_dir, "sync_logs")
+        .where(F.concat("level", "logger", "message").rlike("['\"]:"))
         .withColumn("line", mask_fields(log_line()))
         .select("log_id", "worker", "ts", F.explode(counts).alias("field", "leaks"))
         .where("leaks > 0")
@@ -70,17 +71,11 @@ def log_cycle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the batches and records that workers sent and rolled back, per entity."""
-    message = F.col("message")
     events = (
         read_table(spark, data_dir, "sync_logs")
-        .where(message.rlike(_SENT) | message.rlike(_ROLLED_BACK))
-        .select(
-            "worker",
-            *_LOG_ORDER,
-            F.regexp_extract(message, _BATCH, 1).alias("batch"),
-            F.regexp_extract(message, _BATCH, 2).alias("entity"),
-            F.nullif(F.regexp_extract(message, _SENT, 3), F.lit("")).cast("bigint").alias("size"),
-        )
+        .where(F.col("message").rlike(f"{_SENT}|{_ROLLED_BACK}"))
+        .withColumn("words", F.split("message", " "))
+        .select("worker", *_LOG_ORDER, *named(batch="words[1]", entity="words[3]", size="bigint(get(words, 6))"))
         .distinct()
     )
     event = F.expr("struct(ts, log_id, batch, entity, size IS NULL AS is_rollback)")

@@ -11,8 +11,9 @@ from muster.functions.columns import named
 from muster.functions.text import fold
 from muster.operators.branch_model import predict_branches, train_branch_model
 from muster.operators.duplicate_model import describe_pairs, ranking_quality, score_pairs
+from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key
-from muster.operators.lookups import lookup_branches
+from muster.operators.lookups import index_names
 from muster.operators.pinning import pin
 from muster.plans.sites import point_records
 from muster.sources.storage import new_folder
@@ -29,7 +30,7 @@ def predict_point_branch(spark: SparkSession, data_dir: str, out: str | None = N
     coded = point_records(spark, data_dir).where("code_key IS NOT NULL")
     latest = last_per_key(coded, ["code_key"], ["seq", "address", "branch"]).withColumn("branch_key", fold("branch"))
     points = pin(
-        lookup_branches(latest, read_table(spark, data_dir, "branches"), default=None).select(
+        attach(latest, index_names(branch=read_table(spark, data_dir, "branches")), "branch_key").select(
             "seq", _subset("branch_id", "seq", "unlabelled"), *named(label_id="branch_id"), "address"
         )
     )

@@ -12,7 +12,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.concurrency import together
 from muster.functions.columns import named
 from muster.operators.cycle import cycle_numbers
 from muster.plans.sync import MASTER_OF, Masters, apply_records, settings_for, stage_records
@@ -86,7 +85,8 @@ class ResumableSync:
         # A master without records in this cycle is not copied again, once some snapshot holds it.
         unsaved = [table for table in before if table not in touched and not self._snapshots.latest(table)]
         with self._snapshots.commit(cycle_no) as folder:
-            together(self._spark, *(partial(write_table, before[table], folder, table) for table in unsaved))
+            for table in unsaved:
+                write_table(before[table], folder, table)
             tallies = []
             if touched:
                 after |= apply_records(records, {table: before[table] for table in touched}, self._settings, folder)

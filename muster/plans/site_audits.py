@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.codes import code_number, code_prefix
+from muster.functions.codes import code_prefix
 from muster.functions.columns import named
-from muster.functions.text import fold, squeeze
-from muster.operators.conform import resolve_atm_owners, split_point_codes, union_sites
+from muster.functions.text import fold, integer, squeeze
+from muster.operators.conform import conform_clients, resolve_atm_owners, split_point_codes, union_sites
 from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key, mark_latest_cycle
 from muster.operators.site_merge import stored_codes
@@ -54,7 +54,7 @@ def stale_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sites whose owner is missing, inactive or not yet synced, or whose branch or city does not exist."""
     stored = read_table(spark, data_dir, "client_master").selectExpr("client_id", "active IS FALSE AS owner_inactive")
-    listed = read_table(spark, data_dir, "client_feed").select(code_number("client_code").alias("client_id"))
+    listed = conform_clients(read_table(spark, data_dir, "client_feed")).selectExpr("code_number AS client_id")
     owners = (
         stored.unionByName(listed, allowMissingColumns=True)
         .groupBy("client_id")
@@ -125,7 +125,7 @@ def atm_owner_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """ATMs whose stated owner, code prefix and stored owner do not all agree."""
     records = atm_records(spark, data_dir).where("code_key IS NOT NULL")
     latest = last_per_key(records, ["code_key"], ["seq", "client_code", "site_key"]).select(
-        "code_key", "seq", code_number("client_code").alias("stated_id"), code_prefix("site_key").alias("prefix_id")
+        "code_key", "seq", integer("client_code").alias("stated_id"), code_prefix("site_key").alias("prefix_id")
     )
     stored = stored_codes(read_table(spark, data_dir, "site_master"), stored_id="min(client_id)")
     owners = "stated_id, prefix_id, stored_id"

@@ -86,13 +86,12 @@ def backfill_sites(
     spark: SparkSession, data_dir: str, out: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Merge all staged cycles of points and ATMs at once, store the whole site master and return its core columns."""
-    records = union_sites(located_points(spark, data_dir), atm_records(spark, data_dir))
-    return _store_merged(spark, data_dir, records, out, run_date)
+    return _store_merged(spark, data_dir, backfill_records(spark, data_dir), out, run_date)
 
 
 def site_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the backfill: every stored value that it would overwrite, erase or reactivate."""
-    records = _mergeable(union_sites(located_points(spark, data_dir), atm_records(spark, data_dir)), DEFAULT_RUN_DATE)
+    records = mergeable(backfill_records(spark, data_dir), DEFAULT_RUN_DATE)
     sites = read_table(spark, data_dir, "site_master").select(*SITE_CORE, F.struct(*OVERWRITTEN).alias("old"))
     fields = ", ".join(f"'{name}', CAST(old.{name} AS string), CAST({name} AS string)" for name in OVERWRITTEN)
     return (
@@ -119,10 +118,15 @@ def site_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_sites(point_records(spark, data_dir), atm_records(spark, data_dir))
 
 
-def _mergeable(records: DataFrame, run_date: date) -> DataFrame:
+def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_sites(located_points(spark, data_dir), atm_records(spark, data_dir))
+
+
+def mergeable(records: DataFrame, run_date: date) -> DataFrame:
+    """Staged feeds are merged without validation. Only ownerless ATMs, which cannot be stored, are left out."""
     return records.where(~is_ownerless()).withColumn("added_on", F.lit(run_date))
 
 
 def _store_merged(spark: SparkSession, data_dir: str, records: DataFrame, out: str | None, run_date: date) -> DataFrame:
-    merged = merge_sites(read_table(spark, data_dir, "site_master"), _mergeable(records, run_date))
+    merged = merge_sites(read_table(spark, data_dir, "site_master"), mergeable(records, run_date))
     return write_table(merged, out, "site_master").select(*SITE_CORE)

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.columns import named
-from muster.operators.payloads import (
-    UNROUTED,
-    UNUSABLE_STATES,
-    explode_elements,
-    inspect_bodies,
-    project_fields,
-    route_feeds,
-)
+from muster.operators.payloads import UNROUTED, UNUSABLE_STATES, explode_elements, inspect_bodies, route_feeds
 from muster.operators.validation import flag_rejects
 from muster.sources.snapshots import Snapshots
 from muster.sources.storage import scratch_folder
@@ -60,7 +53,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def _refused(routed: DataFrame, sites: DataFrame) -> DataFrame:
     payload = ("cycle_no", "entity", "payload_id")
     usable = routed.where(f"state = 'ok' AND entity != '{UNROUTED}'").select(*payload, "body")
-    rejects = flag_rejects(project_fields(explode_elements(usable)), sites).where("reason IS NOT NULL")
+    rejects = flag_rejects(explode_elements(usable).selectExpr("*", "position AS ord"), sites).where("reason IS NOT NULL")
     unusable = routed.where(f"state IN {UNUSABLE_STATES}").select(*payload, *named(reason="state", raw="body"))
     return rejects.select(*payload, "position", "reason", "raw").unionByName(unusable, allowMissingColumns=True)
 

@@ -22,8 +22,9 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("by", [["owner"], []])
-def test_running_aggregates_equal_plain_windows(skewed, by):
+@pytest.mark.parametrize(("by", "window_rows"), [(["owner"], 100), (["owner"], 2000), ([], 100), ([], 3000)])
+def test_running_aggregates_equal_plain_windows(skewed, by, window_rows, monkeypatch):
+    monkeypatch.setattr("muster.operators.ordered.WINDOW_ROWS", window_rows)
     value, group = F.col("value"), Window.partitionBy(*by).orderBy("place")
     before, after = group.rowsBetween(Window.unboundedPreceding, -1), group.rowsBetween(1, Window.unboundedFollowing)
     for scanned, plain in [

@@ -38,19 +38,14 @@ def test_quarantine_applies_or_sets_aside_every_record(spark, data_dir, tmp_path
     assert all(feed["committed"] + feed["quarantined"] == feed["records"] for feed in counts)
 
 
-def test_client_sync(spark, data_dir, batch_size):
-    expected = Sync(data_dir, ["clients"], batch_size)
-    assert_rows(sync.sync_clients(spark, data_dir, batch_size=batch_size), expected.clients.values())
+def test_client_sync(spark, awkward_dir):
+    expected = Sync(awkward_dir, ["clients"], batch_size=2)
+    assert_rows(sync.sync_clients(spark, awkward_dir, batch_size=2), expected.clients.values())
 
 
 @pytest.mark.parametrize(("job", "entity"), [(sync.sync_points, "points"), (sync.sync_atms, "atms")])
-def test_site_sync_of_one_entity(spark, data_dir, batch_size, job, entity):
-    assert_rows(job(spark, data_dir, batch_size=batch_size), Sync(data_dir, [entity], batch_size).sites.rows)
-
-
-def test_batch_outcomes(spark, data_dir, batch_size):
-    expected = Sync(data_dir, batch_size=batch_size)
-    assert_rows(sync.batch_outcomes(spark, data_dir, batch_size=batch_size), expected.batches)
+def test_site_sync_of_one_entity(spark, awkward_dir, job, entity):
+    assert_rows(job(spark, awkward_dir, batch_size=2), Sync(awkward_dir, [entity], batch_size=2).sites.rows)
 
 
 def scarce_serials(folder, seed):

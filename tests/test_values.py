@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from muster.functions import codes, json_text, masking, text
+from muster.operators.conform import split_point_codes
 from tests.made_up import BROKEN_BODIES, OTHER_BODIES
 
 
@@ -39,7 +40,8 @@ def test_point_owners(spark):
 
 
 def test_a_dash_beyond_the_width_does_not_count(spark):
-    check(spark, codes.point_owner, {"X" * 50 + "-1": 0})
+    feed = spark.createDataFrame([(1, 1, "X" * 50 + "-1")], "cycle_no bigint, seq bigint, code string")
+    assert split_point_codes(feed).first().client_id == 0
 
 
 def test_local_codes(spark):

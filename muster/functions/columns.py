@@ -1,7 +1,9 @@
-"""Small conveniences for writing column lists."""
+"""Small conveniences for writing column expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def column(value: ColumnOrName) -> Column:
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named by their keywords, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, evaluating ``costly`` a single time. The optimizer would copy it to each place of use."""
+    return F.transform(F.array(costly), use)[0]

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.columns import ColumnOrName, column
+from muster.functions.columns import ColumnOrName, column, once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
@@ -86,7 +86,4 @@ def _parse_whole(
     The seal is a hash of the text, so the text cannot supply it.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal_json, F.lit("]")), f"array<{schema}>", _STRICT)
-    # Binding the pair to a lambda variable keeps the optimizer from parsing it once per use.
-    return F.transform(
-        F.array(pair), lambda p: F.when((F.array_size(p) == 2) & (F.get(p, 1) == seal), use(F.get(p, 0)))
-    )[0]
+    return once(pair, lambda both: F.when((F.array_size(both) == 2) & (F.get(both, 1) == seal), use(F.get(both, 0))))

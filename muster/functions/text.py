@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.columns import ColumnOrName, column
+from muster.functions.columns import ColumnOrName, column, once
 
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
@@ -56,5 +56,9 @@ def trigrams(text: ColumnOrName) -> Column:
 
 def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The share of two sets' elements that both hold; null when neither has any."""
-    shared = F.array_size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
+
+    def overlap(sets: Column) -> Column:
+        both, either = F.array_intersect(sets[0], sets[1]), F.array_union(sets[0], sets[1])
+        return F.try_divide(F.array_size(both), F.array_size(either))
+
+    return once(F.array(left, right), overlap)

@@ -15,18 +15,25 @@ from muster.sources.storage import scratch_folder
 TASK_ROWS = 200_000
 
 
-def linked_groups(links: DataFrame, member: str, link: str, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Add ``group``, a label shared by the rows whose members are chained together by common links.
+def summarise_chains(links: DataFrame, member: str, link: str, **aggregates: str) -> DataFrame:
+    """One row per member, describing the group of members that common links chain it to.
 
-    ``links`` is read several times, so pin it first. A null link connects nothing.
+    ``links`` has one row per member and link, where a null link connects nothing. A group is described by its numbers
+    of ``members`` and ``links``, and by the given SQL aggregates over its rows.
     """
-    linking = links.where(F.col(link).isNotNull())
+    links = pin(links)
+    linking = links.where(f"{link} IS NOT NULL")
     # A link's members are each tied to its lowest one rather than to each other, and a link with a single
     # member, which most are, drops out here.
     hubs = linking.groupBy(link).agg(*named(b=f"min({member})", highest=f"max({member})")).where("b < highest")
-    edges = attach(linking, hubs, link, how="inner").select(F.col(member).alias("a"), "b")
-    labels = connected_components(edges, task_rows).toDF(member, "group")
-    return attach(links, labels, member).withColumn("group", F.coalesce("group", member))
+    edges = attach(linking, hubs, link, how="inner").selectExpr(f"{member} AS a", "b")
+    labels = connected_components(edges).toDF(member, "group")
+
+    alone = attach(links, labels, member, how="left_anti").groupBy(member)
+    chained = attach(links, labels, member, how="inner").groupBy("group")
+    of_one = alone.agg(*named(members="1L", links=f"count({link})", **aggregates))
+    of_several = chained.agg(*named(members=f"count(DISTINCT {member})", links=f"count(DISTINCT {link})", **aggregates))
+    return of_one.unionByName(attach(labels, of_several, "group").drop("group"))
 
 
 def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:

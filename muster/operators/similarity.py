@@ -27,8 +27,9 @@ def similar_pairs(items: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Dat
     """
     items = items.where("length(text) >= 3")
     texts = pin(items.groupBy("text").agg(*named(copies="count(*)")))
+    # Pinned, or the check would be pushed down into the join and run once for every band that a pair shares.
     alike = (
-        _candidates(texts.select("text"), crowded_bucket)
+        pin(_candidates(texts.select("text"), crowded_bucket))
         .withColumn("similarity", jaccard(trigrams("text"), trigrams("other_text")))
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )
@@ -67,37 +68,48 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
 
 def _candidates(texts: DataFrame, crowded_bucket: int) -> DataFrame:
     """``(text, other_text)`` for texts that share a band and, where many do, also one of their rarest trigrams."""
-    banded = pin(_band_keys(texts)).selectExpr("text", "explode(buckets) AS bucket")
-    sizes = banded.groupBy("bucket").count().where("count > 1")
+    banded = pin(_signatures(texts)).selectExpr("text", "size", "parity", "explode(buckets) AS bucket")
+    # Spark would take these for as small as the texts before they were exploded, and might broadcast them.
+    shared = banded.groupBy("bucket").count().where("count > 1").hint("merge")
     members, found = pin_measured(
-        attach(banded, sizes, "bucket", how="inner"), crowded=f"count_if(count > {crowded_bucket})"
+        attach(banded, shared, "bucket", how="inner"), crowded=f"count_if(count > {crowded_bucket})"
     )
-    keyed = members.where(f"count <= {crowded_bucket}").select("text", "bucket")
     if found["crowded"]:
         crowded = members.where(f"count > {crowded_bucket}")
-        split = crowded.join(_rarest_trigrams(crowded.select("text").distinct()), "text")
-        keyed = pin(keyed.union(split.select("text", F.xxhash64("bucket", "trigram"))))
-    pairs = keyed.join(keyed.toDF("other_text", "bucket"), "bucket").where("text < other_text")
-    return pairs.select("text", "other_text").distinct()
+        rarest = _rarest_trigrams(crowded.select("text").distinct()).hint("merge")
+        split = crowded.join(rarest, "text").withColumn("bucket", F.xxhash64("bucket", "trigram")).drop("trigram")
+        members = pin(members.where(f"count <= {crowded_bucket}").unionByName(split))
+
+    # Each bit in which two parities differ takes a trigram that only one of the texts has.
+    unshared, sizes = "bit_count(a.parity ^ b.parity)", "(a.size + b.size)"
+    return (
+        members.alias("a")
+        .join(members.alias("b").hint("merge"), "bucket")
+        .where(f"a.text < b.text AND {sizes} - {unshared} >= {MIN_SIMILARITY} * ({sizes} + {unshared})")
+        .selectExpr("a.text", "b.text AS other_text")
+        .distinct()
+    )
 
 
-def _band_keys(texts: DataFrame) -> DataFrame:
-    """``(text, buckets)``: one key per band, hashed from that band's MinHash values."""
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Each text with the ``size`` of its trigram set, its ``parity`` in 64 bins, and a bucket for each MinHash band."""
     multipliers = np.random.default_rng(0).integers(2**64, size=(2, BANDS, HASHES_PER_BAND), dtype=np.uint64) | 1
 
     def sign(batches):
         for batch in batches:
             hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-            offsets = batch["hashes"].offsets.to_numpy()
+            sizes = batch["hashes"].value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
             keys = np.zeros((batch.num_rows, BANDS), dtype=np.uint64)
             for band, (orders, mixers) in enumerate(zip(*multipliers)):
                 for order, mixer in zip(orders, mixers):
-                    keys[:, band] += np.minimum.reduceat(hashes * order, offsets[:-1] - offsets[0]) * mixer
-            buckets = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS)
-            yield pa.record_batch([batch["text"], buckets.cast(pa.list_(pa.int64()))], ["text", "buckets"])
+                    keys[:, band] += np.minimum.reduceat(hashes * order, starts) * mixer
+            buckets = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64()))
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes % np.uint64(64)), starts).view(np.int64)
+            yield pa.record_batch({"text": batch["text"], "size": sizes, "parity": parity, "buckets": buckets})
 
     hashed = texts.withColumn("hashes", F.transform(trigrams("text"), lambda trigram: F.xxhash64(trigram)))
-    return hashed.mapInArrow(sign, "text string, buckets array<bigint>")
+    return hashed.mapInArrow(sign, "text string, size int, parity bigint, buckets array<bigint>")
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:

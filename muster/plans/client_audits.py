@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import named
 from muster.functions.text import squeeze
-from muster.operators.components import linked_groups
+from muster.operators.components import summarise_chains
 from muster.operators.conform import conform_clients
 from muster.operators.joins import attach
-from muster.operators.pinning import pin
 from muster.operators.similarity import similar_pairs
 from muster.schemas import PLACEHOLDER_DOCUMENTS
 from muster.sources.tables import read_table
@@ -75,17 +74,11 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("code_number IS NOT NULL")
         .selectExpr("code_number AS client_id", "doc_number", "1 AS records")
     )
-    links = pin(stored.unionByName(listed).groupBy("client_id", "doc_number").agg(*named(records="sum(records)")))
-    grouped = linked_groups(links, "client_id", "doc_number")
-    groups = grouped.groupBy("group").agg(
-        *named(
-            group_id="min(client_id)",
-            group_ids="count(DISTINCT client_id)",
-            group_documents="count(DISTINCT doc_number)",
-            group_records="sum(records)",
-        )
+    links = stored.unionByName(listed).groupBy("client_id", "doc_number").agg(*named(records="sum(records)"))
+    groups = summarise_chains(links, "client_id", "doc_number", group_id="min(client_id)", records="sum(records)")
+    return groups.select(
+        "client_id", "group_id", *named(group_ids="members", group_documents="links", group_records="records")
     )
-    return attach(grouped.select("client_id", "group").distinct(), groups, "group").drop("group")
 
 
 def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from muster.functions.codes import code_key
 from muster.functions.columns import named
 from muster.functions.text import is_uuid
-from muster.operators.components import linked_groups
+from muster.operators.components import summarise_chains
 from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key
-from muster.operators.pinning import pin
 from muster.plans.sites import located_points, point_records
 from muster.schemas import FEEDS
 from muster.sources.tables import read_table, write_table
@@ -21,8 +20,8 @@ from muster.sources.tables import read_table, write_table
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A change feed of the codes that each catalog added, changed and removed, stored by entity and cycle."""
-    changes = (_changes(read_table(spark, data_dir, feed.table), entity) for entity, feed in FEEDS.items())
-    return write_table(reduce(DataFrame.unionByName, changes), out, "changes", partition_by=("entity", "cycle_no"))
+    records = reduce(DataFrame.unionByName, (_states(spark, data_dir, entity) for entity in FEEDS))
+    return write_table(_changes(records), out, "changes", partition_by=("entity", "cycle_no"))
 
 
 def point_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -48,52 +47,45 @@ def point_history(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def point_code_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace points through changes of code and of source id, since the merge stores each new code as a new site."""
-    links = pin(
+    links = (
         point_records(spark, data_dir)
         .where("code_key IS NOT NULL")
         .groupBy("code_key", F.when(is_uuid("id"), F.lower("id")).alias("source_id"))
         .agg(*named(first_seen="min(arrival)", last_seen="max(arrival)"))
     )
-    grouped = linked_groups(links, "code_key", "source_id")
-    lineages = grouped.groupBy("group").agg(
-        *named(
-            first_code="min_by(code_key, first_seen)",
-            current_code="max_by(code_key, last_seen)",
-            codes="count(DISTINCT code_key)",
-            source_ids="count(DISTINCT source_id)",
-        )
-    )
-    return attach(grouped.select("code_key", "group").distinct(), lineages, "group").drop("group")
+    ends = {"first_code": "min_by(code_key, first_seen)", "current_code": "max_by(code_key, last_seen)"}
+    lineages = summarise_chains(links, "code_key", "source_id", **ends)
+    return lineages.select("code_key", *ends, *named(codes="members", source_ids="links"))
 
 
-def _changes(records: DataFrame, entity: str) -> DataFrame:
-    """Compare each code with its own neighbouring appearances, and those with the catalog's neighbouring cycles."""
+def _states(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """A feed's records by code, with all the values that count as a change in ``state``."""
     feed = FEEDS[entity]
-    compared = [field for field in feed.fields if field not in ("id", feed.code)]
-    keyed = records.select("cycle_no", "seq", code_key(feed.code).alias("code_key"), F.struct(*compared).alias("state"))
+    compared = ", ".join(f"string({field})" for field in feed.fields if field not in ("id", feed.code))
+    keyed = read_table(spark, data_dir, feed.table).withColumn("code_key", code_key(feed.code))
+    return keyed.select("cycle_no", "seq", "code_key", *named(entity=f"'{entity}'", state=f"array({compared})"))
+
+
+def _changes(records: DataFrame) -> DataFrame:
+    """Compare each code's neighbouring appearances, and check them against its catalog's neighbouring cycles."""
     polls = Window.partitionBy("entity").orderBy("cycle_no")
     cycles = (
-        records.select(F.lit(entity).alias("entity"), "cycle_no")
+        records.select("entity", "cycle_no")
         .distinct()
         .withColumns({"cycle_before": F.lag("cycle_no").over(polls), "cycle_after": F.lead("cycle_no").over(polls)})
     )
-    by_code = Window.partitionBy("code_key").orderBy("cycle_no")
+    coded = records.where("code_key IS NOT NULL")
+    by_code = Window.partitionBy("entity", "code_key").orderBy("cycle_no")
     appearances = (
-        last_per_key(keyed.where("code_key IS NOT NULL"), ["code_key", "cycle_no"], ["seq", "state"], order="seq")
+        last_per_key(coded, ["entity", "code_key", "cycle_no"], ["seq", "state"], order="seq")
         .withColumn("earlier", F.lag(F.struct("cycle_no", "seq", "state")).over(by_code))
         .withColumn("seen_next", F.lead("cycle_no").over(by_code))
-        .join(cycles, "cycle_no")
-    )
-    on_arrival_and_departure = """stack(2,
-        cycle_no,
-        CASE WHEN earlier IS NULL OR earlier.cycle_no < cycle_before THEN 'added'
-             WHEN NOT earlier.state <=> state THEN 'changed' END,
-        IF(earlier.cycle_no = cycle_before, earlier.seq, NULL),
-        seq,
-        cycle_after, IF(seen_next <=> cycle_after, NULL, 'removed'), seq, NULL
-    ) AS (cycle_no, change_type, old_seq, new_seq)"""
-    return (
-        appearances.selectExpr("entity", "code_key", on_arrival_and_departure)
-        .where("change_type IS NOT NULL")
-        .select("entity", "cycle_no", "code_key", "change_type", "old_seq", "new_seq")
     )
+    # An appearance can mean a change in its own cycle and a removal in the next.
+    change = """CASE
+        WHEN earlier IS NULL OR earlier.cycle_no < cycle_before THEN 'added'
+        WHEN NOT earlier.state <=> state THEN 'changed' END"""
+    on_arrival = f"cycle_no, code_key, {change}, IF(earlier.cycle_no = cycle_before, earlier.seq, NULL), seq"
+    on_leaving = "cycle_after, code_key, IF(seen_next <=> cycle_after, NULL, 'removed'), seq, NULL"
+    both = f"stack(2, {on_arrival}, {on_leaving}) AS (cycle_no, code_key, change_type, old_seq, new_seq)"
+    return attach(appearances, cycles, "entity", "cycle_no").selectExpr("entity", both).where("change_type IS NOT NULL")

@@ -42,7 +42,7 @@ class ResumableSync:
     def __init__(self, spark: SparkSession, settings: SyncSettings) -> None:
         self._spark = spark
         self._settings = settings
-        self._snapshots = Snapshots(spark, f"{settings.out_dir}/cycles")
+        self._snapshots = Snapshots(spark, f"{settings.out_dir}/cycles", replaced=list(_LEDGER_COUNTS))
 
     def catch_up(self, payloads: DataFrame | None = None, max_cycles: int | None = None) -> list[int]:
         """Apply the cycles that follow the last committed one, and return their numbers.

@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.sources.storage import create_marker, exists, list_names
+from muster.sources.storage import create_marker, exists, list_names, remove
 from muster.sources.tables import table_path
 
+COPIES_KEPT = 3
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"at(-?[0-9]+)-[0-9a-f]{32}")
 
@@ -28,11 +30,15 @@ class Snapshots:
 
     Every attempt writes to a folder of its own and ends by creating a marker file. What a failed attempt leaves
     behind has no marker and is never read. Nothing is renamed or overwritten, so this also holds on object stores.
+
+    ``replaced`` names the tables of which only the newest copy matters. A writer keeps the last few copies that it
+    has made and removes its older ones. It never touches what an earlier run wrote.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, replaced: Iterable[str] = ()) -> None:
         self._spark = spark
         self._root = root
+        self._own_copies = {table: [] for table in replaced}
 
     @contextmanager
     def commit(self, number: int) -> Iterator[str]:
@@ -40,6 +46,11 @@ class Snapshots:
         folder = f"{self._root}/at{number}-{uuid.uuid4().hex}"
         yield folder
         create_marker(self._spark, f"{folder}/{_MARKER}")
+        for table, copies in self._own_copies.items():
+            if exists(self._spark, table_path(folder, table)):
+                copies.append(table_path(folder, table))
+            if len(copies) > COPIES_KEPT:
+                remove(self._spark, copies.pop(0))
 
     def latest(self, table: str | None = None) -> Snapshot | None:
         """The newest committed snapshot, or the newest that holds the given table."""

@@ -43,7 +43,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files.delete(path, True)
+        remove(spark, folder)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -63,6 +63,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     files.create(path, False).close()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has named and made."""
+    files, path = _open(spark, own_folder)
+    files.delete(path, True)
+
+
 def _open(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any scheme Spark can read works here too."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

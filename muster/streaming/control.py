@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +20,21 @@ def start(writer: DataStreamWriter, out: str, interval_seconds: int | None) -> S
     return writer.option("checkpointLocation", f"{out}/progress").trigger(**trigger).start()
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of rows with an integer key, however late they arrive.
+
+    There is no watermark, so the state store remembers every key; RocksDB keeps those off the heap. Streaming
+    deduplication has no map-side step, and would send all copies of a much repeated row to one task. So copies
+    are first thinned out where they are read.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def into_snapshots(snapshots: Snapshots, write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that has ``write`` fill one snapshot's folder per micro-batch.
 

@@ -11,7 +11,7 @@ from muster.operators.validation import flag_rejects
 from muster.sources.snapshots import Snapshots
 from muster.sources.storage import scratch_folder
 from muster.sources.tables import read_table, write_table
-from muster.streaming.control import hand_over, into_snapshots, start
+from muster.streaming.control import hand_over, into_snapshots, once_each, start
 
 _COUNTS = """
     cycle_no bigint, entity string, payloads bigint, unusable bigint, records bigint, rejects bigint,
@@ -37,23 +37,25 @@ def start_payload_intake(
             quarantine = write_table(refused, folder, "quarantine")
             write_table(_add_up(read_intake_counts(spark, out), routed, quarantine), folder, "counts")
 
-    writer = payloads.dropDuplicates(["payload_id"]).writeStream
-    return start(writer.foreachBatch(into_snapshots(_batches(spark, out), take_in)), out, interval_seconds)
+    writer = once_each(payloads, "payload_id").writeStream
+    return start(writer.foreachBatch(into_snapshots(_snapshots(spark, out), take_in)), out, interval_seconds)
 
 
 def read_intake_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _batches(spark, out).read_latest("counts", _COUNTS)
+    return _snapshots(spark, out).read_latest("counts", _COUNTS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Everything set aside so far. A whole payload has no ``position``, and its state as the reason."""
-    return _batches(spark, out).read_all("quarantine", _QUARANTINE)
+    return _snapshots(spark, out).read_all("quarantine", _QUARANTINE)
 
 
 def _refused(routed: DataFrame, sites: DataFrame) -> DataFrame:
     payload = ("cycle_no", "entity", "payload_id")
     usable = routed.where(f"state = 'ok' AND entity != '{UNROUTED}'").select(*payload, "body")
-    rejects = flag_rejects(explode_elements(usable).selectExpr("*", "position AS ord"), sites).where("reason IS NOT NULL")
+    # A record's place in its catalog is unknown until the whole cycle has landed, and no check here depends on it.
+    elements = explode_elements(usable).selectExpr("*", "position AS ord")
+    rejects = flag_rejects(elements, sites).where("reason IS NOT NULL")
     unusable = routed.where(f"state IN {UNUSABLE_STATES}").select(*payload, *named(reason="state", raw="body"))
     return rejects.select(*payload, "position", "reason", "raw").unionByName(unusable, allowMissingColumns=True)
 
@@ -72,5 +74,5 @@ def _add_up(counts: DataFrame, routed: DataFrame, quarantine: DataFrame) -> Data
     )
 
 
-def _batches(spark: SparkSession, out: str) -> Snapshots:
-    return Snapshots(spark, f"{out}/batches")
+def _snapshots(spark: SparkSession, out: str) -> Snapshots:
+    return Snapshots(spark, f"{out}/snapshots", replaced=["counts"])

@@ -1,21 +1,18 @@
-"""Streams over the workers' logs, in which records may come twice or hours late.
-
-No record is ever too late, so there is no watermark and the state store remembers every ``log_id``. Use the
-RocksDB state store, as ``muster.session`` does, to keep that off the heap.
-"""
+"""Streams over the workers' logs, in which records may come twice or hours late. None is ever too late."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.columns import named
 from muster.functions.masking import log_line, mask_fields
-from muster.operators.keyed import last_per_key
 from muster.sources.snapshots import Snapshots
 from muster.sources.tables import table_path, write_table
-from muster.streaming.control import into_snapshots, start
+from muster.streaming.control import into_snapshots, once_each, start
 
 WINDOW = "300 seconds"
 
@@ -27,7 +24,7 @@ _WINDOWS = """
 
 def start_log_masking(logs: DataFrame, out: str, interval_seconds: int | None = None) -> StreamingQuery:
     """Append each record once, as a masked line. Nothing unmasked reaches a shuffle, the state or the output."""
-    lines = logs.select("log_id", mask_fields(log_line()).alias("line")).dropDuplicates(["log_id"])
+    lines = once_each(logs.select("log_id", mask_fields(log_line()).alias("line")), "log_id")
     writer = lines.writeStream.format("parquet").option("path", table_path(out, "masked_logs"))
     return start(writer, out, interval_seconds)
 
@@ -37,7 +34,7 @@ def read_masked_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_error_windows(logs: DataFrame, out: str, interval_seconds: int | None = None) -> StreamingQuery:
-    """Count records, warnings and errors per logger in windows of event time, storing each window as it changes."""
+    """Count records, warnings and errors per logger in windows of event time. Late records correct old windows."""
     totals = {
         "records": "count(*)",
         "warnings": "count_if(level = 'WARNING')",
@@ -46,22 +43,19 @@ def start_error_windows(logs: DataFrame, out: str, interval_seconds: int | None
         "last_error_at": "max(IF(level = 'ERROR', ts, NULL))",
     }
     windows = (
-        logs.select("log_id", "ts", "level", "logger")
-        .dropDuplicates(["log_id"])
+        once_each(logs.select("log_id", "ts", "level", "logger"), "log_id")
         .groupBy(F.window("ts", WINDOW), "logger")
         .agg(*named(**totals))
         .selectExpr("window.start AS window_start", "logger", *totals)
     )
-    store = into_snapshots(_updates(logs.sparkSession, out), lambda rows, folder: write_table(rows, folder, "windows"))
-    return start(windows.writeStream.outputMode("update").foreachBatch(store), out, interval_seconds)
+    store = into_snapshots(_snapshots(logs.sparkSession, out), partial(write_table, table="windows"))
+    return start(windows.writeStream.outputMode("complete").foreachBatch(store), out, interval_seconds)
 
 
 def read_error_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Every window's current counts, open windows included. Counts only grow, so the largest is the newest."""
-    updates = _updates(spark, out).read_all("windows", _WINDOWS)
-    key = ["window_start", "logger"]
-    return last_per_key(updates, key, [name for name in updates.columns if name not in key], order="records")
+    """Every window's current counts, the newest included."""
+    return _snapshots(spark, out).read_latest("windows", _WINDOWS)
 
 
-def _updates(spark: SparkSession, out: str) -> Snapshots:
-    return Snapshots(spark, f"{out}/updates")
+def _snapshots(spark: SparkSession, out: str) -> Snapshots:
+    return Snapshots(spark, f"{out}/snapshots", replaced=["windows"])

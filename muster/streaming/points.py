@@ -68,4 +68,4 @@ def read_latest_points(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, out: str) -> Snapshots:
-    return Snapshots(spark, f"{out}/snapshots")
+    return Snapshots(spark, f"{out}/snapshots", replaced=["points"])

@@ -223,7 +223,8 @@ class Sync:
         kept = []
         for start in range(0, len(feed), size):
             batch, saved = feed[start : start + size], deepcopy(self.sites)
-            report = batch[0] | {"batch_no": start // size + 1, "records": len(batch), "failed_ord": None, "reason": None}
+            report = batch[0] | {"batch_no": start // size + 1, "records": len(batch)}
+            report |= {"failed_ord": None, "reason": None}
             if len(kept) < start:
                 report["outcome"] = "skipped"
             elif all(self._offer(record, day) for record in batch):

@@ -56,12 +56,42 @@ def test_colliding_records(spark, seed, ids):
     assert matches(spark, documents, feed) == list(one_by_one.match_clients(documents, feed))
 
 
+def placeholder_everywhere(seed):
+    """Documents 0 and 1 are on a third of all rows each, but no stored client holds 1."""
+    documents, feed = colliding(seed, ids=40, records=240)
+    feed = [(code, at % 3 if at % 3 < 2 else None if at % 12 > 2 else held) for at, (code, held) in enumerate(feed)]
+    return dict.fromkeys(documents, 0) | {99: 0}, feed
+
+
+def hot_code():
+    """Client 1 keeps taking documents just ahead of their owners, and now and then holds none."""
+    feed = []
+    for other in range(2, 60):
+        feed += [(1, None if other % 9 == 0 else other), (other, other - other % 2)]
+    return {}, feed
+
+
+def hot_document():
+    """The lowest holders of one document leave it in turn, while newcomers keep asking for it."""
+    feed = []
+    for holder in range(1, 35):
+        feed += [(500 + holder, 0), (holder, None)]
+    return dict.fromkeys(range(1, 200), 0), feed
+
+
+def chain():
+    """Each client asks for its predecessor's document, and one of them does so too early."""
+    feed = [(client_id, client_id - 1) for client_id in range(1, 40)]
+    return {client_id: client_id for client_id in range(1, 40)}, [feed.pop(30), *feed]
+
+
 SHAPES = {
-    "many small groups": colliding(4, ids=900, records=300),
+    "many small groups": colliding(4, ids=400, records=300),
     "one tangle": colliding(5, ids=25, records=140),
-    "chain": ({n: n for n in range(1, 60)}, [(n, n - 1) for n in range(1, 60)] + [(n, n) for n in range(1, 60)]),
-    "hot code": ({}, [record for n in range(2, 60) for record in [(1, n), (n, n - n % 2)] + [(1, None)] * (n % 9 == 0)]),
-    "hot document": (dict.fromkeys(range(1, 200), 0), [(n // 2, None) if n % 2 else (500 + n, 0) for n in range(2, 70)]),
+    "placeholder": placeholder_everywhere(6),
+    "hot code": hot_code(),
+    "hot document": hot_document(),
+    "chain": chain(),
 }
 
 

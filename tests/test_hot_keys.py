@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from muster.operators.components import connected_components, linked_groups
+from muster.operators.components import connected_components, summarise_chains
 from muster.operators.joins import attach
 from muster.operators.ordered import max_before, min_after, number_rows, sum_before
 from tests.compare import assert_rows, rows_of
@@ -68,5 +68,6 @@ def test_components_of_chains_stars_and_pairs(spark, task_rows):
 
 def test_null_links_connect_nothing(spark):
     links = [("a", 1), ("b", 1), ("b", 2), ("c", 2), ("c", None), ("d", None), ("e", 3)]
-    grouped = linked_groups(spark.createDataFrame(links, "code string, source bigint"), "code", "source")
-    assert partition_of(grouped.select("code", "group").collect()) == set(map(frozenset, ("abc", "d", "e")))
+    frame = spark.createDataFrame(links, "code string, source bigint")
+    groups = summarise_chains(frame, "code", "source", lowest="min(code)")
+    assert sorted(groups.collect()) == [*((code, 3, 2, "a") for code in "abc"), ("d", 1, 0, "d"), ("e", 1, 1, "e")]

@@ -25,7 +25,7 @@ _TRICKY = r"""[
 
 @pytest.fixture(scope="module")
 def tricky_dir(tmp_path_factory):
-    shared = json.dumps({"clients": made_up.url("points"), "points": made_up.url("points"), "Atms": made_up.url("atms")})
+    shared = json.dumps(dict.fromkeys(["clients", "points"], made_up.url("points")) | {"Atms": made_up.url("atms")})
     whole = made_up.manifest(0)["body"]
     listings = [whole, shared, whole + "}", f"[{whole}]", whole[:-1] + ', "atms": null}', None, "{}"]
     tables = {

@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,8 @@ from muster.schemas import ENTITIES
 from muster.session import build_session
 from muster.settings import QUARANTINE, STOP, CommitPolicy, SettingsError, SyncSettings
 from muster.sources.database import Database
-from muster.sources.tables import read_table, stream_table, write_table
+from muster.sources.responses import read_saved_manifests, read_saved_payloads
+from muster.sources.tables import read_lookups, read_table, stream_table, write_table
 from muster.streaming.daemon import start_sync_daemon
 from muster.streaming.intake import start_payload_intake
 from muster.streaming.logs import start_error_windows, start_log_masking
@@ -39,6 +41,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
+def _land(args: argparse.Namespace) -> None:
+    """Turn a folder of saved JSON responses into the manifest and payload tables."""
+    write_table(read_saved_manifests(_session(args), args.data), args.out, "api_manifest")
+    write_table(read_saved_payloads(_session(args), args.data), args.out, "api_payloads")
+
+
 def _sync(args: argparse.Namespace) -> None:
     """Apply all landed cycles and store the masters once, at the end."""
     settings = _settings(args)
@@ -77,7 +85,7 @@ def _watch(args: argparse.Namespace) -> None:
     if args.stream == "payload_intake":
         query = start_payload_intake(stream_table(spark, args.data, "api_payloads"), args.data, args.out, interval)
     elif args.stream == "latest_points":
-        lookups = (read_table(spark, args.data, table) for table in ("branches", "cities"))
+        lookups = read_lookups(spark, args.data)
         query = start_latest_points(stream_table(spark, args.data, "point_feed"), *lookups, args.out, interval)
     else:
         start = start_log_masking if args.stream == "masked_logs" else start_error_windows
@@ -88,10 +96,9 @@ def _watch(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run one batch job, store its result and show the first rows."""
     job = JOBS[args.job]
-    if "out" in inspect.signature(job).parameters:
-        job(_session(args), args.data, out=args.out).show()
-    else:
-        write_table(job(_session(args), args.data), args.out, args.job).show()
+    options = {name: getattr(args, name) for name in ("out", "run_date") if name in inspect.signature(job).parameters}
+    result = job(_session(args), args.data, **options)
+    (result if "out" in options else write_table(result, args.out, args.job)).show()
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -104,7 +111,7 @@ def _settings(args: argparse.Namespace, **more: int) -> SyncSettings:
 
 def _parser() -> argparse.ArgumentParser:
     source, output, commits, entities, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--data", required=True, help="folder that holds the input tables")
+    source.add_argument("--data", required=True, help="folder that holds the input")
     source.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     output.add_argument("--out", required=True, help="folder to write to")
     commits.add_argument("--batch-size", type=int, default=CommitPolicy.batch_size, help="records per batch")
@@ -121,11 +128,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    add("land", _land, output)
     add("sync", _sync, output, entities, commits)
     add("resume", _resume, output, entities, commits)
     add("daemon", _daemon, output, entities, commits, polling)
     add("database", _database, commits).add_argument("--set-up", action="store_true", help="create its tables first")
     streams = ("masked_logs", "error_windows", "payload_intake", "latest_points")
     add("watch", _watch, output, polling).add_argument("stream", choices=streams)
-    add("run", _run, output).add_argument("job", choices=JOBS, metavar="JOB", help="one of: %(choices)s")
+    run = add("run", _run, output)
+    run.add_argument("job", choices=JOBS, metavar="JOB", help="one of: %(choices)s")
+    run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="date of new sites")
     return parser

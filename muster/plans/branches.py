@@ -10,15 +10,15 @@ from muster.functions.text import fold
 from muster.operators.joins import attach
 from muster.operators.lookups import index_names, locate
 from muster.operators.similarity import nearest_names
-from muster.plans.sites import point_records
-from muster.sources.tables import read_table
+from muster.plans.staged import point_records
+from muster.sources.tables import read_lookups, read_table
 
 
 def branch_lookup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each spelling of a branch in the point feed: how common it is, and how many branches and cities match."""
     points = point_records(spark, data_dir)
     spellings = points.groupBy(fold("branch").alias("branch")).agg(*named(records="count(*)"))
-    resolved = locate(spellings, read_table(spark, data_dir, "branches"), read_table(spark, data_dir, "cities"))
+    resolved = locate(spellings, *read_lookups(spark, data_dir))
     share = (F.col("records") / points.select(F.count("*")).scalar()).alias("share")
     return resolved.select("branch_key", "records", share, "branch_matches", "city_matches", "branch_id", "city_id")
 

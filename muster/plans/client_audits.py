@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.functions.text import squeeze
 from muster.operators.components import summarise_chains
-from muster.operators.conform import conform_clients
 from muster.operators.joins import attach
 from muster.operators.similarity import similar_pairs
+from muster.plans.staged import client_records
 from muster.schemas import PLACEHOLDER_DOCUMENTS
 from muster.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def tax_id_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN 'check_digit' THEN substring_index(tax_id, '-', 1)
         WHEN 'dots' THEN replace(tax_id, '.', '') END"""
     losses = (
-        conform_clients(read_table(spark, data_dir, "client_feed"))
+        client_records(spark, data_dir)
         .withColumn("tax_id", F.trim("tax_identification"))
         .where("tax_id IN ('', '+', '-') OR tax_id IS NOT NULL AND doc_number IS NULL")
         .select("seq", "code_number", *named(cause=cause, repaired=repaired))
@@ -70,7 +70,7 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the client ids that shared documents chain together, as their records can overwrite each other."""
     stored = read_table(spark, data_dir, "client_master").selectExpr("client_id", "doc_number", "0 AS records")
     listed = (
-        conform_clients(read_table(spark, data_dir, "client_feed"))
+        client_records(spark, data_dir)
         .where("code_number IS NOT NULL")
         .selectExpr("code_number AS client_id", "doc_number", "1 AS records")
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.functions.columns import named
-from muster.operators import client_merge, conform
+from muster.operators import client_merge
 from muster.operators.client_merge import diff_clients, explain_matches, merge_clients
 from muster.operators.pinning import pin
+from muster.plans.staged import client_records
 from muster.schemas import CLIENT_VALUES
 from muster.sources.tables import read_table, write_table
 
@@ -77,7 +78,3 @@ def client_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("codes > 1")
     )
-
-
-def client_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform.conform_clients(read_table(spark, data_dir, "client_feed"))

@@ -13,7 +13,7 @@ from muster.functions.text import is_uuid
 from muster.operators.components import summarise_chains
 from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key
-from muster.plans.sites import located_points, point_records
+from muster.plans.staged import located_points, point_records
 from muster.schemas import FEEDS
 from muster.sources.tables import read_table, write_table
 

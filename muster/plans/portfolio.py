@@ -11,7 +11,7 @@ from muster.operators.conform import is_ownerless
 from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key, mark_latest_cycle
 from muster.operators.pinning import pin
-from muster.plans.sites import atm_records
+from muster.plans.staged import atm_records
 from muster.schemas import ATM, POINT
 from muster.sources.tables import read_table
 

@@ -15,7 +15,7 @@ from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key
 from muster.operators.lookups import index_names
 from muster.operators.pinning import pin
-from muster.plans.sites import point_records
+from muster.plans.staged import point_records
 from muster.sources.storage import new_folder
 from muster.sources.tables import read_table, write_table
 

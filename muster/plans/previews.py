@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators import batches, client_merge, keyed, payloads
 from muster.operators.site_merge import net_effects, new_sites
-from muster.plans.clients import client_records
-from muster.plans.sites import DEFAULT_RUN_DATE, backfill_records, mergeable
+from muster.plans.staged import DEFAULT_RUN_DATE, client_records, located_sites, mergeable
 from muster.plans.sync import judged_landing
 from muster.settings import CommitPolicy
 from muster.sources.tables import read_table, write_table
@@ -58,5 +57,5 @@ def allocate_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_site_defaults(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The sites that a backfill inserts, in all columns of the master, for staff to complete."""
     sites = read_table(spark, data_dir, "site_master")
-    inserted = new_sites(sites, net_effects(mergeable(backfill_records(spark, data_dir), run_date)))
+    inserted = new_sites(sites, net_effects(mergeable(located_sites(spark, data_dir), run_date)))
     return sites.where("false").unionByName(inserted, allowMissingColumns=True)

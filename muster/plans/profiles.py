@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.codes import code_key
 from muster.functions.columns import named
-from muster.plans.sites import site_records
+from muster.plans.staged import site_records
 from muster.schemas import FEEDS
 from muster.sources.tables import read_table
 

@@ -81,23 +81,23 @@ class ResumableSync:
 
     def _commit(self, cycle_no: int, records: DataFrame, touched: set[str]) -> None:
         before = self.masters()
-        after = dict(before)
-        # A master without records in this cycle is not copied again, once some snapshot holds it.
-        unsaved = [table for table in before if table not in touched and not self._snapshots.latest(table)]
         with self._snapshots.commit(cycle_no) as folder:
-            for table in unsaved:
-                write_table(before[table], folder, table)
-            tallies = []
-            if touched:
-                after |= apply_records(records, {table: before[table] for table in touched}, self._settings, folder)
-                tallies.append(read_table(self._spark, folder, "feed_counts").select("committed"))
-            write_table(_ledger_entry(cycle_no, before, after, tallies), folder, "ledger")
-
-
-def _ledger_entry(cycle_no: int, before: Masters, after: Masters, tallies: list[DataFrame]) -> DataFrame:
-    """Count the stored tables rather than trust the merge. No column of a master is read."""
+            # A master without records in this cycle is not copied again, once some snapshot holds it.
+            for table in before.keys() - touched:
+                if not self._snapshots.latest(table):
+                    write_table(before[table], folder, table)
+            changed = {table: before[table] for table in touched}
+            after = before | apply_records(records, changed, self._settings, folder) if changed else before
+            counts = read_table(self._spark, folder, "feed_counts") if changed else None
+            write_table(_ledger_entry(cycle_no, before, after, counts), folder, "ledger")
+
+
+def _ledger_entry(cycle_no: int, before: Masters, after: Masters, feed_counts: DataFrame | None) -> DataFrame:
+    """Count the stored tables rather than trust the merge, all in one aggregate that reads no column of a master."""
+    tallies = [] if feed_counts is None else [feed_counts.select("committed")]
     for table, (inserted, total) in _LEDGER_COUNTS.items():
-        rows_before = before[table].selectExpr(f"-1 AS {inserted}", "0 AS committed")
-        tallies = [*tallies, rows_before, after[table].selectExpr(f"1 AS {inserted}", f"1 AS {total}")]
+        tallies.append(before[table].selectExpr("0 AS committed", f"-1 AS {inserted}"))
+        tallies.append(after[table].selectExpr(f"1 AS {inserted}", f"1 AS {total}"))
     tally = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    return tally.select(*named(cycle_no=f"{cycle_no}L", **{name: f"zeroifnull(sum({name}))" for name in tally.columns}))
+    sums = {name: f"zeroifnull(sum({name}))" for name in tally.columns}
+    return tally.select(*named(cycle_no=f"{cycle_no}L", **sums))

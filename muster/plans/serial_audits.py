@@ -9,7 +9,7 @@ from muster.functions.columns import named
 from muster.functions.text import fold, integer
 from muster.operators import serials
 from muster.operators.ordered import max_before
-from muster.plans.sites import site_records
+from muster.plans.staged import site_records
 from muster.schemas import SERIALS_PER_OWNER
 from muster.sources.tables import read_table
 

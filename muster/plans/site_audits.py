@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from muster.functions.codes import code_prefix
 from muster.functions.columns import named
 from muster.functions.text import fold, integer, squeeze
-from muster.operators.conform import conform_clients, resolve_atm_owners, split_point_codes, union_sites
+from muster.operators.conform import resolve_atm_owners, split_point_codes, union_sites
 from muster.operators.joins import attach
 from muster.operators.keyed import last_per_key, mark_latest_cycle
 from muster.operators.site_merge import stored_codes
-from muster.plans.sites import atm_records, point_records, site_records
+from muster.plans.staged import atm_records, client_records, point_records, site_records
 from muster.schemas import POINT
 from muster.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def stale_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sites whose owner is missing, inactive or not yet synced, or whose branch or city does not exist."""
     stored = read_table(spark, data_dir, "client_master").selectExpr("client_id", "active IS FALSE AS owner_inactive")
-    listed = conform_clients(read_table(spark, data_dir, "client_feed")).selectExpr("code_number AS client_id")
+    listed = client_records(spark, data_dir).selectExpr("code_number AS client_id")
     owners = (
         stored.unionByName(listed, allowMissingColumns=True)
         .groupBy("client_id")

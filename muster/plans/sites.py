@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.columns import named
-from muster.operators import conform, lookups, serials, site_merge
-from muster.operators.conform import is_ownerless, split_point_codes, union_sites
+from muster.operators import serials, site_merge
 from muster.operators.keyed import collapse_repeats
 from muster.operators.site_merge import OVERWRITTEN, apply_effects, merge_sites, net_effects, only_new
+from muster.plans.staged import (
+    DEFAULT_RUN_DATE,
+    atm_records,
+    located_points,
+    located_sites,
+    mergeable,
+    point_records,
+    site_records,
+)
 from muster.schemas import SITE_CORE
 from muster.sources.tables import read_table, write_table
 
-# Staged feeds carry no date. New sites get this one unless a job is given another, so that reruns agree.
-DEFAULT_RUN_DATE = date(2024, 2, 1)
-
 
 def resolve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point record cut to width, with its owner, local code, branch and city, and whether those were found."""
@@ -62,7 +67,7 @@ def match_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial that each new point and ATM gets: its owner's next, in feed order, without gaps."""
     sites = read_table(spark, data_dir, "site_master")
-    records = site_records(spark, data_dir).where(~is_ownerless())
+    records = mergeable(site_records(spark, data_dir))
     firsts = collapse_repeats(records, first=["arrival", "entity", "site_key", "client_id"])
     allocated = serials.allocate_serials(only_new(firsts, sites).drop("code_key"), sites)
     return allocated.select("entity", "arrival.seq", "site_key", "client_id", "serial")
@@ -86,12 +91,12 @@ def backfill_sites(
     spark: SparkSession, data_dir: str, out: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Merge all staged cycles of points and ATMs at once, store the whole site master and return its core columns."""
-    return _store_merged(spark, data_dir, backfill_records(spark, data_dir), out, run_date)
+    return _store_merged(spark, data_dir, located_sites(spark, data_dir), out, run_date)
 
 
 def site_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the backfill: every stored value that it would overwrite, erase or reactivate."""
-    records = mergeable(backfill_records(spark, data_dir), DEFAULT_RUN_DATE)
+    records = mergeable(located_sites(spark, data_dir))
     sites = read_table(spark, data_dir, "site_master").select(*SITE_CORE, F.struct(*OVERWRITTEN).alias("old"))
     fields = ", ".join(f"'{name}', CAST(old.{name} AS string), CAST({name} AS string)" for name in OVERWRITTEN)
     return (
@@ -101,32 +106,6 @@ def site_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def point_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_point_codes(read_table(spark, data_dir, "point_feed"))
-
-
-def located_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, branches, cities = (read_table(spark, data_dir, table) for table in ("point_feed", "branches", "cities"))
-    return lookups.resolve_points(feed, branches, cities)
-
-
-def atm_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform.resolve_atm_owners(read_table(spark, data_dir, "atm_feed"))
-
-
-def site_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_sites(point_records(spark, data_dir), atm_records(spark, data_dir))
-
-
-def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_sites(located_points(spark, data_dir), atm_records(spark, data_dir))
-
-
-def mergeable(records: DataFrame, run_date: date) -> DataFrame:
-    """Staged feeds are merged without validation. Only ownerless ATMs, which cannot be stored, are left out."""
-    return records.where(~is_ownerless()).withColumn("added_on", F.lit(run_date))
-
-
 def _store_merged(spark: SparkSession, data_dir: str, records: DataFrame, out: str | None, run_date: date) -> DataFrame:
     merged = merge_sites(read_table(spark, data_dir, "site_master"), mergeable(records, run_date))
     return write_table(merged, out, "site_master").select(*SITE_CORE)

@@ -19,6 +19,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
 
 
+def read_lookups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "branches"), read_table(spark, folder, "cities")
+
+
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of every Parquet file that lands in a table's folder or, as one delivery, in a subfolder of it."""
     reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)

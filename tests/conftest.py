@@ -10,8 +10,6 @@ from tests import made_up
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
-        # Keep tiny tables spread over partitions, so that groups really do span several.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -102,7 +102,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master)
+    return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
 
 
 def _settings(args: argparse.Namespace, **more: int) -> SyncSettings:
@@ -113,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     source, output, commits, entities, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--data", required=True, help="folder that holds the input")
     source.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    source.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     output.add_argument("--out", required=True, help="folder to write to")
     commits.add_argument("--batch-size", type=int, default=CommitPolicy.batch_size, help="records per batch")
     commits.add_argument("--on-error", choices=(STOP, QUARANTINE), default=STOP, help="what a bad record does")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import named
 from muster.functions.text import jaccard, trigrams
-from muster.operators.joins import attach
-from muster.operators.pinning import pin, pin_measured
+from muster.operators.joins import attach, broadcast_if_small
+from muster.operators.pinning import pin, pin_counted, pin_measured
 
 MIN_SIMILARITY = 0.8
 # Two texts at the threshold agree in at least one band with probability 1 - (1 - 0.8 ** 8) ** 32, or 99.7%.
@@ -125,17 +125,21 @@ def _rarest_trigrams(texts: DataFrame) -> DataFrame:
 
 
 def _pair_items(text_pairs: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Expand pairs of texts to pairs of items. A text's many copies are tiled, so no task writes all their pairs."""
-    tiles = texts.selectExpr("text AS other_text", f"ceil(copies / {COPIES_PER_TILE}) AS tiles")
-    others = attach(items.toDF("other_text", "other"), tiles, "other_text").selectExpr(
-        "other_text", "other", "pmod(xxhash64(other), tiles) AS tile"
-    )
-    tiled = attach(text_pairs, tiles, "other_text").selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
-    spread = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        items.join(tiled, "text")
-        .repartition(spread, "other_text", "tile")
-        .join(others.hint("shuffle_hash"), ["other_text", "tile"])
-        .where("text != other_text OR item < other")
-        .select(*named(left="least(item, other)", right="greatest(item, other)"), "similarity")
+    """Expand pairs of texts to pairs of items.
+
+    The copies of a common text are split into tiles and paired tile by tile, so no one task writes all their pairs.
+    """
+    tile_counts = texts.selectExpr("text", f"ceil(copies / {COPIES_PER_TILE}) AS tiles")
+    common = broadcast_if_small(*pin_counted(tile_counts.where("tiles > 1")))
+    tiled_items = attach(items, common, "text").selectExpr("text", "pmod(xxhash64(item), coalesce(tiles, 1))", "item")
+    # The rows that go into these joins are few, so the number of tasks must not be left to adaptive execution.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    pairs = text_pairs
+    for text, tile, item in (("text", "tile", "item"), ("other_text", "other_tile", "other_item")):
+        counted = attach(pairs, common.toDF(text, "tiles"), text)
+        spread = counted.withColumn(tile, F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))")).drop("tiles")
+        pairs = spread.repartition(tasks, text, tile).join(tiled_items.toDF(text, tile, item), [text, tile])
+    return pairs.where("text != other_text OR item < other_item").select(
+        *named(left="least(item, other_item)", right="greatest(item, other_item)"), "similarity"
     )

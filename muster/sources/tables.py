@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.schemas import TABLES
-from muster.sources.storage import new_folder
+from muster.sources.storage import exists, new_folder
 
 
 def table_path(folder: str, table: str) -> str:
@@ -15,6 +15,10 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, table: str) -> bool:
+    return exists(spark, table_path(folder, table))
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
 

@@ -98,3 +98,10 @@ def test_a_rollback_gives_its_serials_back(spark, tmp_path):
 def test_bad_settings_are_refused(build):
     with pytest.raises(SettingsError):
         build()
+
+
+def test_a_sync_refuses_missing_inputs_and_existing_outputs_before_it_starts(spark, awkward_dir, tmp_path):
+    with pytest.raises(SettingsError, match="lacks api_manifest"):
+        sync.sync_cycle(spark, str(tmp_path))
+    with pytest.raises(SettingsError, match="already holds client_master, site_master"):
+        sync.sync_cycle(spark, awkward_dir, out=awkward_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.columns import named
-from muster.operators.joins import attach, broadcast_if_small
+from muster.operators.joins import attach, size_checked
 from muster.operators.pinning import pin, pin_counted
 from muster.sources.storage import scratch_folder
 
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         for leaders in reversed(steps):
             followed = attach(leaders, labels.toDF("leader", "component"), "leader")
             labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
-        return broadcast_if_small(*pin_counted(labels))
+        return size_checked(labels)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.operators.pinning import pin_counted
+
 BROADCAST_ROWS = 200_000
 
 
@@ -24,3 +26,8 @@ def attach(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") ->
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark counted rows of bounded width for broadcast. Spark cannot tell the size of a pinned table by itself."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def size_checked(rows: DataFrame) -> DataFrame:
+    """Compute a join side that is expected to be small, and mark it for broadcast if it turns out to be."""
+    return broadcast_if_small(*pin_counted(rows))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.functions.text import fold
 from muster.operators.conform import split_point_codes
-from muster.operators.joins import attach
+from muster.operators.joins import attach, size_checked
 from muster.schemas import FALLBACK_BRANCH_ID, FALLBACK_CITY_ID
 
 _UNMATCHED = {"branch_id": FALLBACK_BRANCH_ID, "branch_matches": 0, "city_id": FALLBACK_CITY_ID, "city_matches": 0}
@@ -38,7 +38,7 @@ def locate(points: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFra
     Records name no city, so a point lies in the city that is named like its branch.
     """
     keyed = points.withColumn("branch_key", fold("branch"))
-    found = attach(keyed, index_names(branch=branches, city=cities), "branch_key")
+    found = attach(keyed, size_checked(index_names(branch=branches, city=cities)), "branch_key")
     return found.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in _UNMATCHED.items()})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from muster.functions import json_text
 from muster.functions.columns import named
 from muster.functions.text import flag
+from muster.operators.joins import size_checked
 from muster.operators.ordered import sum_before
 from muster.schemas import ENTITIES
 
@@ -28,7 +29,7 @@ def route_feeds(
         .where(F.col("field").isin(*entities))
         .select("cycle_no", "started_at", *named(url="text", entity="field"))
     )
-    routed = payloads.join(routes, ["cycle_no", "url"], "left" if keep_unrouted else "inner")
+    routed = payloads.join(size_checked(routes), ["cycle_no", "url"], "left" if keep_unrouted else "inner")
     return routed.fillna({"entity": UNROUTED})
 
 

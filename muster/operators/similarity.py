@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import named
 from muster.functions.text import jaccard, trigrams
-from muster.operators.joins import attach, broadcast_if_small
-from muster.operators.pinning import pin, pin_counted, pin_measured
+from muster.operators.joins import attach, size_checked
+from muster.operators.pinning import pin, pin_measured
 
 MIN_SIMILARITY = 0.8
 # Two texts at the threshold agree in at least one band with probability 1 - (1 - 0.8 ** 8) ** 32, or 99.7%.
@@ -58,7 +58,7 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
         .withColumn("segment", F.expr(f"substring(text, {start} + shift, {width})"))
     )
     return (
-        probes.join(segments, ["size", "part", "segment"])
+        probes.join(size_checked(segments), ["size", "part", "segment"])
         .withColumn("edits", F.levenshtein("text", "name"))
         .where(f"edits <= {max_edits}")
         .groupBy("text")
@@ -130,7 +130,7 @@ def _pair_items(text_pairs: DataFrame, items: DataFrame, texts: DataFrame) -> Da
     The copies of a common text are split into tiles and paired tile by tile, so no one task writes all their pairs.
     """
     tile_counts = texts.selectExpr("text", f"ceil(copies / {COPIES_PER_TILE}) AS tiles")
-    common = broadcast_if_small(*pin_counted(tile_counts.where("tiles > 1")))
+    common = size_checked(tile_counts.where("tiles > 1"))
     tiled_items = attach(items, common, "text").selectExpr("text", "pmod(xxhash64(item), coalesce(tiles, 1))", "item")
     # The rows that go into these joins are few, so the number of tasks must not be left to adaptive execution.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import named
 from muster.functions.text import fold
-from muster.operators.joins import attach
+from muster.operators.joins import attach, size_checked
 from muster.operators.lookups import index_names, locate
 from muster.operators.similarity import nearest_names
 from muster.plans.staged import point_records
@@ -25,7 +25,8 @@ def branch_lookup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_name_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """For each point record with an unknown branch name, the branch that is fewest edits away, if one is close."""
-    names = index_names(branch=read_table(spark, data_dir, "branches")).select("branch_key", "branch_id")
+    branches = read_table(spark, data_dir, "branches")
+    names = size_checked(index_names(branch=branches).select("branch_key", "branch_id"))
     spelt = point_records(spark, data_dir).select("seq", fold("branch").alias("text")).where("text != ''")
     unknown = attach(spelt, names.toDF("text", "id"), "text", how="left_anti")
     nearest = nearest_names(unknown.select("text").distinct(), names.toDF("name", "id"), max_edits)

@@ -11,7 +11,7 @@ from muster.functions.codes import code_key
 from muster.functions.columns import named
 from muster.functions.text import is_uuid
 from muster.operators.components import summarise_chains
-from muster.operators.joins import attach
+from muster.operators.joins import attach, size_checked
 from muster.operators.keyed import last_per_key
 from muster.plans.staged import located_points, point_records
 from muster.schemas import FEEDS
@@ -88,4 +88,5 @@ def _changes(records: DataFrame) -> DataFrame:
     on_arrival = f"cycle_no, code_key, {change}, IF(earlier.cycle_no = cycle_before, earlier.seq, NULL), seq"
     on_leaving = "cycle_after, code_key, IF(seen_next <=> cycle_after, NULL, 'removed'), seq, NULL"
     both = f"stack(2, {on_arrival}, {on_leaving}) AS (cycle_no, code_key, change_type, old_seq, new_seq)"
-    return attach(appearances, cycles, "entity", "cycle_no").selectExpr("entity", both).where("change_type IS NOT NULL")
+    dated = attach(appearances, size_checked(cycles), "entity", "cycle_no")
+    return dated.selectExpr("entity", both).where("change_type IS NOT NULL")

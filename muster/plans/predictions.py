@@ -11,7 +11,7 @@ from muster.functions.columns import named
 from muster.functions.text import fold
 from muster.operators.branch_model import predict_branches, train_branch_model
 from muster.operators.duplicate_model import describe_pairs, ranking_quality, score_pairs
-from muster.operators.joins import attach
+from muster.operators.joins import attach, size_checked
 from muster.operators.keyed import last_per_key
 from muster.operators.lookups import index_names
 from muster.operators.pinning import pin
@@ -29,8 +29,9 @@ def predict_point_branch(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or new_folder(spark, "branch-predictions")
     coded = point_records(spark, data_dir).where("code_key IS NOT NULL")
     latest = last_per_key(coded, ["code_key"], ["seq", "address", "branch"]).withColumn("branch_key", fold("branch"))
+    names = size_checked(index_names(branch=read_table(spark, data_dir, "branches")))
     points = pin(
-        attach(latest, index_names(branch=read_table(spark, data_dir, "branches")), "branch_key").select(
+        attach(latest, names, "branch_key").select(
             "seq", _subset("branch_id", "seq", "unlabelled"), *named(label_id="branch_id"), "address"
         )
     )

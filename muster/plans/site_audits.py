@@ -9,7 +9,7 @@ from muster.functions.codes import code_prefix
 from muster.functions.columns import named
 from muster.functions.text import fold, integer, squeeze
 from muster.operators.conform import resolve_atm_owners, split_point_codes, union_sites
-from muster.operators.joins import attach
+from muster.operators.joins import attach, size_checked
 from muster.operators.keyed import last_per_key, mark_latest_cycle
 from muster.operators.site_merge import stored_codes
 from muster.plans.staged import atm_records, client_records, point_records, site_records
@@ -63,7 +63,7 @@ def orphan_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = attach(read_table(spark, data_dir, "site_master"), owners, "client_id")
     for kind, table in (("branch", "branches"), ("city", "cities")):
         known = read_table(spark, data_dir, table).selectExpr(f"id AS {kind}_id", f"true AS {kind}_known")
-        sites = attach(sites, known, f"{kind}_id")
+        sites = attach(sites, size_checked(known), f"{kind}_id")
 
     owner_state = """CASE
         WHEN client_id IS NULL OR client_id = 0 THEN 'unassigned'

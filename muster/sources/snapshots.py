@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import islice
@@ -11,8 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.sources.storage import create_marker, exists, list_names, remove
-from muster.sources.tables import table_path
+from muster.sources.storage import OwnFolder, create_marker, exists, list_names
+from muster.sources.tables import has_table, table_entry, table_path
 
 COPIES_KEPT = 3
 
@@ -43,14 +42,14 @@ class Snapshots:
     @contextmanager
     def commit(self, number: int) -> Iterator[str]:
         """Yield the folder for a new snapshot, and commit it if the block ends without an error."""
-        folder = f"{self._root}/at{number}-{uuid.uuid4().hex}"
-        yield folder
-        create_marker(self._spark, f"{folder}/{_MARKER}")
-        for table, copies in self._own_copies.items():
-            if exists(self._spark, table_path(folder, table)):
-                copies.append(table_path(folder, table))
-            if len(copies) > COPIES_KEPT:
-                remove(self._spark, copies.pop(0))
+        folder = OwnFolder(self._spark, self._root, f"at{number}")
+        yield folder.path
+        create_marker(self._spark, f"{folder.path}/{_MARKER}")
+        for table, holders in self._own_copies.items():
+            if has_table(self._spark, folder.path, table):
+                holders.append(folder)
+            if len(holders) > COPIES_KEPT:
+                holders.pop(0).remove(table_entry(table))
 
     def latest(self, table: str | None = None) -> Snapshot | None:
         """The newest committed snapshot, or the newest that holds the given table."""
@@ -76,5 +75,5 @@ class Snapshots:
         names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self._spark, self._root)))
         for snapshot in sorted((Snapshot(int(name[1]), f"{self._root}/{name[0]}") for name in names), reverse=True):
             committed = exists(self._spark, f"{snapshot.folder}/{_MARKER}")
-            if committed and (table is None or exists(self._spark, table_path(snapshot.folder, table))):
+            if committed and (table is None or has_table(self._spark, snapshot.folder, table)):
                 yield snapshot

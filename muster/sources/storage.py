@@ -34,16 +34,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/muster-{label}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder that this run names and makes. The library removes nothing outside of these."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        files, path = _open(spark, self.path)
+        files.mkdirs(path)
+
+    def remove(self, entry: str = "") -> None:
+        """Remove one entry of the folder, or all of it."""
+        files, path = _open(self._spark, f"{self.path}/{entry}")
+        files.delete(path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder for intermediate tables and remove it when the block ends."""
-    folder = new_folder(spark, "scratch")
-    files, path = _open(spark, folder)
-    files.mkdirs(path)
+    folder = OwnFolder(spark, shared_folder(spark), "muster-scratch")
     try:
-        yield folder
+        yield folder.path
     finally:
-        remove(spark, folder)
+        folder.remove()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -63,12 +76,6 @@ def create_marker(spark: SparkSession, location: str) -> None:
     files.create(path, False).close()
 
 
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that this run has named and made."""
-    files, path = _open(spark, own_folder)
-    files.delete(path, True)
-
-
 def _open(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any scheme Spark can read works here too."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -10,9 +10,13 @@ from muster.schemas import TABLES
 from muster.sources.storage import exists, new_folder
 
 
-def table_path(folder: str, table: str) -> str:
+def table_entry(table: str) -> str:
     """Inputs and outputs are named alike, so one job's output folder can be the next one's input."""
-    return f"{folder}/{table}.parquet"
+    return f"{table}.parquet"
+
+
+def table_path(folder: str, table: str) -> str:
+    return f"{folder}/{table_entry(table)}"
 
 
 def has_table(spark: SparkSession, folder: str, table: str) -> bool:

@@ -56,6 +56,21 @@ def test_colliding_records(spark, seed, ids):
     assert matches(spark, documents, feed) == list(one_by_one.match_clients(documents, feed))
 
 
+def many_tangles():
+    """Hundreds of tiny colliding cases in one feed, each with ids and documents of its own."""
+
+    def moved(number, case):
+        return number if number is None else number + 10 * case
+
+    documents, feed = {}, []
+    for case in range(1, 300):
+        stored, records = colliding(case, ids=5, records=12)
+        documents |= {moved(client_id, case): moved(document, case) for client_id, document in stored.items()}
+        feed += [(code and moved(code, case), moved(document, case)) for code, document in records]
+    random.Random(0).shuffle(feed)
+    return documents, feed
+
+
 def placeholder_everywhere(seed):
     """Documents 0 and 1 are on a third of all rows each, but no stored client holds 1."""
     documents, feed = colliding(seed, ids=40, records=240)
@@ -86,7 +101,7 @@ def chain():
 
 
 SHAPES = {
-    "many small groups": colliding(4, ids=400, records=300),
+    "many small groups": many_tangles(),
     "one tangle": colliding(5, ids=25, records=140),
     "placeholder": placeholder_everywhere(6),
     "hot code": hot_code(),

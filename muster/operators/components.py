@@ -39,21 +39,21 @@ def summarise_chains(links: DataFrame, member: str, link: str, **aggregates: str
 def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """From edges ``(a, b)`` to pinned ``(node, component)``, where the label is one of the component's nodes.
 
-    Nodes without an edge to another node are left out. Each step merges every node into whichever of itself
-    and its neighbours hashes lowest. That shrinks any graph, chains included, by a constant factor, and needs only
-    aggregates and many-to-one joins, so nodes of any degree are safe. A remainder of at most ``task_rows`` edges is
-    finished in one task.
+    Nodes without an edge to another node are left out. Each step deals the edges out evenly, ``task_rows`` to a task,
+    and merges every node into the node of lowest hash that any task can reach from it. That is at worst a neighbour,
+    which already shrinks any graph, chains included, by a constant factor. Edges are never dealt by node, and the
+    rest is aggregates and many-to-one joins, so nodes of any degree are safe. Steps repeat until no edge is left.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         steps = []
         edges, count = pin_counted(_simple(edges))
-        while count > task_rows:
-            leaders = pin(_leaders(edges, seed=len(steps)), scratch)
+        while count or not steps:
+            leaders = pin(_leaders(edges.repartition(1 + count // task_rows), seed=len(steps)), scratch)
             steps.append(leaders)
             merged = attach(attach(edges, leaders.toDF("a", "leads_a"), "a"), leaders.toDF("b", "leads_b"), "b")
             edges, count = pin_counted(_simple(merged.select(*named(a="leads_a", b="leads_b"))), scratch)
 
-        labels = _union_find(edges)
+        labels = steps.pop().toDF("node", "component")
         for leaders in reversed(steps):
             followed = attach(leaders, labels.toDF("leader", "component"), "leader")
             labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
@@ -65,12 +65,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lowest = f"least(min(struct(xxhash64({seed}, b), b AS id)), struct(xxhash64({seed}, a), a AS id)).id"
-    return edges.union(edges.select("b", "a")).groupBy("a").agg(F.expr(lowest)).toDF("node", "leader")
+    """``(node, leader)``, by a union-find over each partition on pairs of a node's hash and the node."""
 
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches):
+    def lowest_within_reach(batches):
         parent, node_type = {}, None
 
         def root(node):
@@ -81,11 +78,15 @@ def _union_find(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
+            for hash_a, a, hash_b, b in zip(*(column.to_pylist() for column in batch.columns)):
+                low, high = sorted((root((hash_a, a)), root((hash_b, b))))
                 parent[high] = low
         if parent:
-            columns = (list(parent), [root(node) for node in parent])
-            yield pa.record_batch([pa.array(values, node_type) for values in columns], ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+            hashes, leaders = zip(*map(root, parent))
+            nodes = pa.array([node for _, node in parent], node_type)
+            yield pa.record_batch({"node": nodes, "hash": pa.array(hashes), "leader": pa.array(leaders, node_type)})
+
+    hashed = edges.selectExpr(f"xxhash64({seed}, a) AS hash_a", "a", f"xxhash64({seed}, b) AS hash_b", "b")
+    schema = hashed.select("a", "hash_b", "b").toDF("node", "hash", "leader").schema
+    proposals = hashed.mapInArrow(lowest_within_reach, schema)
+    return proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))

@@ -59,6 +59,12 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, which means the same to every executor and to libraries other than Hadoop."""
+    files, path = _open(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _open(spark, location)
     return files.exists(path)

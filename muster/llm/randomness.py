@@ -60,7 +60,7 @@ def discovery_cutoffs(tested: DataFrame, strata: list[str], rate: float) -> Data
     share = F.sum("count").over(stratum.orderBy("step")) * _STEPS / F.sum("count").over(stratum)
     histogram = tested.where("p_value IS NOT NULL").groupBy(*strata, step.alias("step")).count()
     allowed = histogram.withColumn("share", share).where("step <= share")
-    return allowed.groupBy(*strata).agg((F.max("step") * rate / _STEPS).alias("cutoff"))
+    return allowed.groupBy(*strata).agg((F.max("share") * rate / _STEPS).alias("cutoff"))
 
 
 def _is_written_in(text: Column, encoding: str) -> Column:
@@ -72,7 +72,8 @@ def _is_written_in(text: Column, encoding: str) -> Column:
 
 def _combined(text: Column, alphabet: Column) -> Column:
     def fisher(x: Column) -> Column:
-        return F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6)
+        fourth_test = F.when(_class_count(alphabet) > 1, x**3 / 6).otherwise(0)
+        return F.exp(-x) * (1 + x + x**2 / 2 + fourth_test)
 
     def surprise(centred: Column) -> Column:
         p_values = (_symbols(text, alphabet), _classes(text, alphabet), _runs(centred), _serial(centred, alphabet))
@@ -94,10 +95,14 @@ def _classes(text: Column, alphabet: Column) -> Column:
     counts = [F.regexp_count(text, F.lit(pattern)) for pattern in _CHARACTER_CLASSES]
     squares = sum(count**2 / F.greatest(size, F.lit(1)) for count, size in zip(counts, sizes))
     statistic = squares * F.length(alphabet) / F.length(text) - F.length(text)
-    freedom = sum(F.signum(size) for size in sizes) - 1
+    freedom = _class_count(alphabet) - 1
     return once(freedom, lambda degrees: F.when(degrees > 0, _chi_squared_tail(statistic, degrees)).otherwise(1.0))
 
 
+def _class_count(alphabet: Column) -> Column:
+    return sum(alphabet.rlike(pattern).cast("int") for pattern in _CHARACTER_CLASSES)
+
+
 def _runs(centred: Column) -> Column:
     """Under randomness, each neighbour ends a run with probability one half."""
     excess = F.abs(_total(F.transform(_neighbour_products(centred), lambda product: F.signum(product))))

@@ -13,7 +13,8 @@ from muster.functions.columns import ColumnOrName, column
 SENSITIVE_FIELDS = ("tax_identification", "client_code")
 MASK = "***MASKED***"
 
-_SPACES = r"\p{IsWhite_Space}*"
+# Unicode white space, and the four separators that Python counts as such too.
+_SPACES = r"[\p{IsWhite_Space}\x1c-\x1f]*"
 
 
 def log_line() -> Column:

@@ -117,8 +117,8 @@ logs AS (
     SELECT DISTINCT *,
            strftime(ts, '%Y-%m-%d %H:%M:%S,%g') || ' - [' || level || '] - ' || logger || ' - ' || message AS plain,
            regexp_replace(
-               regexp_replace(plain, '(''tax_identification'':)[\s\v\x85\pZ]*''[^'']+''', '\1 ''***MASKED***''', 'g'),
-               '(''client_code'':)[\s\v\x85\pZ]*''[^'']+''', '\1 ''***MASKED***''', 'g') AS line,
+               regexp_replace(plain, '(''tax_identification'':)[\s\v\x1c-\x1f\x85\pZ]*''[^'']+''', '\1 ''***MASKED***''', 'g'),
+               '(''client_code'':)[\s\v\x1c-\x1f\x85\pZ]*''[^'']+''', '\1 ''***MASKED***''', 'g') AS line,
            regexp_extract(message,
                '^batch ([0-9]{1,9}) of (clients|points|atms) (?:sent with ([0-9]{1,9}) records|rolled back)$',
                ['number', 'entity', 'size']) AS batch

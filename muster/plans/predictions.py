@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.functions.text import fold
 from muster.operators.branch_model import predict_branches, train_branch_model
+from muster.operators.conform import split_point_codes
 from muster.operators.duplicate_model import describe_pairs, ranking_quality, score_pairs
 from muster.operators.joins import attach, size_checked
 from muster.operators.keyed import last_per_key
 from muster.operators.lookups import index_names
 from muster.operators.pinning import pin
-from muster.plans.staged import point_records
 from muster.sources.storage import new_folder
 from muster.sources.tables import read_table, write_table
 
@@ -27,12 +27,14 @@ HOLD_BACK_EVERY = 5
 def predict_point_branch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Propose a branch from the address for each point whose branch name is unknown, and for the held-back points."""
     out = out or new_folder(spark, "branch-predictions")
-    coded = point_records(spark, data_dir).where("code_key IS NOT NULL")
-    latest = last_per_key(coded, ["code_key"], ["seq", "address", "branch"]).withColumn("branch_key", fold("branch"))
+    # The district comes last in an address, so the model must see what the master would cut off.
+    feed = read_table(spark, data_dir, "point_feed").withColumnRenamed("address", "uncut")
+    coded = split_point_codes(feed).where("code_key IS NOT NULL")
+    latest = last_per_key(coded, ["code_key"], ["seq", "uncut", "branch"]).withColumn("branch_key", fold("branch"))
     names = size_checked(index_names(branch=read_table(spark, data_dir, "branches")))
     points = pin(
         attach(latest, names, "branch_key").select(
-            "seq", _subset("branch_id", "seq", "unlabelled"), *named(label_id="branch_id"), "address"
+            "seq", _subset("branch_id", "seq", "unlabelled"), *named(label_id="branch_id", address="uncut")
         )
     )
     model = write_table(train_branch_model(points.where("subset = 'train'")), out, "branch_model")

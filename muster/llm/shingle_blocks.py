@@ -1,9 +1,13 @@
 """Bringing together every two documents that may be similar, without comparing any.
 
 Under any fixed order of shingles, two sets with Jaccard similarity t share a shingle among the first 1 - t of each
-(the prefix filter; Chaudhuri, Ganti and Kaushik, ICDE 2006). Shingles that recur across the corpus come last in the
-order, so boilerplate stays out of the prefixes. All holders of a prefix shingle join the block of one of them. Near
-copies share many shingles but choose the same few blocks, and most documents are in no block at all.
+(the prefix filter; Chaudhuri, Ganti and Kaushik, ICDE 2006), and one more for each shingle by which these prefixes are
+extended (Wang, Li and Feng, SIGMOD 2012). Shingles that recur across the corpus come last in the order, so boilerplate
+stays out of the prefixes.
+
+All holders of a prefix shingle are called to the block of one of them. Since similar sets have several such witnesses,
+each may ignore fewer than half that many calls, and they still meet. That disposes of the shingles that unrelated
+texts share by chance. Near copies end up in the same few blocks, and most documents in none.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from muster.operators.joins import attach
 SLOT_BITS = 22
 # A shingle recurs if this many different texts hold it within a stretch of so many shingles.
 _RECURRENCES, _STRETCH = 3, 1 << 21
+# Prefixes are extended for this many witnesses, and for one more per so many shingles of a set.
+_WITNESSES, _SHINGLES_PER_WITNESS = 3, 50
 
 _SKETCHES = "doc_id long, key long, digest binary, n_shingles long, rare array<long>, recurring array<long>"
 
@@ -82,8 +88,9 @@ def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
             sets, rare, recurring = list(similarity.shingles(chunk["text"])), [], []
             for shingles in sets:
                 levels = shared_levels.value[_slot(shingles)]
-                prefix = np.argsort(levels, kind="stable")[: len(shingles) - math.ceil(threshold * len(shingles)) + 1]
-                rare_ones = len(levels) - np.count_nonzero(levels)
+                size, rare_ones = len(shingles), len(shingles) - np.count_nonzero(levels)
+                length = size - math.ceil(threshold * size) + _WITNESSES + size // _SHINGLES_PER_WITNESS
+                prefix = np.argsort(levels, kind="stable")[:length]
                 rare.append(shingles[prefix[:rare_ones]])
                 recurring.append(shingles[prefix[rare_ones:]])
             yield pa.record_batch(
@@ -120,7 +127,14 @@ def assign_blocks(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     recurring = postings("recurring")
     hosts = recurring.groupBy("shingle").agg(*named(block="min(key)", holders="count(*)")).where("holders > 1")
     by_recurring = attach(recurring, hosts, "shingle", how="inner")
-    return by_rare.unionByName(by_recurring, allowMissingColumns=True).select("block", "key", "n_shingles").distinct()
+    calls = by_rare.unionByName(by_recurring, allowMissingColumns=True).groupBy("block", "key", "n_shingles").count()
+
+    least_overlap = f"(n_shingles * {part} + {whole - 1}) div {whole}"
+    witnesses = F.expr(f"least({least_overlap}, {_WITNESSES} + {least_overlap} div {_SHINGLES_PER_WITNESS})")
+    of_set = Window.partitionBy("key")
+    all_calls, weaker_calls = F.sum("count").over(of_set), F.sum("count").over(of_set.orderBy("count", "block"))
+    needed = (all_calls >= witnesses) & (2 * weaker_calls >= witnesses)
+    return calls.withColumn("needed", needed).where("needed").select("block", "key", "n_shingles")
 
 
 def _recurrence_levels(docs: DataFrame, similarity: Similarity) -> np.ndarray:

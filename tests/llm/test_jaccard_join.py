@@ -91,6 +91,21 @@ def test_groups_when_blocks_are_cut_into_many_slices(spark, monkeypatch, similar
     assert grouped(spark, docs, similarity) == brute_force(docs, similarity)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_no_link_is_lost_where_every_shingle_leads_to_another_block(spark, threshold):
+    """Pairs at the threshold, whose words also occur one by one in unrelated documents of the same size."""
+    rng, texts = random.Random(4), []
+    for pair in range(60):
+        words = [f"p{pair}w{at}" for at in range(10 * rng.randrange(1, 7))]
+        apart = round(len(words) * (1 - threshold))
+        left = rng.randrange(apart + 1)
+        texts += [words[left:], words[: len(words) - apart + left]]
+    pool = [word for text in texts for word in text]
+    texts += [rng.sample(pool, rng.randrange(5, 60)) for _ in range(300)]
+    docs = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    assert grouped(spark, docs, Similarity(1, threshold)) == brute_force(docs, Similarity(1, threshold))
+
+
 def test_the_join_reports_every_link_between_classes_once(spark, monkeypatch):
     monkeypatch.setattr(joins, "SLICE_SETS", 25)
     docs, class_of = crowded_corpus(), {}

@@ -21,7 +21,8 @@ INSULTS = ("grobnak", "zwurfle", "xantribb")
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "threshold", "least"), [(quality_scores, "quality", 0.3, 0.97), (toxicity_scores, "toxic", 0.5, 0.92)]
+    ("job", "label", "threshold", "least"),
+    [(quality_scores, "quality", 0.3, 0.97), (toxicity_scores, "toxic", 0.5, 0.92)],
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, job, label, threshold, least):
     rows = {row.doc_id: row for row in job(spark, sample_dir).collect()}

@@ -114,7 +114,8 @@ def test_the_join_reports_every_link_between_classes_once(spark, monkeypatch):
     links = links_among(sets, Fraction(4, 5))
     classes, pairs = jaccard_join(frame(spark, docs))
     assert sorted(classes.select("doc_id", "class_id").collect()) == members
-    assert sorted(pairs.collect()) == [(ids[i], ids[j], len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in links]
+    expected = [(ids[i], ids[j], len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in links]
+    assert sorted(pairs.collect()) == expected
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):

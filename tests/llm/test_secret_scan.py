@@ -55,7 +55,8 @@ def test_sample_corpus(spark, sample_dir):
 
 def test_fragments_that_nearly_match_and_odd_rows(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["token", "Api_Key", "ſecret", "=", ": ", " ", '"', "abc", "🏧", "\n", "AKIA", "Q7" * 5, "XY", "0f" * 15, "12"]
+    pieces = ["token", "Api_Key", "ſecret", "=", ": ", " ", '"', "abc", "🏧", "\n"]
+    pieces += ["AKIA", "Q7" * 5, "XY", "0f" * 15, "12"]
     rows = [(doc_id, "".join(rng.choices(pieces, k=60))) for doc_id in range(400)]
     rows += [(400, "token=secret: abcdefghij"), (401, "é token=12345678 " * 5000)]
     assert_agrees(spark, write_corpus(tmp_path, documents=rows + odd_rows()))
@@ -92,4 +93,5 @@ def test_strings_outside_all_alphabets_are_not_tested(spark):
 def test_cutoffs_are_those_of_benjamini_and_hochberg(spark):
     strata = {"steps up": [0.001, 0.028, 0.029, 0.2, 0.9], "first only": [0.004, 0.06], "none": [0.03, 0.5]}
     rows = spark.createDataFrame([(name, p) for name in strata for p in strata[name]], "name string, p_value double")
-    assert dict(discovery_cutoffs(rows, ["name"], 0.05).collect()) == pytest.approx({"steps up": 0.03, "first only": 0.025})
+    cutoffs = dict(discovery_cutoffs(rows, ["name"], 0.05).collect())
+    assert cutoffs == pytest.approx({"steps up": 0.03, "first only": 0.025})

@@ -61,7 +61,8 @@ def test_round_trip_of_odd_pages(spark, pages, archive):
 def test_an_ordinary_decompressor_sees_a_plain_warc_file(pages, archive):
     bundles, ids, targets = list((archive / "bundles").iterdir()), [], set()
     for bundle in bundles:
-        stream = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True))
+        frames = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        stream = io.BufferedReader(frames)
         while version := stream.readline():
             head = b"".join(iter(stream.readline, b"\r\n")).decode()
             stream.read(int(re.search(r"Content-Length: (\d+)", head)[1]))

@@ -35,4 +35,5 @@ def mask_fields(line: ColumnOrName, fields: Sequence[str] = SENSITIVE_FIELDS) ->
 
 def count_leaks(masked_line: ColumnOrName, field: str) -> Column:
     """How often a field's value is still readable: unquoted, double-quoted or under a miscased name."""
-    return F.regexp_count(masked_line, F.lit(rf"""(?i)\Q{field}\E['"]:{_SPACES}(?:[0-9]|['"][a-z0-9])"""))
+    leak = rf"""(?i)\Q{field}\E['"]:\p{{IsWhite_Space}}*(?:[0-9]|['"][a-z0-9])"""
+    return F.regexp_count(masked_line, F.lit(leak))

@@ -11,6 +11,7 @@ from muster.functions.columns import named
 from muster.functions.text import jaccard, trigrams
 from muster.operators.joins import attach, size_checked
 from muster.operators.pinning import pin, pin_measured
+from muster.operators.trigram_keys import meet_by_rare_trigrams
 
 MIN_SIMILARITY = 0.8
 # Two texts at the threshold agree in at least one band with probability 1 - (1 - 0.8 ** 8) ** 32, or 99.7%.
@@ -67,26 +68,27 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
 
 
 def _candidates(texts: DataFrame, crowded_bucket: int) -> DataFrame:
-    """``(text, other_text)`` for texts that share a band and, where many do, also one of their rarest trigrams."""
+    """``(text, other_text)`` for texts that share a band.
+
+    Texts from one template fill the same buckets in band after band. Those in any crowded bucket are left to
+    ``meet_by_rare_trigrams``, which joins them once and misses no pair among them.
+    """
     banded = pin(_signatures(texts)).selectExpr("text", "size", "parity", "explode(buckets) AS bucket")
     # Spark would take these for as small as the texts before they were exploded, and might broadcast them.
     shared = banded.groupBy("bucket").count().where("count > 1").hint("merge")
-    members, found = pin_measured(
-        attach(banded, shared, "bucket", how="inner"), crowded=f"count_if(count > {crowded_bucket})"
-    )
+    is_crowded = f"count > {crowded_bucket}"
+    members, found = pin_measured(attach(banded, shared, "bucket", how="inner"), crowded=f"count_if({is_crowded})")
+    roomy = members.where(f"NOT {is_crowded}").selectExpr("bucket", "struct(text, size, parity) AS a")
+    met = roomy.join(roomy.toDF("bucket", "b").hint("merge"), "bucket").where("a.text < b.text").select("a", "b")
     if found["crowded"]:
-        crowded = members.where(f"count > {crowded_bucket}")
-        rarest = _rarest_trigrams(crowded.select("text").distinct()).hint("merge")
-        split = crowded.join(rarest, "text").withColumn("bucket", F.xxhash64("bucket", "trigram")).drop("trigram")
-        members = pin(members.where(f"count <= {crowded_bucket}").unionByName(split))
+        crowded = pin(members.where(is_crowded).select("text", "size", "parity").distinct())
+        met = met.union(meet_by_rare_trigrams(crowded, MIN_SIMILARITY))
 
     # Each bit in which two parities differ takes a trigram that only one of the texts has.
-    unshared, sizes = "bit_count(a.parity ^ b.parity)", "(a.size + b.size)"
+    unshared, sizes = "greatest(bit_count(a.parity ^ b.parity), abs(a.size - b.size))", "(a.size + b.size)"
     return (
-        members.alias("a")
-        .join(members.alias("b").hint("merge"), "bucket")
-        .where(f"a.text < b.text AND {sizes} - {unshared} >= {MIN_SIMILARITY} * ({sizes} + {unshared})")
-        .selectExpr("a.text", "b.text AS other_text")
+        met.where(f"{sizes} - {unshared} >= {MIN_SIMILARITY} * ({sizes} + {unshared})")
+        .select(*named(text="least(a.text, b.text)", other_text="greatest(a.text, b.text)"))
         .distinct()
     )
 
@@ -112,18 +114,6 @@ def _signatures(texts: DataFrame) -> DataFrame:
     return hashed.mapInArrow(sign, "text string, size int, parity bigint, buckets array<bigint>")
 
 
-def _rarest_trigrams(texts: DataFrame) -> DataFrame:
-    """Just enough of each text's rarest trigrams that two similar texts must have one in common."""
-    pieces = texts.select("text", F.explode(trigrams("text")).alias("trigram"))
-    ranked = attach(pieces, pieces.groupBy("trigram").count(), "trigram").selectExpr(
-        "text",
-        "trigram",
-        "row_number() OVER (PARTITION BY text ORDER BY count, trigram) AS rank",
-        "count(*) OVER (PARTITION BY text) AS size",
-    )
-    return ranked.where(f"rank <= size - ceil(size * {MIN_SIMILARITY}) + 1").select("text", "trigram")
-
-
 def _pair_items(text_pairs: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
     """Expand pairs of texts to pairs of items.
 

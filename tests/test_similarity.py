@@ -5,6 +5,8 @@ from itertools import combinations
 
 import pytest
 
+from muster.functions.text import jaccard, trigrams
+from muster.operators import trigram_keys
 from muster.operators.similarity import COPIES_PER_TILE, nearest_names, similar_pairs
 from muster.plans.client_audits import similar_client_names
 from tests.compare import assert_rows, load
@@ -46,6 +48,28 @@ def test_names_that_mostly_consist_of_the_same_words(spark, crowded_bucket):
     assert_finds(similar_pairs(items, crowded_bucket).collect(), all_similar_pairs(texts), 0.98)
 
 
+def test_rare_trigram_keys_miss_no_pair_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(trigram_keys, "TEXTS_PER_TILE", 3)
+    rng, texts = random.Random(1), set()
+    for length in (*range(3, 70), 130, 140, 200):
+        base = "".join(rng.choices("abcdefgh", k=length))
+        texts |= {base[rng.randrange(1 + length // 8) :] + "xyz"[: rng.randrange(4)] for _ in range(8)}
+    met = trigram_keys.meet_by_rare_trigrams(spark.createDataFrame(zip(texts), "text string"), 0.8)
+    found = {tuple(sorted(pair)) for pair in met.select("a.text", "b.text").distinct().collect()}
+    assert found >= all_similar_pairs(dict(zip(texts, texts))).keys()
+
+
+def test_names_from_one_template_meet_in_step_with_their_true_pairs(spark):
+    def meetings_and_true_pairs(names):
+        texts = spark.range(names).selectExpr("'transportes del norte ' || pmod(hash(id), 1000000) || ' ltda' AS text")
+        met = trigram_keys.meet_by_rare_trigrams(texts.distinct(), 0.8).checkpoint()
+        return met.count(), met.distinct().where(jaccard(trigrams("a.text"), trigrams("b.text")) >= 0.8).count()
+
+    (few_met, few_true), (many_met, many_true) = map(meetings_and_true_pairs, (5000, 20_000))
+    assert many_met / few_met < 1.2 * many_true / few_true
+    assert many_met < 3 * (20_000 + many_true)
+
+
 def test_copies_beyond_one_tile_all_pair_up(spark):
     copies = 2 * COPIES_PER_TILE + 5
     items = spark.range(copies).selectExpr("IF(id < 3, 'ababa', 'abab') AS text", "id AS item")

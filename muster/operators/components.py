@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.columns import named
-from muster.operators.joins import attach, size_checked
+from muster.operators.joins import attach, broadcast_if_small
 from muster.operators.pinning import pin, pin_counted
 from muster.sources.storage import scratch_folder
 
@@ -44,20 +44,24 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     which already shrinks any graph, chains included, by a constant factor. Edges are never dealt by node, and the
     rest is aggregates and many-to-one joins, so nodes of any degree are safe. Steps repeat until no edge is left.
     """
+    edges, count = pin_counted(_simple(edges))
+    steps, nodes_at_most = [], 2 * count
     with scratch_folder(edges.sparkSession) as scratch:
-        steps = []
-        edges, count = pin_counted(_simple(edges))
         while count or not steps:
-            leaders = pin(_leaders(edges.repartition(1 + count // task_rows), seed=len(steps)), scratch)
+            tasks = 1 + count // task_rows
+            leaders = pin(_leaders(edges.repartition(tasks), seed=len(steps)))
             steps.append(leaders)
+            # Edges survive a step only where they run between what different tasks could reach.
+            if tasks == 1:
+                break
             merged = attach(attach(edges, leaders.toDF("a", "leads_a"), "a"), leaders.toDF("b", "leads_b"), "b")
             edges, count = pin_counted(_simple(merged.select(*named(a="leads_a", b="leads_b"))), scratch)
 
-        labels = steps.pop().toDF("node", "component")
-        for leaders in reversed(steps):
-            followed = attach(leaders, labels.toDF("leader", "component"), "leader")
-            labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
-        return size_checked(labels)
+    labels = steps.pop().toDF("node", "component")
+    for leaders in reversed(steps):
+        followed = attach(leaders, labels.toDF("leader", "component"), "leader")
+        labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
+    return broadcast_if_small(pin(labels) if steps else labels, nodes_at_most)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.operators.pinning import pin_counted
+from muster.operators.pinning import pin_measured
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 
 def attach(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -30,4 +31,6 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
 
 def size_checked(rows: DataFrame) -> DataFrame:
     """Compute a join side that is expected to be small, and mark it for broadcast if it turns out to be."""
-    return broadcast_if_small(*pin_counted(rows))
+    sizes = (f"zeroifnull(sum(octet_length(string(`{name}`))))" for name in rows.columns)
+    pinned, found = pin_measured(rows, count="count(*)", bytes=" + ".join(sizes))
+    return broadcast_if_small(pinned, found["count"]) if found["bytes"] <= BROADCAST_BYTES else pinned

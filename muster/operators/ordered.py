@@ -5,7 +5,8 @@ than ``WINDOW_ROWS`` rows are range-partitioned into slices of even size. Each s
 corrected by what the group's earlier slices add up to.
 
 All functions need an order without ties. Their ``at_most`` is a bound on the number of rows that the caller has
-already established; without one, the rows are pinned and counted.
+already established. Unless it rules large groups out, they are found by a first pass over the key columns alone, so
+the rows must be the same each time they are computed. Only the rows of large groups are pinned.
 """
 
 from __future__ import annotations
@@ -48,26 +49,42 @@ def sum_before(
     return _scan(rows.withColumn(name, value), by, order, name, _SUM, at_most)
 
 
-def max_before(rows: DataFrame, by: Names, order: Names, value: Column, name: str) -> DataFrame:
+def max_before(
+    rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: int | None = None
+) -> DataFrame:
     """Add the greatest ``value`` of the group's earlier rows.
 
     For a value that starts with the order columns, that is the nearest earlier one that is not null.
     """
-    return _scan(rows.withColumn(name, value), by, order, name, _MAX)
+    return _scan(rows.withColumn(name, value), by, order, name, _MAX, at_most)
 
 
-def min_after(rows: DataFrame, by: Names, order: Names, value: Column, name: str) -> DataFrame:
+def min_after(
+    rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: int | None = None
+) -> DataFrame:
     """Add the least ``value`` of the group's later rows: the mirror image of ``max_before``."""
-    return _scan(rows.withColumn(name, value), by, [F.desc(column) for column in order], name, _MIN)
+    return _scan(rows.withColumn(name, value), by, [F.desc(column) for column in order], name, _MIN, at_most)
+
+
+def split_by_size(rows: DataFrame, by: Names, limit: int, at_most: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that have at most ``limit``, and those of the others if there are any."""
+    if at_most is not None and at_most <= limit:
+        return rows, None
+    if not by:
+        return (rows.where("false"), rows) if rows.count() > limit else (rows, None)
+    sizes = rows.groupBy(*by).count().where(f"count > {limit}")
+    large, count = pin_counted(sizes.select(F.struct(*by).alias("_group")))
+    if not count:
+        return rows, None
+    keyed, large = rows.withColumn("_group", F.struct(*by)), broadcast_if_small(large, count)
+    return tuple(attach(keyed, large, "_group", how=how).drop("_group") for how in ("left_anti", "left_semi"))
 
 
 def _scan(
-    rows: DataFrame, by: Names, order: Sequence[str | Column], name: str, fold: _Fold, at_most: int | None = None
+    rows: DataFrame, by: Names, order: Sequence[str | Column], name: str, fold: _Fold, at_most: int | None
 ) -> DataFrame:
     """Replace the column ``name`` by its aggregate over the group's earlier rows."""
-    if at_most is None or at_most > WINDOW_ROWS:
-        rows, at_most = pin_counted(rows)
-    small, large = (rows, None) if at_most <= WINDOW_ROWS else _split_by_size(rows, by)
+    small, large = split_by_size(rows, by, WINDOW_ROWS, at_most)
     if large is None:
         return small.withColumn(name, fold.merge(fold.aggregate(name).over(_earlier(by, order)), F.lit(None)))
 
@@ -90,17 +107,5 @@ def _scan(
     )
 
 
-def _split_by_size(rows: DataFrame, by: Names) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit a window, and those of the others if there are any."""
-    if not by:
-        return rows.where("false"), rows
-    keyed = rows.withColumn("_group", F.struct(*by))
-    large, count = pin_counted(keyed.groupBy("_group").count().where(f"count > {WINDOW_ROWS}"))
-    if not count:
-        return rows, None
-    large = broadcast_if_small(large, count)
-    return tuple(attach(keyed, large, "_group", how=how).drop("_group") for how in ("left_anti", "left_semi"))
-
-
 def _earlier(by: Names, order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

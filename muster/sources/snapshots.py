@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,31 +30,46 @@ class Snapshots:
     Every attempt writes to a folder of its own and ends by creating a marker file. What a failed attempt leaves
     behind has no marker and is never read. Nothing is renamed or overwritten, so this also holds on object stores.
 
-    ``replaced`` names the tables of which only the newest copy matters. A writer keeps the last few copies that it
-    has made and removes its older ones. It never touches what an earlier run wrote.
+    ``replaced`` names the tables of which only the newest copy matters. Of the copies that a writer has made
+    itself it keeps ``copies_kept``. It never removes what an earlier run wrote, but lists that as ``superseded``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, replaced: Iterable[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, replaced: Iterable[str] = (), copies_kept: int = COPIES_KEPT
+    ) -> None:
         self._spark = spark
         self._root = root
+        self._copies_kept = copies_kept
         self._own_copies = {table: [] for table in replaced}
 
     @contextmanager
-    def commit(self, number: int) -> Iterator[str]:
-        """Yield the folder for a new snapshot, and commit it if the block ends without an error."""
-        folder = OwnFolder(self._spark, self._root, f"at{number}")
+    def commit(self, number: int | None = None) -> Iterator[str]:
+        """Yield the folder for a new snapshot, by default the next, and commit it if the block ends without error."""
+        folder = OwnFolder(self._spark, self._root, f"at{self.next_number() if number is None else number}")
         yield folder.path
         create_marker(self._spark, f"{folder.path}/{_MARKER}")
         for table, holders in self._own_copies.items():
             if has_table(self._spark, folder.path, table):
                 holders.append(folder)
-            if len(holders) > COPIES_KEPT:
+            if len(holders) > self._copies_kept:
                 holders.pop(0).remove(table_entry(table))
 
     def latest(self, table: str | None = None) -> Snapshot | None:
         """The newest committed snapshot, or the newest that holds the given table."""
         return next(self._newest_first(table), None)
 
+    def next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
+
+    def superseded(self) -> list[str]:
+        """The paths of the replaced tables' older copies. Nothing reads them, so their owner may delete them."""
+        return [
+            table_path(snapshot.folder, table)
+            for table in self._own_copies
+            for snapshot in islice(self._newest_first(table), self._copies_kept, None)
+        ]
+
     def covers(self, number: int) -> bool:
         """Whether this number or a later one has been committed."""
         latest = self.latest()
@@ -68,6 +83,19 @@ class Snapshots:
         """A table to which each snapshot adds rows."""
         return self._read(self._newest_first(table), table, schema)
 
+    def count_since(self, table: str) -> int:
+        """How many snapshots have been committed after the newest that holds a table."""
+        return sum(1 for _ in self._after(self.latest(table), None))
+
+    def read_since(self, whole: str, changes: str, schema: str) -> DataFrame:
+        """The newest copy of one table, together with the rows that later snapshots have added to another."""
+        base = self.latest(whole)
+        later = self._read(self._after(base, changes), changes, schema)
+        return self._read([base], whole, schema).union(later) if base else later
+
+    def _after(self, base: Snapshot | None, table: str | None) -> Iterator[Snapshot]:
+        return takewhile(lambda snapshot: not base or snapshot > base, self._newest_first(table))
+
     def _read(self, snapshots: Iterable[Snapshot], table: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(table_path(folder, table) for _, folder in snapshots))
 

@@ -3,12 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from muster.sources.snapshots import Snapshots
+from muster.sources.tables import write_table
+
+# A table is rewritten whole when this many micro-batches have stored only their changes.
+CHANGES_PER_REWRITE = 16
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table to which each micro-batch adds only its changes. ``merge`` reduces any rows to one for each key."""
+
+    spark: SparkSession
+    out: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        return self.merge(self._snapshots().read_since("whole", "changes", self.schema))
+
+    def sink(self, changes_of: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function. Now and then it folds the changes into the whole, which keeps reading cheap."""
+        snapshots = self._snapshots()
+
+        def write(batch: DataFrame, folder: str) -> None:
+            if snapshots.count_since("whole") < CHANGES_PER_REWRITE:
+                write_table(changes_of(batch), folder, "changes")
+            else:
+                stored = snapshots.read_since("whole", "changes", self.schema)
+                write_table(self.merge(changes_of(batch).unionByName(stored)), folder, "whole")
+
+        return into_snapshots(snapshots, write)
+
+    def _snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.out}/snapshots", replaced=["whole"])
 
 
 def start(writer: DataStreamWriter, out: str, interval_seconds: int | None) -> StreamingQuery:
@@ -21,18 +55,14 @@ def start(writer: DataStreamWriter, out: str, interval_seconds: int | None) -> S
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies of rows with an integer key, however late they arrive.
+    """Drop the copies of rows with the same key, however late they arrive.
 
     There is no watermark, so the state store remembers every key; RocksDB keeps those off the heap. Streaming
     deduplication has no map-side step, and would send all copies of a much repeated row to one task. So copies
-    are first thinned out where they are read.
+    are first dropped within each split of the input, at the price of remembering each key twice.
     """
-
-    def thin(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    thinned = stream.withColumn("_split", F.spark_partition_id()).dropDuplicates([key, "_split"])
+    return thinned.drop("_split").dropDuplicates([key])
 
 
 def into_snapshots(snapshots: Snapshots, write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, int], None]:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.columns import named
 from muster.functions.masking import log_line, mask_fields
-from muster.sources.snapshots import Snapshots
-from muster.sources.tables import table_path, write_table
-from muster.streaming.control import into_snapshots, once_each, start
+from muster.operators.keyed import last_per_key
+from muster.sources.tables import table_path
+from muster.streaming.control import MergedTable, once_each, start
 
 WINDOW = "300 seconds"
 
@@ -48,14 +46,18 @@ def start_error_windows(logs: DataFrame, out: str, interval_seconds: int | None
         .agg(*named(**totals))
         .selectExpr("window.start AS window_start", "logger", *totals)
     )
-    store = into_snapshots(_snapshots(logs.sparkSession, out), partial(write_table, table="windows"))
-    return start(windows.writeStream.outputMode("complete").foreachBatch(store), out, interval_seconds)
+    store = _window_table(logs.sparkSession, out).sink(lambda changed: changed)
+    return start(windows.writeStream.outputMode("update").foreachBatch(store), out, interval_seconds)
 
 
 def read_error_windows(spark: SparkSession, out: str) -> DataFrame:
     """Every window's current counts, the newest included."""
-    return _snapshots(spark, out).read_latest("windows", _WINDOWS)
+    return _window_table(spark, out).read()
+
 
+def _window_table(spark: SparkSession, out: str) -> MergedTable:
+    def newest(versions: DataFrame) -> DataFrame:
+        # A window is stored again only when it has gained records.
+        return last_per_key(versions, versions.columns[:2], versions.columns[2:], order="records")
 
-def _snapshots(spark: SparkSession, out: str) -> Snapshots:
-    return Snapshots(spark, f"{out}/snapshots", replaced=["windows"])
+    return MergedTable(spark, out, _WINDOWS, newest)

@@ -7,9 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.columns import named
 from muster.operators.lookups import resolve_points
-from muster.sources.snapshots import Snapshots
-from muster.sources.tables import write_table
-from muster.streaming.control import into_snapshots, start
+from muster.streaming.control import MergedTable, start
 
 # Both ends start with their record's place in feed order, so the least and the greatest are the first and the last.
 _POINTS = """
@@ -22,16 +20,13 @@ _POINTS = """
 def start_latest_points(
     feed: DataFrame, branches: DataFrame, cities: DataFrame, out: str, interval_seconds: int | None = None
 ) -> StreamingQuery:
-    """Fold each micro-batch of point records into a new snapshot of the table.
+    """Store what each micro-batch of point records adds to the table.
 
-    Every catalog lists nearly every point, so the table changes almost wholly with each one. It therefore serves as
-    the state itself, rather than being kept a second time in a state store.
+    The table serves as the state itself, rather than being kept a second time in a state store.
     """
-    spark = feed.sparkSession
-    snapshots = _snapshots(spark, out)
 
-    def update(arrived: DataFrame, folder: str) -> None:
-        sightings = (
+    def sightings(arrived: DataFrame) -> DataFrame:
+        return _merge(
             resolve_points(arrived, branches, cities)
             .where("code_key IS NOT NULL")
             .selectExpr(
@@ -41,19 +36,14 @@ def start_latest_points(
                 "1L AS records",
             )
         )
-        merged = (
-            sightings.unionByName(snapshots.read_latest("points", _POINTS))
-            .groupBy("code_key")
-            .agg(*named(first="min(first)", last="max(last)", records="sum(records)"))
-        )
-        write_table(merged, folder, "points")
 
-    return start(feed.writeStream.foreachBatch(into_snapshots(snapshots, update)), out, interval_seconds)
+    store = MergedTable(feed.sparkSession, out, _POINTS, _merge).sink(sightings)
+    return start(feed.writeStream.foreachBatch(store), out, interval_seconds)
 
 
 def read_latest_points(spark: SparkSession, out: str) -> DataFrame:
     """Each code with the spelling and owner of its first record and the values of its last."""
-    points = _snapshots(spark, out).read_latest("points", _POINTS)
+    points = MergedTable(spark, out, _POINTS, _merge).read()
     return points.select(
         "code_key",
         "first.site_key",
@@ -67,5 +57,5 @@ def read_latest_points(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def _snapshots(spark: SparkSession, out: str) -> Snapshots:
-    return Snapshots(spark, f"{out}/snapshots", replaced=["points"])
+def _merge(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("code_key").agg(*named(first="min(first)", last="max(last)", records="sum(records)"))

@@ -31,3 +31,11 @@ def test_a_writer_removes_only_its_own_superseded_copies(spark, tmp_path):
     kept = spark.read.parquet(*map(str, tmp_path.glob("*/current.parquet")))
     assert sorted(row.id for row in kept.collect()) == [0, *range(3, last + 1)]
     assert snapshots.read_all("journal", "id bigint").count() == last + 1
+    assert [spark.read.parquet(path).first().id for path in snapshots.superseded()] == [0]
+
+
+def test_the_number_of_copies_is_a_setting(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path), replaced=["current"], copies_kept=1)
+    for number in range(3):
+        commit(spark, snapshots, number)
+    assert len(list(tmp_path.glob("*/current.parquet"))) == 1 and snapshots.superseded() == []

@@ -13,13 +13,13 @@ from pyspark.sql import SparkSession
 
 from muster.jobs import JOBS
 from muster.plans.database_sync import set_up_database, sync_to_database
+from muster.plans.landing import land_responses
 from muster.plans.resumable import ResumableSync
 from muster.plans.sync import run_sync
 from muster.schemas import ENTITIES
 from muster.session import build_session
-from muster.settings import QUARANTINE, STOP, CommitPolicy, SettingsError, SyncSettings
+from muster.settings import COMPARISONS, QUARANTINE, STOP, CommitPolicy, SettingsError, SyncSettings, Target
 from muster.sources.database import Database
-from muster.sources.responses import read_saved_manifests, read_saved_payloads
 from muster.sources.tables import read_lookups, read_table, stream_table, write_table
 from muster.streaming.daemon import start_sync_daemon
 from muster.streaming.intake import start_payload_intake
@@ -42,9 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _land(args: argparse.Namespace) -> None:
-    """Turn a folder of saved JSON responses into the manifest and payload tables."""
-    write_table(read_saved_manifests(_session(args), args.data), args.out, "api_manifest")
-    write_table(read_saved_payloads(_session(args), args.data), args.out, "api_payloads")
+    """Add new saved responses to the manifest and payload tables, and list the files that could not be landed."""
+    land_responses(_session(args), args.data, args.out).show(100, truncate=False)
 
 
 def _sync(args: argparse.Namespace) -> None:
@@ -56,27 +55,34 @@ def _sync(args: argparse.Namespace) -> None:
 
 def _resume(args: argparse.Namespace) -> None:
     """Apply the cycles that the output folder has not had yet, committing each."""
-    settings = _settings(args)
+    settings = _settings(args, copies_kept=args.copies_kept)
     sync = ResumableSync(_session(args), settings)
     sync.catch_up()
-    sync.history("ledger").orderBy("cycle_no", ascending=False).show()
+    sync.ledger().orderBy("cycle_no", ascending=False).show()
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """Print the paths of the old copies that earlier runs of resume or daemon left, for a clean-up to delete."""
+    settings = SyncSettings(args.data, args.out, copies_kept=args.copies_kept)
+    for path in ResumableSync(_session(args), settings).superseded():
+        print(path)
 
 
 def _daemon(args: argparse.Namespace) -> None:
     """Keep applying cycles as they land."""
-    settings = _settings(args, interval_seconds=args.interval)
+    settings = _settings(args, interval_seconds=args.interval, copies_kept=args.copies_kept)
     start_sync_daemon(_session(args), settings, drain=args.drain).awaitTermination()
 
 
 def _database(args: argparse.Namespace) -> None:
     """Apply the new cycles to an SQL database, one transaction per batch."""
-    policy = CommitPolicy(args.on_error, args.batch_size)
+    policy, target = CommitPolicy(args.on_error, args.batch_size), _target(args)
     if not (url := os.environ.get(DATABASE_URL_VARIABLE)):
         raise SettingsError(f"{DATABASE_URL_VARIABLE} must hold the database's JDBC URL")
     database = Database(_session(args), url)
     if args.set_up:
         set_up_database(database, args.data)
-    sync_to_database(database, args.data, policy)
+    sync_to_database(database, args.data, policy, target)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -106,17 +112,26 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _settings(args: argparse.Namespace, **more: int) -> SyncSettings:
-    return SyncSettings(args.data, args.out, tuple(args.entities), CommitPolicy(args.on_error, args.batch_size), **more)
+    policy = CommitPolicy(args.on_error, args.batch_size)
+    return SyncSettings(args.data, args.out, tuple(args.entities), policy, target=_target(args), **more)
+
+
+def _target(args: argparse.Namespace) -> Target:
+    return Target(args.comparison, args.fallback_branch, args.fallback_city)
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, output, commits, entities, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, output, commits, entities, polling, copies = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--data", required=True, help="folder that holds the input")
     source.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     source.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     output.add_argument("--out", required=True, help="folder to write to")
     commits.add_argument("--batch-size", type=int, default=CommitPolicy.batch_size, help="records per batch")
     commits.add_argument("--on-error", choices=(STOP, QUARANTINE), default=STOP, help="what a bad record does")
+    commits.add_argument("--comparison", choices=COMPARISONS, default=Target.comparison, help="how texts compare")
+    commits.add_argument("--fallback-branch", type=int, default=Target.fallback_branch_id, help="id if none matches")
+    commits.add_argument("--fallback-city", type=int, default=Target.fallback_city_id, help="id if none matches")
+    copies.add_argument("--copies-kept", type=int, default=SyncSettings.copies_kept, help="of each master")
     entities.add_argument("--entities", nargs="+", choices=ENTITIES, default=ENTITIES, help="catalogs to apply")
     polling.add_argument("--interval", type=int, default=SyncSettings.interval_seconds, help="seconds between polls")
     polling.add_argument("--drain", action="store_true", help="stop once everything that has landed is done")
@@ -131,9 +146,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("land", _land, output)
     add("sync", _sync, output, entities, commits)
-    add("resume", _resume, output, entities, commits)
-    add("daemon", _daemon, output, entities, commits, polling)
-    add("database", _database, commits).add_argument("--set-up", action="store_true", help="create its tables first")
+    add("resume", _resume, output, entities, commits, copies)
+    add("daemon", _daemon, output, entities, commits, copies, polling)
+    add("superseded", _superseded, output, copies)
+    add("database", _database, commits).add_argument("--set-up", action="store_true", help="create missing tables")
     streams = ("masked_logs", "error_windows", "payload_intake", "latest_points")
     add("watch", _watch, output, polling).add_argument("stream", choices=streams)
     run = add("run", _run, output)

@@ -1,13 +1,13 @@
 """Strict JSON on top of ``from_json``.
 
 Spark's parser is more forgiving than the API's consumer may be: it stops after the first value, whatever follows,
-and it hands strings and other values back as the same kind of text. These expressions close both gaps without
-leaving the JVM.
+it hands strings and other values back as the same kind of text, and it respells numbers. These expressions close
+those gaps without leaving the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,10 @@ from muster.functions.columns import ColumnOrName, column, once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_STRING_OPENING_WITH_BRACE = r'"(\{|\\u007[bB])'
+# Regular expressions cannot count brackets, so one is written out for each level of nesting. Most bodies are
+# shallow, and the parser accepts none that is deeper than this.
+_USUAL_DEPTH, _MAX_DEPTH = 4, 1000
+_MAY_BE_RESPELT = r":\s*+(?:[\[{]|-0|-?[0-9]++[.eE])"
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -31,20 +34,33 @@ def array_length(text: ColumnOrName) -> Column:
     return _parse_whole(text, "array<string>", F.to_json(seal), seal, F.array_size)
 
 
-def array_elements(text: ColumnOrName) -> Column:
-    """The elements of a valid JSON array as ``(raw, probe)``; see ``is_object``."""
-    text = column(text)
-    # The string "{}" and the object {} decode to the same text. The rare array that may hold such a string is
-    # decoded a second time, with a space slipped into the front of those strings.
-    spaced = F.from_json(F.regexp_replace(text, _STRING_OPENING_WITH_BRACE, '" $1'), "array<string>")
-    probes = F.when(text.contains('"{') | text.contains('"\\u007'), spaced).otherwise(F.array())
-    return F.arrays_zip(F.from_json(text, "array<string>").alias("raw"), probes.alias("probe"))
+def array_elements(text: ColumnOrName, length: ColumnOrName) -> Column:
+    """The elements of a valid JSON array of known length, each exactly as it is written there."""
 
+    def down_to(depth: Column) -> Column:
+        opening = F.repeat(F.lit(rf'|[\[{{](?:[^"\[\]{{}}]++|"{_STRING_CONTENT}"'), depth)
+        closing = F.repeat(F.lit(r")*+[\]}]"), depth)
+        scalar = F.lit(rf'\G\s*+[\[,]\s*+([^"\[\]{{\s,]++|"{_STRING_CONTENT}"')
+        return F.regexp_extract_all(text, F.concat(scalar, opening, closing, F.lit(")")), 1)
 
-def is_object(element: ColumnOrName) -> Column:
-    """Whether an element from ``array_elements`` is a JSON object."""
-    element = column(element)
-    return F.coalesce(element["probe"], element["raw"], F.lit("")).startswith("{")
+    deep = down_to(F.least(F.octet_length(text), F.lit(_MAX_DEPTH)))
+    shallow = down_to(F.lit(_USUAL_DEPTH))
+    return once(shallow, lambda found: F.when(F.size(found) == column(length), found).otherwise(deep))
+
+
+def member_texts(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Some members of a valid JSON object, as a struct: strings decoded, other values as compact JSON, else null.
+
+    Numbers keep their spelling. The parser does that for integers only, so objects that may hold other numbers or
+    nested values are parsed with their numbers disguised as strings.
+    """
+    plain = F.from_json(text, ", ".join(f"{key} string" for key in keys))
+    numbers = rf'\G((?:[^-"0-9]++|"{_STRING_CONTENT}")*+)([-+.0-9eE]++)'
+    disguised = F.regexp_replace(_tag_strings(text), numbers, '$1"n$2"')
+    tagged = F.from_json(disguised, ", ".join(f"s{key} string" for key in keys))
+    texts = once(tagged, lambda members: F.transform(F.array(*(members[f"s{key}"] for key in keys)), _restore))
+    exact = once(texts, lambda values: F.struct(*(values[at].alias(key) for at, key in enumerate(keys))))
+    return F.when(column(text).rlike(_MAY_BE_RESPELT), exact).otherwise(plain)
 
 
 def without_strings(text: ColumnOrName) -> Column:
@@ -58,7 +74,7 @@ def tagged_members(text: ColumnOrName) -> Column:
 
     The tag keeps the string "1" apart from the number 1. A repeated key appears once per occurrence, in order.
     """
-    return F.from_json(F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"'), "map<string,string>")
+    return F.from_json(_tag_strings(text), "map<string,string>")
 
 
 def untag(tagged: ColumnOrName) -> Column:
@@ -78,6 +94,21 @@ def tagged_type(tagged: ColumnOrName) -> Column:
     )
 
 
+def _tag_strings(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+
+
+def _restore(tagged: Column) -> Column:
+    """A parsed value without the tags that its strings (``s``) and numbers (``n``) were given."""
+    compact = F.regexp_replace(tagged, f'(")s({_STRING_CONTENT}")|"n([^"]++)"', "$1$2$3")
+    # The parser writes emoji and the like as escaped surrogates. Quoting all else and parsing again decodes just those.
+    unpaired = F.replace(compact, F.lit(r"\\"), F.lit(r"\u005c" * 2))
+    backslashes = F.regexp_replace(unpaired, r"\\(?!u005c|uD)", r"\\u005c")
+    quoted = F.concat(F.lit('["'), F.replace(backslashes, F.lit('"'), F.lit(r"\"")), F.lit('"]'))
+    is_scalar = F.substring(tagged, 1, 1).isin("s", "n")
+    return F.when(is_scalar, untag(tagged)).otherwise(F.from_json(quoted, "array<string>")[0])
+
+
 def _parse_whole(
     text: ColumnOrName, schema: str, seal_json: Column, seal: Column, use: Callable[[Column], Column]
 ) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from muster.functions.columns import ColumnOrName, column, once
+from muster.settings import ACCENT_INSENSITIVE, CASE_INSENSITIVE, CASE_SENSITIVE
 
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
@@ -16,9 +17,13 @@ def cut(text: str, width: int) -> Column:
     return F.expr(f"IF(octet_length({text}) > {width}, substring({text}, 1, {width}), {text})")
 
 
-def fold(text: ColumnOrName) -> Column:
-    """The form in which texts compare: case and trailing spaces are ignored, accents and leading spaces are not."""
-    return F.lower(F.rtrim(text))
+def fold(text: ColumnOrName, comparison: str = CASE_INSENSITIVE) -> Column:
+    """The form in which texts compare. By default case and trailing spaces are ignored, and accents are not."""
+    if comparison == ACCENT_INSENSITIVE:
+        # Spark has no function for canonical decomposition, but it ships with ICU.
+        call = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+        text = F.regexp_replace(F.when(F.isnotnull(text), F.java_method(*call)), r"[\x{300}-\x{36f}]", "")
+    return F.rtrim(text) if comparison == CASE_SENSITIVE else F.lower(F.rtrim(text))
 
 
 def squeeze(text: ColumnOrName) -> Column:

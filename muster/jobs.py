@@ -28,7 +28,9 @@ JOBS = {
         sync.sync_atms,
         sync.sync_cycle,
         sync.sync_cycle_quarantine,
+        sync.feed_completeness,
         resumable.sync_resume,
+        previews.blocked_codes,
         previews.batch_outcomes,
         previews.scan_catalog,
         previews.committed_prefix,
@@ -52,6 +54,7 @@ JOBS = {
         profiles.approx_field_lengths,
         profiles.approx_heavy_owners,
         site_audits.truncation_collisions,
+        site_audits.collation_impact,
         site_audits.reconcile_sites,
         site_audits.stale_sites,
         site_audits.orphan_sites,

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from muster.functions.codes import atm_owner, code_prefix, local_code, point_owner
 from muster.functions.text import cut, fold, integer
 from muster.schemas import ACRONYM_WIDTH, ATM, FEEDS, POINT
+from muster.settings import Target
 
 # Document types of the client master, and the identification type that marks a person.
 FIRM, PERSON = 1, 2
-PERSON_IDENTIFICATION = "cc"
+PERSON_IDENTIFICATION = "CC"
 # Every synced client gets this type, whatever the source says.
 CLIENT_TYPE = 1
 
@@ -29,8 +30,10 @@ def conform_widths(feed: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return feed.withColumns({field: cut(field, widths[field]) for field in feed.columns if field in widths})
 
 
-def conform_clients(feed: DataFrame) -> DataFrame:
+def conform_clients(feed: DataFrame, target: Target = Target()) -> DataFrame:
     """Add ``code_number`` and the client master's value columns."""
+    identification = fold("identification_type", target.comparison)
+    of_person = fold(F.lit(PERSON_IDENTIFICATION), target.comparison)
     return conform_widths(feed, FEEDS["clients"].widths).withColumns(
         {
             "arrival": F.struct("cycle_no", "seq"),
@@ -38,7 +41,7 @@ def conform_clients(feed: DataFrame) -> DataFrame:
             "name": F.col("commercial_name"),
             "legal_name": F.col("business_name"),
             "acronym": cut("acronym", ACRONYM_WIDTH),
-            "doc_type": F.when(fold("identification_type") == PERSON_IDENTIFICATION, PERSON).otherwise(FIRM),
+            "doc_type": F.when(identification == of_person, PERSON).otherwise(FIRM),
             "doc_number": integer("tax_identification"),
             "client_type": F.lit(CLIENT_TYPE),
             "active": F.col("is_active"),
@@ -46,7 +49,7 @@ def conform_clients(feed: DataFrame) -> DataFrame:
     )
 
 
-def conform_sites(records: DataFrame) -> DataFrame:
+def conform_sites(records: DataFrame, target: Target = Target()) -> DataFrame:
     """Add a site's identity to records that are points or ATMs by their ``entity``; it is null on any others.
 
     That is ``site_type``, ``site_key`` (the code as stored), ``code_key`` (as matched), ``client_id`` and
@@ -64,7 +67,7 @@ def conform_sites(records: DataFrame) -> DataFrame:
     return keyed.withColumns(
         {
             "arrival": F.struct("cycle_no", "site_type", "seq"),
-            "code_key": fold("site_key"),
+            "code_key": fold("site_key", target.comparison),
             "local_code": local_code("site_key"),
         }
     )

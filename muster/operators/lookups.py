@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.functions.text import fold
 from muster.operators.conform import split_point_codes
-from muster.operators.joins import attach, size_checked
-from muster.schemas import FALLBACK_BRANCH_ID, FALLBACK_CITY_ID
+from muster.operators.joins import attach
+from muster.settings import Target
 
-_UNMATCHED = {"branch_id": FALLBACK_BRANCH_ID, "branch_matches": 0, "city_id": FALLBACK_CITY_ID, "city_matches": 0}
 
-
-def index_names(**lookups: DataFrame) -> DataFrame:
+def index_names(target: Target = Target(), **lookups: DataFrame) -> DataFrame:
     """One row per folded name (``branch_key``) in any of the ``(id, name)`` tables, which are given by kind.
 
     ``<kind>_id`` is the lowest id of that name in a table, and ``<kind>_matches`` counts the rows that share it.
@@ -27,19 +25,21 @@ def index_names(**lookups: DataFrame) -> DataFrame:
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), names)
         .where("name IS NOT NULL")
-        .groupBy(fold("name").alias("branch_key"))
+        .groupBy(fold("name", target.comparison).alias("branch_key"))
         .agg(*named(**lowest, **matches))
     )
 
 
-def locate(points: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFrame:
+def locate(points: DataFrame, branches: DataFrame, cities: DataFrame, target: Target = Target()) -> DataFrame:
     """Look each row's cut ``branch`` up in both tables, each with its own fallback.
 
     Records name no city, so a point lies in the city that is named like its branch.
     """
-    keyed = points.withColumn("branch_key", fold("branch"))
-    found = attach(keyed, size_checked(index_names(branch=branches, city=cities)), "branch_key")
-    return found.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in _UNMATCHED.items()})
+    keyed = points.withColumn("branch_key", fold("branch", target.comparison))
+    found = attach(keyed, index_names(target, branch=branches, city=cities), "branch_key")
+    unmatched = {"branch_id": target.fallback_branch_id, "city_id": target.fallback_city_id}
+    unmatched |= {"branch_matches": 0, "city_matches": 0}
+    return found.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in unmatched.items()})
 
 
 def resolve_points(feed: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFrame:

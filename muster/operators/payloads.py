@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +11,38 @@ from pyspark.sql import functions as F
 from muster.functions import json_text
 from muster.functions.columns import named
 from muster.functions.text import flag
-from muster.operators.joins import size_checked
 from muster.operators.ordered import sum_before
+from muster.operators.pinning import pin_counted
 from muster.schemas import ENTITIES
 
 UNROUTED = "unrouted"
 UNUSABLE_STATES = ("failed", "malformed", "not_array")
 
 
-def route_feeds(
-    payloads: DataFrame, manifest: DataFrame, entities: Sequence[str] = ENTITIES, keep_unrouted: bool = False
-) -> DataFrame:
+class Inventory(NamedTuple):
+    """Landed ``payloads``, and a pinned table of at most ``size`` ``chunks`` that describes them without their bodies.
+
+    A chunk is a payload under one ``entity``, with its ``state``, its number of ``records`` and the ``copy`` to read.
+    """
+
+    payloads: DataFrame
+    chunks: DataFrame
+    size: int
+
+    def usable(self) -> DataFrame:
+        return self.chunks.where(f"records > 0 AND entity != '{UNROUTED}'").drop("url", "state")
+
+
+def route_feeds(payloads: DataFrame, manifest: DataFrame, keep_unrouted: bool = False) -> DataFrame:
     """One row for each ``entity`` that the manifest of a payload's cycle lists under its URL, with ``started_at``."""
     readable = manifest.withColumn("body", F.when(json_text.is_json("body"), F.col("body")))
     routes = (
         explode_members(readable, "body")
         .where("json_type = 'string'")
-        .where(F.col("field").isin(*entities))
+        .where(F.col("field").isin(*ENTITIES))
         .select("cycle_no", "started_at", *named(url="text", entity="field"))
     )
-    routed = payloads.join(size_checked(routes), ["cycle_no", "url"], "left" if keep_unrouted else "inner")
+    routed = payloads.join(routes, ["cycle_no", "url"], "left" if keep_unrouted else "inner")
     return routed.fillna({"entity": UNROUTED})
 
 
@@ -47,27 +60,39 @@ def inspect_bodies(payloads: DataFrame) -> DataFrame:
     return measured.withColumn("state", state).withColumn("records", F.zeroifnull(length))
 
 
-def scan_catalog(payloads: DataFrame, manifest: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """One row per array element of the routed payloads: ``(cycle_no, entity, started_at, ord, raw, is_object)``.
+def take_inventory(payloads: DataFrame, manifest: DataFrame, entities: Sequence[str] = ENTITIES) -> Inventory:
+    """Route and inspect the payloads of some entities and those of none. One that landed twice counts once.
+
+    ``read_payloads`` tells copies apart by their place in the table. Payloads from elsewhere are made distinct first.
+    """
+    if "copy" not in payloads.columns:
+        payloads = payloads.distinct().withColumn("copy", F.xxhash64(*payloads.columns))
+    routed = route_feeds(payloads, manifest, keep_unrouted=True).where(F.col("entity").isin(*entities, UNROUTED))
+    chunks = inspect_bodies(routed).groupBy("payload_id", "cycle_no", "url", "entity", "started_at", "state", "records")
+    return Inventory(payloads, *pin_counted(chunks.agg(*named(copy="min(copy)"))))
+
 
-    ``ord`` counts a catalog's records from 0, by payload and then by position. A payload that landed twice counts
-    once. The numbering is worked out on the payloads' lengths alone, so bodies are shuffled only to drop copies.
+def scan_catalog(inventory: Inventory) -> DataFrame:
+    """One row per array element of the routed chunks: ``(cycle_no, entity, started_at, ord, raw, is_object)``.
+
+    ``ord`` counts a catalog's records from 0, by payload and then by position, and ``raw`` is the element as it
+    landed. The numbering comes from the inventory alone, so bodies are never sorted or aggregated.
     """
-    routed = route_feeds(payloads, manifest, entities)
     feed = ("cycle_no", "entity", "started_at")
-    lengths = routed.groupBy("payload_id", *feed).agg(F.max(json_text.array_length("body")).alias("records"))
-    offsets = sum_before(lengths.where("records > 0"), feed, ["payload_id"], F.col("records"), "first_ord")
-    bodies = routed.select("payload_id", "body").dropDuplicates(["payload_id"])
-    # Without the hint Spark may broadcast the bodies, which it takes to be as short as any other text.
-    elements = explode_elements(bodies.join(offsets.hint("shuffle_hash"), "payload_id"))
+    offsets = sum_before(inventory.usable(), feed, ["payload_id"], F.col("records"), "first_ord", inventory.size)
+    elements = explode_elements(with_bodies(offsets, inventory.payloads))
     return elements.selectExpr(*feed, "first_ord + position AS ord", "raw", "is_object")
 
 
+def with_bodies(chunks: DataFrame, payloads: DataFrame) -> DataFrame:
+    # Without the hint Spark may broadcast the bodies, which it takes to be as short as any other text.
+    return payloads.select("payload_id", "copy", "body").join(chunks.hint("shuffle_hash"), ["payload_id", "copy"])
+
+
 def explode_elements(payloads: DataFrame) -> DataFrame:
-    """Replace ``body``, a valid JSON array, by one row per element: ``position``, ``raw`` and ``is_object``."""
-    others = [name for name in payloads.columns if name != "body"]
-    elements = payloads.select(*others, F.posexplode(json_text.array_elements("body")).alias("position", "element"))
-    return elements.select(*others, "position", "element.raw", json_text.is_object("element").alias("is_object"))
+    """Replace ``body``, a JSON array of ``records`` elements, by a row for each: ``position, raw, is_object``."""
+    elements = payloads.select("*", F.posexplode(json_text.array_elements("body", "records")).alias("position", "raw"))
+    return elements.drop("body", "records").withColumn("is_object", F.col("raw").startswith("{"))
 
 
 def explode_members(rows: DataFrame, json_column: str) -> DataFrame:
@@ -99,7 +124,7 @@ def project_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     The exception is a client's ``is_active``, which is true when absent. With it comes ``bad_flag``, which marks one
     that is given but is no boolean.
     """
-    parsed = F.from_json(F.expr("IF(is_object, raw, NULL)"), ", ".join(f"{field} string" for field in fields))
+    parsed = json_text.member_texts(F.expr("IF(is_object, raw, NULL)"), fields)
     # As a generator the parse runs once per record; as a projection it would be copied into every later filter.
     projected = records.select("*", F.inline_outer(F.array(parsed)))
     if "is_active" not in fields:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from muster.functions.text import integer
 from muster.operators.joins import attach
 from muster.operators.ordered import number_rows
+from muster.operators.pinning import pin_counted
 from muster.schemas import INT_MAX, INT_MIN, SERIALS_PER_OWNER
 
 
@@ -29,11 +30,12 @@ def serial_high_water(rows: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def allocate_serials(new_sites: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add ``serial``: each owner's next ones, in order of ``arrival``. A null owner gets a null serial."""
-    counted = serial_high_water(new_sites, sites).drop("seeded", "serials_left")
-    return (
-        number_rows(counted, ["client_id"], ["arrival"], "nth")
-        .withColumn("serial", F.expr("CAST(high_water + nth AS string)"))
-        .drop("high_water", "nth")
-    )
+def allocate_serials(new_sites: DataFrame, sites: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add ``serial``: each owner's next ones, in order of ``arrival``. A null owner gets a null serial.
+
+    ``at_most`` bounds the number of new sites if they come from a pinned table. Otherwise they are pinned here.
+    """
+    if at_most is None:
+        new_sites, at_most = pin_counted(new_sites)
+    counted = serial_high_water(number_rows(new_sites, ["client_id"], ["arrival"], "nth", at_most), sites)
+    return counted.select(*new_sites.columns, F.expr("CAST(high_water + nth AS string) AS serial"))

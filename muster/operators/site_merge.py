@@ -17,9 +17,10 @@ from muster.functions.text import fold
 from muster.operators.conform import is_ownerless
 from muster.operators.joins import attach
 from muster.operators.keyed import collapse_repeats
-from muster.operators.pinning import pin
+from muster.operators.pinning import pin_counted
 from muster.operators.serials import allocate_serials
-from muster.schemas import ATM, ATM_ADDRESS, FALLBACK_BRANCH_ID, FALLBACK_CITY_ID, POINT, SITE_CORE, SITE_DEFAULTS
+from muster.schemas import ATM, ATM_ADDRESS, POINT, SITE_CORE, SITE_DEFAULTS
+from muster.settings import Target
 
 NAMES = ("name", "short_name", "billing_name")
 PLACE = ("address", "branch_id", "city_id")
@@ -28,23 +29,23 @@ OVERWRITTEN = (*NAMES, *PLACE, "active")
 _NO_PLACE = "CAST(NULL AS struct<address: string, branch_id: bigint, city_id: bigint>)"
 
 
-def stored_codes(sites: DataFrame, **aggregates: str) -> DataFrame:
+def stored_codes(sites: DataFrame, target: Target = Target(), **aggregates: str) -> DataFrame:
     """One row per ``code_key`` of the site master, with the given SQL aggregates or else ``stored_rows``."""
-    by_code = sites.where("site_key IS NOT NULL").groupBy(fold("site_key").alias("code_key"))
+    by_code = sites.where("site_key IS NOT NULL").groupBy(fold("site_key", target.comparison).alias("code_key"))
     return by_code.agg(*named(**(aggregates or {"stored_rows": "count(*)"})))
 
 
-def only_new(rows: DataFrame, sites: DataFrame) -> DataFrame:
+def only_new(rows: DataFrame, sites: DataFrame, target: Target = Target()) -> DataFrame:
     """The rows whose code matches no stored site."""
-    return attach(rows, stored_codes(sites), "code_key", how="left_anti")
+    return attach(rows, stored_codes(sites, target), "code_key", how="left_anti")
 
 
-def match_sites(records: DataFrame, sites: DataFrame) -> DataFrame:
+def match_sites(records: DataFrame, sites: DataFrame, target: Target = Target()) -> DataFrame:
     """Add what each site record does to the master (``action``) and to how many rows (``matched_rows``)."""
     sightings = (
         records.where(~is_ownerless())
         .select("code_key", "arrival")
-        .unionByName(sites.select(fold("site_key").alias("code_key")), allowMissingColumns=True)
+        .unionByName(sites.select(fold("site_key", target.comparison).alias("code_key")), allowMissingColumns=True)
     )
     codes = (
         sightings.where("code_key IS NOT NULL")
@@ -61,15 +62,16 @@ def match_sites(records: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def merge_sites(sites: DataFrame, records: DataFrame) -> DataFrame:
+def merge_sites(sites: DataFrame, records: DataFrame, target: Target = Target()) -> DataFrame:
     """The site master after all records, which carry ``added_on``. No stored row is lost or gets a new serial."""
-    effects = pin(net_effects(records))
-    return apply_effects(sites, effects).unionByName(new_sites(sites, effects), allowMissingColumns=True)
+    effects, count = pin_counted(net_effects(records))
+    inserted = new_sites(sites, effects, target, at_most=count)
+    return apply_effects(sites, effects, target).unionByName(inserted, allowMissingColumns=True)
 
 
-def new_sites(sites: DataFrame, effects: DataFrame) -> DataFrame:
+def new_sites(sites: DataFrame, effects: DataFrame, target: Target = Target(), at_most: int | None = None) -> DataFrame:
     """The rows to insert for the net effects that match no stored site."""
-    return apply_site_defaults(allocate_serials(only_new(effects, sites), sites))
+    return apply_site_defaults(allocate_serials(only_new(effects, sites, target), sites, at_most), target)
 
 
 def net_effects(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -89,11 +91,11 @@ def net_effects(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def apply_effects(sites: DataFrame, effects: DataFrame) -> DataFrame:
+def apply_effects(sites: DataFrame, effects: DataFrame, target: Target = Target()) -> DataFrame:
     """Overwrite every stored row that an effect matches. Nulls and fallbacks overwrite like any other value."""
     coded = effects.where("code_key IS NOT NULL").select("code_key", "effect")
     return (
-        attach(sites.withColumn("code_key", fold("site_key")), coded, "code_key")
+        attach(sites.withColumn("code_key", fold("site_key", target.comparison)), coded, "code_key")
         .withColumns(
             {
                 **{name: F.expr(f"IF(effect IS NULL, {name}, effect.name)") for name in NAMES},
@@ -105,13 +107,13 @@ def apply_effects(sites: DataFrame, effects: DataFrame) -> DataFrame:
     )
 
 
-def apply_site_defaults(new_sites: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def apply_site_defaults(new_sites: DataFrame, target: Target = Target(), keep: Sequence[str] = ()) -> DataFrame:
     """Widen net effects with a serial to the master's columns, leaving out those that start as null."""
     values = {
         **{name: F.col("effect.name") for name in NAMES},
         "address": F.expr(f"IF(effect.place IS NULL, '{ATM_ADDRESS}', effect.place.address)"),
-        "branch_id": F.expr(f"coalesce(effect.place.branch_id, {FALLBACK_BRANCH_ID})"),
-        "city_id": F.expr(f"coalesce(effect.place.city_id, {FALLBACK_CITY_ID})"),
+        "branch_id": F.expr(f"coalesce(effect.place.branch_id, {target.fallback_branch_id})"),
+        "city_id": F.expr(f"coalesce(effect.place.city_id, {target.fallback_city_id})"),
         "active": F.lit(True),
         **{name: F.lit(value) for name, value in SITE_DEFAULTS.items()},
     }

@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.columns import named
-from muster.functions.json_text import array_length, without_strings
+from muster.functions.json_text import without_strings
 from muster.operators import validation
 from muster.operators.joins import attach
-from muster.operators.payloads import explode_members, inspect_bodies, project_fields, route_feeds, scan_catalog
+from muster.operators.payloads import (
+    explode_members,
+    inspect_bodies,
+    project_fields,
+    route_feeds,
+    scan_catalog,
+    take_inventory,
+    with_bodies,
+)
 from muster.operators.pinning import pin
 from muster.schemas import FEEDS
-from muster.sources.tables import read_table, write_table
+from muster.sources.tables import read_landing, read_table, write_table
 
 
 def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each response with the entity its cycle's manifest assigns it, and say whether its body is usable."""
-    inspected = inspect_bodies(route_feeds(*_landed(spark, data_dir), keep_unrouted=True))
+    inspected = inspect_bodies(route_feeds(*read_landing(spark, data_dir), keep_unrouted=True))
     # Copies are dropped only now, so that no body is shuffled.
     return inspected.select("payload_id", "entity", "cycle_no", "state", "records").distinct()
 
@@ -39,18 +47,18 @@ def ingest_atms(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def flag_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """List the landed records that the target would refuse, and store them with their raw text."""
-    records = scan_catalog(*_landed(spark, data_dir))
+    records = scan_catalog(take_inventory(*read_landing(spark, data_dir)))
     rejects = validation.flag_rejects(records, read_table(spark, data_dir, "site_master")).where("reason IS NOT NULL")
     return write_table(rejects.select("cycle_no", "entity", "ord", "reason", "raw"), out, "rejects").drop("raw")
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys and value types that the API sends in each cycle, since the sync ignores unknown keys."""
-    payloads = route_feeds(*_landed(spark, data_dir)).dropDuplicates(["payload_id", "entity"])
+    inventory = take_inventory(*read_landing(spark, data_dir))
     elements = F.explode(F.from_json(without_strings("body"), "array<string>"))
     # Objects are counted by shape first, so that only the few different shapes are taken apart.
     shapes = (
-        payloads.where(array_length("body") > 0)
+        with_bodies(inventory.usable(), inventory.payloads)
         .select("cycle_no", "entity", elements.alias("shape"))
         .where("startswith(shape, '{')")
         .groupBy("cycle_no", "entity", "shape")
@@ -77,11 +85,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "api_payloads"), read_table(spark, data_dir, "api_manifest")
-
-
 def _ingest(spark: SparkSession, data_dir: str, entity: str, out: str | None) -> DataFrame:
-    records = project_fields(scan_catalog(*_landed(spark, data_dir), [entity]), FEEDS[entity].fields)
+    inventory = take_inventory(*read_landing(spark, data_dir), [entity])
+    records = project_fields(scan_catalog(inventory), FEEDS[entity].fields)
     feed = records.select("cycle_no", "ord", "is_object", *FEEDS[entity].fields)
     return write_table(feed, out, entity, partition_by=["cycle_no"])

@@ -6,18 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muster.functions.columns import named
 from muster.operators import batches, client_merge, keyed, payloads
+from muster.operators.joins import attach
 from muster.operators.site_merge import net_effects, new_sites
 from muster.plans.staged import DEFAULT_RUN_DATE, client_records, located_sites, mergeable
 from muster.plans.sync import judged_landing
 from muster.settings import CommitPolicy
-from muster.sources.tables import read_table, write_table
+from muster.sources.tables import read_landing, read_table, write_table
 
 
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record of every entity as raw JSON at its position, with the keys that ingestion ignores."""
-    landed, manifest = (read_table(spark, data_dir, table) for table in ("api_payloads", "api_manifest"))
-    return payloads.scan_catalog(landed, manifest).drop("started_at")
+    return payloads.scan_catalog(payloads.take_inventory(*read_landing(spark, data_dir))).drop("started_at")
 
 
 def committed_prefix(spark: SparkSession, data_dir: str, out: str | None = None, batch_size: int = 1000) -> DataFrame:
@@ -39,6 +40,29 @@ def sync_counts(spark: SparkSession, data_dir: str, out: str | None = None, batc
         return write_table(batches.sync_counts(batches.count_batches(verdicts)), out, "feed_counts")
 
 
+def blocked_codes(spark: SparkSession, data_dir: str, out: str | None = None, batch_size: int = 1000) -> DataFrame:
+    """The codes whose latest record a full sync never commits, each with the reject that must be fixed first.
+
+    ``missed_cycles`` counts the cycles in which the code has had records since its last committed one.
+    """
+    with judged_landing(spark, data_dir, CommitPolicy(batch_size=batch_size)) as verdicts:
+        # What a feed commits is a prefix of it, so a code's last record tells whether the cycle missed any.
+        fate = named(last="max(struct(cycle_no, ord, outcome))", commits="any(outcome = 'committed')")
+        per_cycle = verdicts.where("code_key IS NOT NULL").groupBy("entity", "code_key", "cycle_no").agg(*fate)
+        committed = "max(IF(commits, cycle_no, NULL)) OVER (PARTITION BY entity, code_key) AS last_committed_cycle_no"
+        blocked = (
+            per_cycle.selectExpr("*", committed)
+            .where("last.outcome != 'committed' AND (cycle_no < last_committed_cycle_no) IS NOT TRUE")
+            .groupBy("entity", "code_key", "last_committed_cycle_no")
+            .agg(*named(last="max(last)", missed_cycles="count(*)"))
+            .select("*", "last.*")
+        )
+        causes = verdicts.where("ord = failed_ord").select("cycle_no", "entity", "failed_ord", "reason")
+        record = ("entity", "code_key", "cycle_no", "ord", "outcome", "failed_ord", "reason")
+        listed = attach(blocked, causes, "cycle_no", "entity")
+        return write_table(listed.select(*record, "last_committed_cycle_no", "missed_cycles"), out, "blocked_codes")
+
+
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client that each stored document number matches: the lowest id of those that hold it."""
     clients = read_table(spark, data_dir, "client_master").where("doc_number IS NOT NULL")

@@ -1,8 +1,8 @@
 """The sync that commits cycle by cycle, and so can be stopped at any moment and started again.
 
 Applying a cycle twice is harmful: null site codes and non-numeric client codes would be inserted again. So each
-cycle's masters, reports and ledger entry are committed together as one snapshot, and a start takes up from the
-newest snapshot alone.
+cycle's masters, reports, ledger entry and receipts are committed together as one snapshot, and a start takes up
+whatever has no receipt. A stray cycle holds up no other, and an entity that is added later is caught up.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from muster.concurrency import background
 from muster.functions.columns import named
-from muster.operators.cycle import cycle_numbers
-from muster.plans.sync import MASTER_OF, Masters, apply_records, settings_for, stage_records
-from muster.schemas import TABLES
-from muster.settings import SyncSettings
+from muster.operators.payloads import take_inventory
+from muster.operators.receipts import admit_news, cycles_with_news
+from muster.plans.sync import Masters, apply_records, settings_for, stage_records, write_arrival_reports
+from muster.schemas import MASTER_OF, TABLES
+from muster.settings import SettingsError, SyncSettings
 from muster.sources.snapshots import Snapshots
 from muster.sources.storage import scratch_folder
-from muster.sources.tables import read_table, write_table
+from muster.sources.tables import read_payloads, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +36,7 @@ def sync_resume(spark: SparkSession, data_dir: str, out: str | None = None, paus
     ResumableSync(spark, settings).catch_up(max_cycles=pause_after)
     restarted = ResumableSync(spark, settings)
     restarted.catch_up()
-    return restarted.history("ledger")
+    return restarted.ledger()
 
 
 class ResumableSync:
@@ -42,29 +45,41 @@ class ResumableSync:
     def __init__(self, spark: SparkSession, settings: SyncSettings) -> None:
         self._spark = spark
         self._settings = settings
-        self._snapshots = Snapshots(spark, f"{settings.out_dir}/cycles", replaced=list(_LEDGER_COUNTS))
+        replaced = [*_LEDGER_COUNTS, "feed_completeness", "unused_payloads"]
+        self._snapshots = Snapshots(spark, f"{settings.out_dir}/cycles", replaced, settings.copies_kept)
+        if self._snapshots.latest() != self._snapshots.latest("receipts"):
+            raise SettingsError(f"{settings.out_dir} has no receipts, so its cycles would be applied again")
 
     def catch_up(self, payloads: DataFrame | None = None, max_cycles: int | None = None) -> list[int]:
-        """Apply the cycles that follow the last committed one, and return their numbers.
+        """Commit each cycle that has payloads without a receipt, and return the numbers of those cycles.
 
-        They are taken from ``payloads``, which must hold whole cycles, or else from everything that has landed.
+        They are taken from ``payloads``, or else from everything that has landed. Whatever can no longer be applied
+        in order leaves the masters unchanged, and is listed with its reason in the report ``unused_payloads``.
         """
-        if payloads is None:
-            payloads = read_table(self._spark, self._settings.data_dir, "api_payloads")
-        if last := self._snapshots.latest():
-            payloads = payloads.where(f"cycle_no > {last.number}")
-        pending = cycle_numbers(payloads)[:max_cycles]
+        settings = self._settings
+        manifest = read_table(self._spark, settings.data_dir, "api_manifest")
+        payloads = read_payloads(self._spark, settings.data_dir) if payloads is None else payloads
+        receipts = self.history("receipts")
+        pending = cycles_with_news(payloads, manifest, receipts, settings.entities)[:max_cycles]
         if not pending:
             return []
 
+        inventory = take_inventory(payloads.where(F.col("cycle_no").isin(pending)), manifest, settings.entities)
+        due, news = admit_news(inventory, receipts)
+        feeds = news.where("records > 0").select("cycle_no", "entity", "reason").distinct().collect()
         with scratch_folder(self._spark) as scratch:
-            due = payloads.where(f"cycle_no <= {pending[-1]}")
-            records = stage_records(due, self._settings.data_dir, self._settings.entities, scratch)
-            feeds = records.select("cycle_no", "entity").distinct().collect()
+            records = stage_records(due, settings.entities, settings.target, scratch)
             for cycle_no in pending:
-                touched = {MASTER_OF[feed.entity] for feed in feeds if feed.cycle_no == cycle_no}
-                self._commit(cycle_no, records.where(f"cycle_no = {cycle_no}"), touched)
+                of_cycle = [feed for feed in feeds if feed.cycle_no == cycle_no]
+                with self._snapshots.commit() as folder, background(self._spark) as start:
+                    start(write_table, news.where(f"cycle_no = {cycle_no}"), folder, "receipts")
+                    if cycle_no == pending[-1]:
+                        start(write_arrival_reports, receipts.unionByName(news), manifest, settings.entities, folder)
+                    touched = {MASTER_OF[feed.entity] for feed in of_cycle if not feed.reason}
+                    self._apply(cycle_no, records.where(f"cycle_no = {cycle_no}"), touched, folder)
                 log.info("cycle %d committed", cycle_no)
+                for feed in (feed for feed in of_cycle if feed.reason):
+                    log.warning("cycle %d: records of %s were set aside: %s", *feed)
         return pending
 
     def masters(self) -> Masters:
@@ -75,21 +90,42 @@ class ResumableSync:
             for table, snapshot in snapshots.items()
         }
 
+    def ledger(self) -> DataFrame:
+        """One row per cycle: the records it committed, the rows it inserted, and the sizes of the masters after it.
+
+        A cycle whose feeds landed at different times was committed in several parts, which are added up here.
+        """
+        entries = self.history("ledger")
+        sums = {name: f"sum({name})" for name in ("committed", *(new for new, _ in _LEDGER_COUNTS.values()))}
+        smallest = {total: f"min({total} - {new})" for new, total in _LEDGER_COUNTS.values()}
+        sizes = {
+            total: F.expr(f"min({total}) OVER () + sum({new}) OVER (ORDER BY cycle_no)")
+            for new, total in _LEDGER_COUNTS.values()
+        }
+        return entries.groupBy("cycle_no").agg(*named(**sums, **smallest)).withColumns(sizes)
+
     def history(self, table: str) -> DataFrame:
-        """The ``ledger``, ``rejects``, ``batches`` or ``feed_counts`` of all committed cycles."""
+        """The ``receipts``, ``rejects``, ``batches`` or ``feed_counts`` of all committed cycles."""
         return self._snapshots.read_all(table, TABLES[table])
 
-    def _commit(self, cycle_no: int, records: DataFrame, touched: set[str]) -> None:
+    def report(self, table: str) -> DataFrame:
+        """The ``feed_completeness`` or ``unused_payloads`` of all cycles, as the last finished run stored them."""
+        return self._snapshots.read_latest(table, TABLES[table])
+
+    def superseded(self) -> list[str]:
+        """The copies of masters and reports, beyond ``settings.copies_kept``, that earlier runs have left behind."""
+        return self._snapshots.superseded()
+
+    def _apply(self, cycle_no: int, records: DataFrame, touched: set[str], folder: str) -> None:
         before = self.masters()
-        with self._snapshots.commit(cycle_no) as folder:
-            # A master without records in this cycle is not copied again, once some snapshot holds it.
-            for table in before.keys() - touched:
-                if not self._snapshots.latest(table):
-                    write_table(before[table], folder, table)
-            changed = {table: before[table] for table in touched}
-            after = before | apply_records(records, changed, self._settings, folder) if changed else before
-            counts = read_table(self._spark, folder, "feed_counts") if changed else None
-            write_table(_ledger_entry(cycle_no, before, after, counts), folder, "ledger")
+        # A master without records in this cycle is not copied again, once some snapshot holds it.
+        for table in before.keys() - touched:
+            if not self._snapshots.latest(table):
+                write_table(before[table], folder, table)
+        changed = {table: before[table] for table in touched}
+        after = before | apply_records(records, changed, self._settings, folder) if changed else before
+        counts = read_table(self._spark, folder, "feed_counts") if changed else None
+        write_table(_ledger_entry(cycle_no, before, after, counts), folder, "ledger")
 
 
 def _ledger_entry(cycle_no: int, before: Masters, after: Masters, feed_counts: DataFrame | None) -> DataFrame:

@@ -2,19 +2,46 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.codes import code_prefix
 from muster.functions.columns import named
 from muster.functions.text import fold, integer, squeeze
-from muster.operators.conform import resolve_atm_owners, split_point_codes, union_sites
+from muster.operators.conform import is_ownerless, resolve_atm_owners, split_point_codes, union_sites
 from muster.operators.joins import attach, size_checked
 from muster.operators.keyed import last_per_key, mark_latest_cycle
-from muster.operators.site_merge import stored_codes
+from muster.operators.lookups import locate
+from muster.operators.site_merge import match_sites, stored_codes
 from muster.plans.staged import atm_records, client_records, point_records, site_records
 from muster.schemas import POINT
-from muster.sources.tables import read_table
+from muster.settings import COMPARISONS, Target
+from muster.sources.tables import read_lookups, read_table
+
+
+def collation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged site records that another text comparison than the default would match or locate differently.
+
+    Run it before choosing the comparison of a ``Target``. A record has one row for each comparison that changes its
+    action, branch or city, with those of the default beside them.
+    """
+    sites, lookups = read_table(spark, data_dir, "site_master"), read_lookups(spark, data_dir)
+    records = site_records(spark, data_dir).where(~is_ownerless())
+
+    def outcomes(target: Target) -> DataFrame:
+        matched = match_sites(records.withColumn("code_key", fold("site_key", target.comparison)), sites, target)
+        place = (f"IF(entity = 'points', {name}, NULL) AS {name}" for name in ("branch_id", "city_id"))
+        outcome = f"struct(IF(action = 'insert', action, 'update') AS action, {', '.join(place)}) AS outcome"
+        located = locate(matched, *lookups, target)
+        return located.selectExpr(f"'{target.comparison}' AS comparison", "entity", "seq", outcome)
+
+    default, *others = (outcomes(Target(comparison)) for comparison in COMPARISONS)
+    default = default.selectExpr("entity", "seq", "outcome AS usual")
+    compared = reduce(DataFrame.union, others).join(default, ["entity", "seq"])
+    usual = named(**{f"default_{name}": f"usual.{name}" for name in ("action", "branch_id", "city_id")})
+    return compared.where("outcome != usual").select("comparison", "entity", "seq", "outcome.*", *usual)
 
 
 def reconcile_sites(spark: SparkSession, data_dir: str) -> DataFrame:

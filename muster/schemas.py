@@ -76,6 +76,9 @@ FEEDS = {
     ),
 }
 ENTITIES = tuple(FEEDS)
+MASTER_OF = {"clients": "client_master", "points": "site_master", "atms": "site_master"}
+
+LANDED_TABLES = ("api_manifest", "api_payloads")
 
 TABLES = {
     "api_manifest": "cycle_no bigint, started_at timestamp_ntz, body string",
@@ -109,6 +112,12 @@ TABLES = {
     "feed_counts": """
         cycle_no bigint, entity string, records bigint, committed bigint, rolled_back bigint, skipped bigint,
         quarantined bigint""",
+    "feed_completeness": """
+        cycle_no bigint, entity string, status string, payloads bigint, failed bigint, unreadable bigint,
+        records bigint, unrouted bigint""",
+    "receipts": """
+        payload_id bigint, cycle_no bigint, url string, entity string, state string, records bigint, reason string""",
+    "unused_payloads": "payload_id bigint, cycle_no bigint, url string, entity string, reason string",
     "ledger": """
         cycle_no bigint, committed bigint, new_clients bigint, new_sites bigint, client_rows bigint,
         site_rows bigint""",

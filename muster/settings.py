@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from muster.schemas import ENTITIES
+from muster.schemas import ENTITIES, FALLBACK_BRANCH_ID, FALLBACK_CITY_ID
 
 STOP, QUARANTINE = "stop", "quarantine"
+COMPARISONS = ("case_insensitive", "case_sensitive", "accent_insensitive")
+CASE_INSENSITIVE, CASE_SENSITIVE, ACCENT_INSENSITIVE = COMPARISONS
 
 
 class SettingsError(ValueError):
@@ -29,15 +31,38 @@ class CommitPolicy:
         _require(_is_count(self.batch_size), "batch_size", "a positive integer", self.batch_size)
 
 
+@dataclass(frozen=True)
+class Target:
+    """What depends on the system that owns the masters: its collation, and the ids it uses for unknown places.
+
+    Every comparison ignores trailing spaces. ``accent_insensitive`` ignores case as well as accents.
+    """
+
+    comparison: str = CASE_INSENSITIVE
+    fallback_branch_id: int = FALLBACK_BRANCH_ID
+    fallback_city_id: int = FALLBACK_CITY_ID
+
+    def __post_init__(self) -> None:
+        _require(self.comparison in COMPARISONS, "comparison", f"one of {COMPARISONS}", self.comparison)
+        for name in ("fallback_branch_id", "fallback_city_id"):
+            _require(type(getattr(self, name)) is int, name, "an integer", getattr(self, name))
+
+
 @dataclass(frozen=True)
 class SyncSettings:
-    """Where a sync reads and writes, which catalogs it applies, and how often the daemon polls."""
+    """Where a sync reads and writes, and which catalogs it applies.
+
+    The daemon polls every ``interval_seconds``. A process that commits cycle by cycle keeps the newest ``copies_kept``
+    of the copies of each master that it has made.
+    """
 
     data_dir: str
     out_dir: str
     entities: tuple[str, ...] = ENTITIES
     policy: CommitPolicy = field(default_factory=CommitPolicy)
     interval_seconds: int = 300
+    target: Target = field(default_factory=Target)
+    copies_kept: int = 3
 
     def __post_init__(self) -> None:
         for name, folder in (("data_dir", self.data_dir), ("out_dir", self.out_dir)):
@@ -46,7 +71,9 @@ class SyncSettings:
         known = listed and all(entity in ENTITIES for entity in self.entities)
         _require(known, "entities", f"one or more of {ENTITIES}", self.entities)
         _require(isinstance(self.policy, CommitPolicy), "policy", "a CommitPolicy", self.policy)
-        _require(_is_count(self.interval_seconds), "interval_seconds", "a positive integer", self.interval_seconds)
+        _require(isinstance(self.target, Target), "target", "a Target", self.target)
+        for name in ("interval_seconds", "copies_kept"):
+            _require(_is_count(getattr(self, name)), name, "a positive integer", getattr(self, name))
 
 
 def _is_count(value: object) -> bool:

@@ -1,54 +1,92 @@
-"""API responses that were saved as plain files::
+"""API responses that were saved as plain files, in either of two layouts.
+
+One file per response, where a failed fetch has the suffix ``.failed`` in place of ``.json``::
 
     <folder>/<cycle_no>/manifest.json
     <folder>/<cycle_no>/<entity>/<chunk_no>.json
 
-A file is read by one task, so a large catalog must be saved in many chunks, each a JSON array.
+Or many responses to a file anywhere under ``<folder>/journal/``, each a line of JSON with the fields of ``RESPONSE``.
+
+A response is read by one task, so a large catalog must be saved in many chunks, each a JSON array. As everywhere in
+Spark, names that start with a dot or an underscore are hidden, so save a file under such a name and then rename it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.functions.columns import named
+from muster.functions.json_text import is_json
+from muster.operators.joins import attach
 from muster.schemas import ENTITIES
+from muster.sources.storage import exists, qualified
+
+MANIFEST, PAYLOAD = "manifest", "payload"
+# A manifest's id is its cycle, and it has no URL.
+RESPONSE = "kind string, response_id bigint, cycle_no bigint, url string, saved_at timestamp_ntz, body string"
 
 _CHUNK_DIGITS = 10
+_SINGLE_FILE = rf"\A([0-9]{{1,8}})/(?:manifest|({'|'.join(ENTITIES)})/([0-9]{{1,{_CHUNK_DIGITS}}}))\.(?:json|failed)\z"
+
 
+def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response with the ``file`` that holds it. A file or journal line that is no response has a null ``kind``.
 
-def read_saved_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifests as ``api_manifest`` rows. A cycle starts when its manifest was saved."""
-    files = _files(spark, folder, "manifest.json").where(F.col("path").rlike(r"/[0-9]+/[^/]+\z"))
-    return files.selectExpr("bigint(element_at(steps, -2)) AS cycle_no", "saved_at AS started_at", "body")
+    The URL of a chunk in a file of its own is the one that its cycle's manifest file gives for its entity. Failing
+    that it is the file's name, which leaves the chunk unrouted.
+    """
+    root = unquote(urlparse(qualified(spark, folder)).path).rstrip("/")
+    single = _single_files(spark, folder, root)
+    return single.unionByName(_journal(spark, folder, root)) if exists(spark, f"{folder}/journal") else single
 
 
-def read_saved_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The chunks as ``api_payloads`` rows.
+def _single_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    contents = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    # Spark yields no row for an empty file, so the names come from its listing.
+    names = spark.createDataFrame([(uri,) for uri in contents.inputFiles()], "uri string")
+    names = names.select(_within(root, "uri")).where("NOT startswith(file, 'journal/')")
+    contents = contents.select(_within(root, "_metadata.file_path"), "modificationTime", "content")
 
-    A chunk's URL is the one that its cycle's manifest gives for its entity. Failing that it is the file's own,
-    which leaves the chunk unrouted.
-    """
-    chunks = (
-        _files(spark, folder, "[0-9]*.json")
-        .where(F.col("path").rlike(rf"/[0-9]+/({'|'.join(ENTITIES)})/[0-9]{{1,{_CHUNK_DIGITS}}}\.json\z"))
-        .selectExpr("*", "bigint(element_at(steps, -3)) AS cycle_no", "element_at(steps, -2) AS entity")
+    cycle_no, entity, chunk_no = (F.regexp_extract("file", _SINGLE_FILE, group) for group in (1, 2, 3))
+    files = names.join(contents.where(cycle_no != "").hint("merge"), "file", "left").select(
+        "file",
+        F.when(entity != "", PAYLOAD).when(cycle_no != "", MANIFEST).alias("kind"),
+        cycle_no.try_cast("bigint").alias("cycle_no"),
+        entity.alias("entity"),
+        chunk_no.try_cast("bigint").alias("chunk_no"),
+        *named(
+            saved_at="coalesce(CAST(modificationTime AS timestamp_ntz), localtimestamp())",
+            body="IF(endswith(file, '.failed'), NULL, coalesce(string(content), ''))",
+        ),
     )
-    urls = read_saved_manifests(spark, folder).selectExpr("cycle_no", "from_json(body, 'map<string,string>') AS urls")
+    listings = files.where(f"kind = '{MANIFEST}' AND body IS NOT NULL")
+    urls = listings.selectExpr("cycle_no", "from_json(body, 'map<string,string>') AS urls")
     feed_no = f"cycle_no * {len(ENTITIES)} + array_position(array{ENTITIES}, entity)"
-    return chunks.join(urls, "cycle_no", "left").selectExpr(
-        f"({feed_no}) * {10**_CHUNK_DIGITS} + bigint(substring_index(element_at(steps, -1), '.', 1)) AS payload_id",
+    return attach(files, urls, "cycle_no").selectExpr(
+        "file",
+        "kind",
+        f"coalesce(({feed_no}) * {10**_CHUNK_DIGITS} + chunk_no, cycle_no) AS response_id",
         "cycle_no",
-        "coalesce(urls[entity], path) AS url",
-        "saved_at AS fetched_at",
+        f"IF(kind = '{PAYLOAD}', coalesce(urls[entity], file), NULL) AS url",
+        "saved_at",
         "body",
     )
 
 
-def _files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    return files.selectExpr(
-        "path",
-        "split(path, '/') AS steps",
-        "CAST(modificationTime AS timestamp_ntz) AS saved_at",
-        "string(content) AS body",
-    )
+def _journal(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    lines = spark.read.text(f"{folder}/journal", recursiveFileLookup=True).where("trim(value) != ''")
+    parsed = F.from_json(F.when(is_json("value"), F.col("value")), RESPONSE)
+    is_whole = f"""cycle_no IS NOT NULL AND saved_at IS NOT NULL AND CASE kind
+        WHEN '{MANIFEST}' THEN response_id = cycle_no AND url IS NULL
+        WHEN '{PAYLOAD}' THEN response_id IS NOT NULL AND url IS NOT NULL END"""
+    responses = lines.select(_within(root, "_metadata.file_path"), F.inline_outer(F.array(parsed)))
+    return responses.withColumn("kind", F.expr(f"IF({is_whole}, kind, NULL)"))
+
+
+def _within(root: str, uri: str) -> Column:
+    """A file's path below the root, from its URI."""
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 2)).alias("file")

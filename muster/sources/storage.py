@@ -43,6 +43,14 @@ class OwnFolder:
         files, path = _open(spark, self.path)
         files.mkdirs(path)
 
+    def reveal(self) -> None:
+        """Drop the leading underscore by which the folder's label has hidden it from Spark's readers."""
+        parent, _, name = self.path.rpartition("/")
+        files, hidden = _open(self._spark, self.path)
+        self.path = f"{parent}/{name.removeprefix('_')}"
+        if not files.rename(hidden, _open(self._spark, self.path)[1]):
+            raise OSError(f"{hidden} could not be renamed")
+
     def remove(self, entry: str = "") -> None:
         """Remove one entry of the folder, or all of it."""
         files, path = _open(self._spark, f"{self.path}/{entry}")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.schemas import TABLES
+from muster.schemas import LANDED_TABLES, TABLES
 from muster.sources.storage import exists, new_folder
 
 
@@ -24,7 +24,20 @@ def has_table(spark: SparkSession, folder: str, table: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
+    """A table that is one file or a folder. Landed responses may also lie in subfolders, one for each delivery."""
+    reader = spark.read.schema(TABLES[table]).option("recursiveFileLookup", table in LANDED_TABLES)
+    return reader.parquet(table_path(folder, table))
+
+
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed payloads, with a ``copy`` number that differs between rows of the same payload."""
+    return read_table(spark, folder, "api_payloads").selectExpr(
+        "*", "xxhash64(_metadata.file_path, _metadata.row_index) AS copy"
+    )
+
+
+def read_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_payloads(spark, folder), read_table(spark, folder, "api_manifest")
 
 
 def read_lookups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

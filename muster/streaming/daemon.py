@@ -16,9 +16,9 @@ def start_sync_daemon(
 ) -> StreamingQuery:
     """Watch the landed responses, or another stream of payloads. With ``drain``, stop once caught up.
 
-    Cycles must arrive whole, in ascending order and after their manifest row, so write each elsewhere and then move
-    it in. The stream itself holds no state: a cycle is skipped when its snapshot exists, whether it comes again
-    because Spark repeats a micro-batch or because it was delivered twice. Read the results with ``ResumableSync``.
+    Catalogs should arrive whole, in order and after their manifest row, as ``land_responses`` delivers them; what
+    does not is reported as unused. The stream itself holds no state: a payload is skipped when it has a receipt,
+    whether Spark repeats a micro-batch or it was delivered twice. Read the results with ``ResumableSync``.
     """
     if payloads is None:
         payloads = stream_table(spark, settings.data_dir, "api_payloads")

@@ -52,7 +52,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def _refused(routed: DataFrame, sites: DataFrame) -> DataFrame:
     payload = ("cycle_no", "entity", "payload_id")
-    usable = routed.where(f"state = 'ok' AND entity != '{UNROUTED}'").select(*payload, "body")
+    usable = routed.where(f"state = 'ok' AND entity != '{UNROUTED}'").select(*payload, "records", "body")
     # A record's place in its catalog is unknown until the whole cycle has landed, and no check here depends on it.
     elements = explode_elements(usable).selectExpr("*", "position AS ord")
     rejects = flag_rejects(elements, sites).where("reason IS NOT NULL")

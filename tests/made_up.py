@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from muster.schemas import ENTITIES, FEEDS, INT_MAX, SITE_DEFAULTS, column_types
+from muster.schemas import ENTITIES, FEEDS, INT_MAX, column_types
 from muster.sources.tables import table_path
 
 INPUT_TABLES = (
@@ -25,6 +25,22 @@ INPUT_TABLES = (
 )
 START = datetime(2024, 3, 9, 23, 50)
 
+# What a new site holds outside its core columns.
+NEW_SITE = {
+    **{"radius": "100", "coverage": "U", "business_type": 7, "route_no": 1},
+    **dict.fromkeys(
+        """main_client_code change_base has_keys has_envelopes has_cheques has_fund has_transfer has_documents has_stock
+        has_forecast has_custody has_other_values cash_release intercity_scale battery atm_emergency
+        atm_web_request""".split(),
+        0,
+    ),
+    **dict.fromkeys(
+        """phone contact contact_role contact_email latitude longitude fund_code retired_on other_notes external_code
+        risk_level range_code service_hours atm_battery atm_location first_supply atm_brand atm_mode setup_code currency
+        atm_type depletion_pct atm_criticality deposit composition_code inclusion_letter change_base_code""".split()
+    ),
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -96,7 +112,7 @@ _MESSAGES = (
     "batch 2 of atms sent with 1234567890 records",
     "batch 1 of points rolled back",
     "batch 2 of atms rolled back",
-    "bad {'client_code': '88', 'tax_identification':'9\n1'} and {'client_code': ''}",
+    "bad {'client_code':\u00a0'88', 'tax_identification':'9\n1'} and {'client_code': ''}",
     "bad {'Client_Code': '8', \"tax_identification\": \"x\", 'client_code': 8, 'tax_identification': None}",
 )
 
@@ -135,7 +151,7 @@ def awkward_tables(seed):
         return {field: value for field, value in record(entity).items() if rng.random() < 0.95}
 
     def site():
-        return SITE_DEFAULTS | {
+        return NEW_SITE | {
             "site_key": pick([site_code(), f"{rng.randrange(9)}-OLD", f"7-{rng.randrange(9)}"]),
             "serial": pick(_NUMBERS, ["LEGACY", "10001", "10005", " 20003", "99999999999"]),
             "client_id": pick([None, 0, 1, 1, 2, 4, 11, 77, -300000, 2**62]),

@@ -5,8 +5,9 @@ import re
 from collections import Counter, defaultdict
 from copy import deepcopy
 
-from muster.schemas import ENTITIES, FEEDS, SITE_DEFAULTS, column_types
+from muster.schemas import ENTITIES, FEEDS, column_types
 from tests.compare import load
+from tests.made_up import NEW_SITE
 
 
 def integer(text):
@@ -152,9 +153,8 @@ class Sites:
         for row in matching:
             row.update(values)
         if not matching:
-            blank = dict.fromkeys(column_types("site_master")) | SITE_DEFAULTS
             fresh = {"address": "ATM", "branch_id": 1, "city_id": 11001, "active": True, "added_on": day}
-            self._store(blank | fresh | identity | values | {"serial": self._next_serial(identity["client_id"])})
+            self._store(NEW_SITE | fresh | identity | values | {"serial": self._next_serial(identity["client_id"])})
 
     def _next_serial(self, owner):
         return None if owner is None else str(self.counters.get(owner, owner * 10000) + 1)

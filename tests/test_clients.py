@@ -115,6 +115,23 @@ def test_more_contested_records_than_a_task_may_take(spark, documents, feed):
     assert matches(spark, documents, feed, task_rows=50) == list(one_by_one.match_clients(documents, feed))
 
 
+def jobs_to_match_a_chain(spark, clients, task_rows):
+    """Each client asks for the document that its predecessor has just given up, so all form one group."""
+    ids = spark.range(1, clients + 1)
+    feed = ids.selectExpr("struct(1L AS cycle_no, id AS seq) AS arrival", "id AS code_number", "id - 1 AS doc_number")
+    context, label = spark.sparkContext, f"chain of {clients}"
+    context.setLocalProperty("spark.jobGroup.id", label)
+    matched = match_clients(feed, ids.selectExpr("id AS client_id", "id AS doc_number"), task_rows)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert matched.where("client_id = code_number").count() == clients
+    return len(context.statusTracker().getJobIdsForGroup(label))
+
+
+def test_the_slices_of_a_long_chain_are_replayed_side_by_side(spark):
+    two_slices, twenty_slices = (jobs_to_match_a_chain(spark, clients, task_rows=1000) for clients in (2000, 20_000))
+    assert two_slices < 80 and twenty_slices < 1.5 * two_slices
+
+
 @pytest.fixture(scope="module")
 def passes(data_dir):
     """The stored master, the master after one and after two loads of the feed, and the first load's records."""

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from muster.plans import ingest
+from muster.plans import ingest, previews
 from muster.schemas import ENTITIES, FEEDS
 from muster.sources.tables import read_table
 from tests import made_up, one_by_one
@@ -84,3 +84,25 @@ def test_schema_drift(spark, data_dir):
         for key, count in members.items()
     ]
     assert_rows(ingest.payload_schema_drift(spark, data_dir), expected)
+
+
+def landed_points(folder, body):
+    tables = {"api_manifest": [made_up.manifest(1)], "api_payloads": [made_up.payload(1, 1, "points", body)]}
+    return made_up.write_tables(folder, tables)
+
+
+def test_raw_is_the_element_as_it_landed(spark, tmp_path):
+    elements = ['"abc"', '"5"', "5", '"{}"', "null", '"null"', "-0.0e+1", r'"],\"\\"', '""', "[ ]", "true"]
+    elements += ['{ "a" :1234567890123456789.25,\n"b": [1e400, "}🏧"]}', "[" * 990 + '"deep"' + "]" * 990, "{}"]
+    scanned = previews.scan_catalog(spark, landed_points(tmp_path, " [ " + " ,\n".join(elements) + "\t] "))
+    assert scanned.sort("ord").select("raw", "is_object").collect() == [(raw, raw[0] == "{") for raw in elements]
+
+
+def test_values_that_are_no_strings_keep_their_spelling(spark, tmp_path):
+    kept = ["12345678.5", "0.0001", "8e8", "1E+400", "-0", "1234567890123456789.25", "12345678901234567890", "false"]
+    nested = {"n": [0.5, "s1", "n2", -3, None, True], 'k"🏧': "é\n\\" + json.dumps("🏧").upper().replace("U", "u")}
+    compact = json.dumps(nested, separators=(",", ":"), ensure_ascii=False)
+    values = {**dict(zip(kept, kept)), json.dumps(nested, indent=2): compact, compact: compact, '"a: 1.50"': "a: 1.50"}
+    body = "[" + ",".join(f'{{"code": "n-1", "name" : {value}}}' for value in values) + "]"
+    points = ingest.ingest_points(spark, landed_points(tmp_path, body)).sort("ord").select("code", "name", "address")
+    assert points.collect() == [("n-1", text, None) for text in values.values()]

@@ -36,10 +36,10 @@ def test_a_half_written_cycle_is_applied_again_and_a_finished_one_never(spark, a
         ResumableSync(spark, settings).catch_up()
 
     restarted = ResumableSync(spark, settings)
-    assert_rows(restarted.history("ledger"), expected.ledger[:1])
+    assert_rows(restarted.ledger(), expected.ledger[:1])
     assert restarted.catch_up() == [2, 3, 4]
     assert restarted.catch_up() == []
-    assert_rows(restarted.history("ledger"), expected.ledger)
+    assert_rows(restarted.ledger(), expected.ledger)
     assert_rows(restarted.history("batches"), expected.batches)
     assert_rows(list_masters(restarted.masters()), expected.listing)
 
@@ -54,6 +54,6 @@ def test_daemon_applies_each_cycle_once_across_restarts(spark, awkward_dir, tmp_
         start_sync_daemon(spark, settings, stream_table(spark, tmp_path, "api_payloads"), drain=True).awaitTermination()
 
     expected, stored = Sync(awkward_dir, batch_size=4), ResumableSync(spark, settings)
-    assert_rows(stored.history("ledger"), expected.ledger)
+    assert_rows(stored.ledger(), expected.ledger)
     assert_rows(stored.masters()["site_master"], expected.sites.rows)
     assert_rows(stored.masters()["client_master"], expected.clients.values())

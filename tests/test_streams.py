@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from muster.plans.sql import statement
 from muster.sources import snapshots
 from muster.sources.tables import read_table, stream_table, table_path
-from muster.streaming import intake, logs, points
-from tests import made_up, one_by_one
+from muster.streaming import control, intake, logs, points
+from tests import by_hand, made_up, one_by_one
 from tests.compare import assert_rows, load, run_sql
+from tests.result_columns import assert_columns
 
 
 @pytest.fixture
@@ -27,8 +28,8 @@ def replay(spark, awkward_dir, tmp_path, monkeypatch):
         commit(*args)
         raise OSError("lost after the commit")
 
-    def run(table, start, crash=True):
-        rows, landing = load(awkward_dir, table), Path(table_path(tmp_path, table))
+    def run(table, start, crash=True, rows=None):
+        rows, landing = list(rows or load(awkward_dir, table)), Path(table_path(tmp_path, table))
         random.Random(0).shuffle(rows)
         landing.mkdir()
         for number in range(3):
@@ -49,6 +50,7 @@ def out(tmp_path):
 
 def test_masked_lines(spark, awkward_dir, replay, out):
     replay("sync_logs", lambda stream: logs.start_log_masking(stream, out), crash=False)
+    assert_columns(logs.read_masked_lines(spark, out), "stream_mask_logs")
     assert_rows(logs.read_masked_lines(spark, out), run_sql(awkward_dir, statement("mask_logs")))
 
 
@@ -66,6 +68,30 @@ def test_latest_points(spark, awkward_dir, replay, out):
 
 def test_payload_intake(spark, awkward_dir, replay, out):
     replay("api_payloads", lambda stream: intake.start_payload_intake(stream, awkward_dir, out))
+    assert_columns(intake.read_intake_counts(spark, out), "stream_payload_intake")
     expected, reasons = one_by_one.intake(awkward_dir)
     assert_rows(intake.read_intake_counts(spark, out), expected)
     assert Counter(row.reason for row in intake.read_quarantine(spark, out).collect()) == reasons
+
+
+def test_one_late_record_writes_one_window(spark, tmp_path, replay, out):
+    first, *others = by_hand.TABLES["sync_logs"]
+    replay("sync_logs", lambda stream: logs.start_error_windows(stream, out), crash=False, rows=others)
+    made_up.write_file(Path(table_path(tmp_path, "sync_logs"), "late.parquet"), "sync_logs", [first])
+    logs.start_error_windows(stream_table(spark, tmp_path, "sync_logs"), out).awaitTermination()
+
+    assert len(load(snapshots.Snapshots(spark, f"{out}/snapshots").latest().folder, "changes")) == 1
+    assert sorted(logs.read_error_windows(spark, out).collect()) == by_hand.ERROR_WINDOWS
+    assert_columns(logs.read_error_windows(spark, out), "stream_log_error_windows")
+
+
+def test_changes_count_once_before_and_after_a_rewrite(spark, tmp_path, replay, out, monkeypatch):
+    monkeypatch.setattr(control, "CHANGES_PER_REWRITE", 1)
+    data_dir = made_up.write_tables(tmp_path / "data", by_hand.TABLES)
+    lookups = [read_table(spark, data_dir, table) for table in ("branches", "cities")]
+    feed = by_hand.TABLES["point_feed"]
+    replay("point_feed", lambda stream: points.start_latest_points(stream, *lookups, out), rows=feed)
+
+    assert snapshots.Snapshots(spark, f"{out}/snapshots").latest("whole").number == 1
+    assert sorted(points.read_latest_points(spark, out).collect()) == sorted(by_hand.LATEST_POINTS)
+    assert_columns(points.read_latest_points(spark, out), "stream_latest_points")

@@ -6,9 +6,9 @@ import pytest
 
 from muster.plans import sync
 from muster.schemas import INT_MAX
-from muster.settings import QUARANTINE, CommitPolicy, SettingsError, SyncSettings
+from muster.settings import QUARANTINE, CommitPolicy, SettingsError, SyncSettings, Target
 from muster.sources.tables import read_table
-from tests import made_up
+from tests import made_up, one_by_one
 from tests.compare import assert_rows, rows_of
 from tests.one_by_one import Sync
 
@@ -24,9 +24,19 @@ def test_full_sync_stores_both_masters_and_its_batches(spark, data_dir, batch_si
     assert_rows(read_table(spark, tmp_path, "site_master"), expected.sites.rows)
     assert_rows(read_table(spark, tmp_path, "client_master"), expected.clients.values())
     assert_rows(read_table(spark, tmp_path, "batches"), expected.batches)
-    stored_rejects = rows_of(read_table(spark, tmp_path, "rejects").drop("raw"))
-    for reject in expected.rejects:
-        assert {name: reject[name] for name in ("cycle_no", "entity", "ord", "reason")} in stored_rejects
+
+    # One by one, a feed ends at its first reject. The sync also lists the records after it that are bad in themselves.
+    stored = {row[:3]: row.reason for row in read_table(spark, tmp_path, "rejects").collect()}
+    ends = {(reject["cycle_no"], reject["entity"]): reject for reject in expected.rejects}
+    for feed, records in one_by_one.ingest(data_dir).items():
+        for record in records:
+            reason, end = stored.pop((*feed, record["ord"]), None), ends.get(feed, {"ord": len(records)})
+            if record["ord"] <= end["ord"]:
+                assert reason == (end["reason"] if record["ord"] == end["ord"] else None)
+            else:
+                verdicts = {reason, expected.sites.refusal(record)}
+                assert len(verdicts) == 1 or verdicts == {None, "serial_overflow"}
+    assert not stored
 
 
 def test_quarantine_applies_or_sets_aside_every_record(spark, data_dir, tmp_path):
@@ -93,6 +103,9 @@ def test_a_rollback_gives_its_serials_back(spark, tmp_path):
         lambda: CommitPolicy(batch_size="1000"),
         lambda: CommitPolicy(batch_size=True),
         lambda: CommitPolicy(on_error="ignore"),
+        lambda: Target(comparison="binary"),
+        lambda: Target(fallback_city_id="11001"),
+        lambda: SyncSettings("data", "out", copies_kept=0),
     ],
 )
 def test_bad_settings_are_refused(build):
@@ -105,3 +118,29 @@ def test_a_sync_refuses_missing_inputs_and_existing_outputs_before_it_starts(spa
         sync.sync_cycle(spark, str(tmp_path))
     with pytest.raises(SettingsError, match="already holds client_master, site_master"):
         sync.sync_cycle(spark, awkward_dir, out=awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("target", "sites", "client"),
+    [
+        (Target(), [("7-É", 1, 11001), ("7-E", 4, 70), ("7-Z", 1, 11001)], (2, 11001)),
+        (Target("case_sensitive", 8, 9), [("7-É", 0, 0), ("7-é", 8, 9), ("7-E", 4, 9), ("7-Z", 8, 9)], (1, 9)),
+        (Target("accent_insensitive"), [("7-É", 4, 70), ("7-Z", 1, 11001)], (2, 11001)),
+    ],
+    ids=["default", "case and other fallbacks", "no accents"],
+)
+def test_the_target_decides_how_texts_compare_and_what_falls_back(spark, tmp_path, target, sites, client):
+    catalogs = {
+        (1, "clients"): [{"client_code": "7", "identification_type": "cc"}],
+        (1, "points"): [{"code": "7-E", "branch": "Bogotá "}, {"code": "7-é", "branch": "bogota"}],
+        (1, "atms"): [{"internal_code": "7-Z"}],
+    }
+    stored = {
+        "site_master": [{"site_key": "7-É", "client_id": 7, "branch_id": 0, "city_id": 0}],
+        "branches": [{"id": 4, "name": "Bogotá"}, {"id": 2, "name": None}],
+        "cities": [{"id": 70, "name": "BOGOTÁ"}],
+    }
+    data_dir = made_up.write_tables(tmp_path / "data", made_up.landed(catalogs) | stored)
+    masters = sync.run_sync(spark, SyncSettings(data_dir, str(tmp_path / "out"), target=target))
+    assert sorted(masters["site_master"].select("site_key", "branch_id", "city_id").collect()) == sorted(sites)
+    assert masters["client_master"].select("doc_type", "city_id").collect() == [client]

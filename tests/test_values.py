@@ -67,7 +67,7 @@ def test_masking(spark):
     untouched = ("'client_code': 88", "'client_code': ''", '"client_code": "88"', "'Client_Code': '88'")
     masked = {
         "'client_code':'8\n8'": "'client_code': '***MASKED***'",
-        "a 'tax_identification':  '900' b": "a 'tax_identification': '***MASKED***' b",
+        "a 'tax_identification':\u00a0 '900' b": "a 'tax_identification': '***MASKED***' b",
     }
     check(spark, masking.mask_fields, masked | {line: line for line in untouched})
 

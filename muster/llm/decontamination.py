@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.llm.arrays import bounds_of, ranges, tally
 from muster.llm.postings import Segment, Spans, invert
-from muster.llm.tables import row_key, without
+from muster.llm.tables import bound_arrow_batches, row_key, without
 from muster.llm.words import ALPHANUMERIC, split_words, text_chunks
 from muster.operators.joins import attach
 from muster.operators.pinning import pin
@@ -58,6 +58,7 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
             row = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
             yield pa.record_batch(row, ["docs", "terms", "positions"])
 
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
     texts.mapInArrow(segments, _INDEX).write.options(**_PARQUET).parquet(path)
     return read_index(docs.sparkSession, path)
@@ -78,6 +79,7 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
+    bound_arrow_batches(index.sparkSession)
     items = items.select(F.col("item_id").cast("long"), "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     found = []

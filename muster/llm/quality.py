@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from muster.llm.arrays import owners_of, tally
 from muster.llm.ftrl import Ftrl, SparseMatrix, SparseWeights, fit, sigmoid
 from muster.llm.samples import SAMPLE_ROWS, labelled_sample
+from muster.llm.tables import bound_arrow_batches
 from muster.llm.words import ALPHANUMERIC_OR_PUNCTUATION, ngram_hashes, split_words, text_chunks
 
 HASH_BITS = 20
@@ -48,6 +49,7 @@ def score_quality(docs: DataFrame, model: SparseWeights) -> DataFrame:
             logits = np.bincount(rows, weights[features] * values, len(chunk))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "score": sigmoid(logits)})
 
+    bound_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 

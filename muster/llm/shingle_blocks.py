@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.llm.arrays import bounds_of, starts_run, tally
 from muster.llm.batching import grouped_by_size
-from muster.llm.tables import row_key
+from muster.llm.tables import bound_arrow_batches, row_key
 from muster.llm.words import UNSPACED, ngram_hashes, split_words, text_chunks
 from muster.operators.joins import attach
 
@@ -80,6 +80,7 @@ def digest(shingles: np.ndarray) -> bytes:
 
 def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For every row: ``doc_id``, ``key``, its set's ``digest`` and ``n_shingles``, and its prefix in two parts."""
+    bound_arrow_batches(docs.sparkSession)
     shared_levels = docs.sparkSession.sparkContext.broadcast(_recurrence_levels(docs, similarity))
     threshold = similarity.exact_threshold
 

@@ -20,6 +20,16 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send text to Python 8 MB at a time, unless it has been given a size.
+
+    The default is eight times that, and a batch is held several times over, outside the heap that Spark manages.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 8 << 20)
+
+
 def row_key() -> Column:
     """A 64-bit key of a document. Unlike ``doc_id`` it is never null, and only true repeats share it."""
     return F.xxhash64("doc_id", "text")

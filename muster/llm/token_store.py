@@ -22,6 +22,7 @@ from muster.llm.batching import batches_of, rows_of
 from muster.llm.encoding import Encoder
 from muster.llm.files import file_folder, spread_over_tasks
 from muster.llm.shard_format import Shard, shard_bytes
+from muster.llm.tables import bound_arrow_batches
 from muster.llm.words import text_chunks
 from muster.operators.ordered import sum_before
 from muster.operators.pinning import pin_counted
@@ -50,6 +51,7 @@ def write_tokens(
         raise FileExistsError(f"{folder} already holds a token store")
     if end_id < 0:
         raise ValueError("end_id must not be negative")
+    bound_arrow_batches(spark)
     shards = file_folder(spark, f"{folder}/shards")
     tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 

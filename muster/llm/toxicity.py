@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from muster.functions.columns import named
 from muster.llm.arrays import bounds_of, owners_of, starts_run, tally
 from muster.llm.samples import SAMPLE_ROWS, labelled_sample
+from muster.llm.tables import bound_arrow_batches
 from muster.llm.words import ALPHANUMERIC, split_words, text_chunks
 from muster.operators.pinning import pin_measured
 from muster.sources.storage import scratch_folder
@@ -78,12 +79,13 @@ def score_toxicity(docs: DataFrame, cues: Cues, threshold: float = THRESHOLD) ->
     ``sentences`` locates the offence, as ``(start, end, score)`` in code points with exclusive ends: those that reach
     the threshold by themselves or, if only the document does, its worst ones. Null and wordless texts score 0.
     """
-    return docs.select("doc_id", _assessment(cues, threshold).alias("assessment")).select("doc_id", "assessment.*")
+    assessed = docs.select("doc_id", _assessment(docs, cues, threshold).alias("assessment"))
+    return assessed.select("doc_id", "assessment.*")
 
 
 def drop_toxic(docs: DataFrame, cues: Cues, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
-    return docs.where(_assessment(cues, threshold)["score"] < threshold)
+    return docs.where(_assessment(docs, cues, threshold)["score"] < threshold)
 
 
 class _Sentences:
@@ -152,13 +154,14 @@ def _occurrences(sample: DataFrame, hashes: np.ndarray) -> DataFrame:
     return sample.mapInArrow(find, "draw long, cue long, sentences long")
 
 
-def _assessment(cues: Cues, threshold: float) -> Column:
+def _assessment(docs: DataFrame, cues: Cues, threshold: float) -> Column:
     @F.arrow_udf("score double, sentences array<struct<start: long, end: long, score: double>>")
     def assess(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})])
         return pa.concat_arrays([_assess(chunk["text"], cues, threshold) for chunk in chunks])
 
-    return assess("text")
+    bound_arrow_batches(docs.sparkSession)
+    return assess(docs["text"])
 
 
 def _assess(texts: pa.Array, cues: Cues, threshold: float) -> pa.StructArray:

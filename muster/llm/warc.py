@@ -29,6 +29,7 @@ from muster.functions.columns import named
 from muster.llm.batching import batches_of, grouped_by_size, rows_of
 from muster.llm.files import FileFolder, file_folder, spread_over_tasks
 from muster.llm.seekable import SeekableReader, SeekableWriter
+from muster.llm.tables import bound_arrow_batches
 from muster.operators.joins import attach, size_checked
 from muster.sources.tables import table_path, write_table
 
@@ -84,6 +85,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout(), date
     null id is below any other. A record's id follows from page id and payload, so repeated rows share theirs. Spaces
     and control characters in a URL are percent-encoded. Records are dated now by default. Other columns are not read.
     """
+    bound_arrow_batches(pages.sparkSession)
     bundles = file_folder(pages.sparkSession, f"{folder}/bundles")
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")

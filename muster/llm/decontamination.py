@@ -75,7 +75,7 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     with at most ``slop`` other words among them; 0 asks for the exact phrase. Overlapping matches of an item are
     joined. ``start`` and ``end`` count words from 0, the end is exclusive, and ``key`` is the ``row_key``.
 
-    Null and wordless texts match nothing. Items that share an id, null included, count as one.
+    Null and wordless texts match nothing. A repeated item counts once, and ids may be null or shared.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
@@ -84,7 +84,7 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     found = []
     for block in range(blocks):
-        texts = items.where(F.pmod(F.xxhash64("item_id"), blocks) == block).toArrow()
+        texts = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
         shared = index.sparkSession.sparkContext.broadcast(texts)
         found.append(pin(_search(index, shared, window, slop)))
         shared.destroy()
@@ -130,9 +130,8 @@ class _Windows:
         return Spans(items, np.repeat(spans.start, copies), np.repeat(spans.end, copies)).merged()
 
 
-def _cut_windows(items: pa.Table, window: int) -> tuple[pa.Array, pa.Array, list[_Windows]]:
-    """The items' distinct ids and words, and their windows in terms of both."""
-    ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+def _cut_windows(items: pa.Table, window: int) -> tuple[pa.Array, list[_Windows]]:
+    """The items' distinct words, and their windows in terms of those."""
     words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
     numbered, lengths = words.strings().dictionary_encode(), np.diff(words.bounds)
     widths, windows = np.minimum(lengths, window), []
@@ -140,13 +139,13 @@ def _cut_windows(items: pa.Table, window: int) -> tuple[pa.Array, pa.Array, list
         rows = np.flatnonzero(widths == width)
         counts = lengths[rows] - width + 1
         places = ranges(words.bounds[rows], counts)[:, None] + np.arange(width)
-        windows.append(_Windows(numbered.indices.to_numpy()[places], np.repeat(ids.indices.to_numpy()[rows], counts)))
-    return ids.dictionary, numbered.dictionary, windows
+        windows.append(_Windows(numbered.indices.to_numpy()[places], np.repeat(rows, counts)))
+    return numbered.dictionary, windows
 
 
 def _search(index: DataFrame, items: Broadcast, window: int, slop: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, words, windows = _cut_windows(items.value, window)
+        words, windows = _cut_windows(items.value, window)
         for docs, terms, positions in (row for batch in batches for row in zip(*batch.columns)):
             doc_ids, keys, n_words = docs.values.flatten()
             segment = Segment(terms.values, positions.values, n_words.to_numpy())
@@ -156,7 +155,8 @@ def _search(index: DataFrame, items: Broadcast, window: int, slop: int) -> DataF
                 item, start, end = Spans(*map(np.concatenate, zip(*found))).merged()
                 row = segment.document_at(start)
                 origin = segment.document_bounds[row]
-                columns = [doc_ids.take(row), keys.take(row), item_ids.take(item), start - origin, end - origin]
+                item_ids = items.value["item_id"].take(item).combine_chunks()
+                columns = [doc_ids.take(row), keys.take(row), item_ids, start - origin, end - origin]
                 yield pa.record_batch(columns, ["doc_id", "key", "item_id", "start", "end"])
 
     return index.mapInArrow(search, _MATCHES)

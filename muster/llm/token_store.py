@@ -69,8 +69,9 @@ def write_tokens(
                 stream.write(data)
             yield name, place, len(chunk), len(ids), len(data)
 
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "text")
-    rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    # Where a row was read only serves to spread the copies of a much repeated row over several ranges.
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "spark_partition_id() AS split", "text")
+    rows = rows.repartitionByRange("doc_id", "tie", "split").sortWithinPartitions("doc_id", "tie")
     written = rows.mapInArrow(lambda batches: batches_of(write(batches), _WRITTEN), from_arrow_schema(_WRITTEN))
     written, count = pin_counted(written)
     manifest = sum_before(written, [], ["place"], F.col("n_tokens"), "start", at_most=count)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import named
 from muster.llm import decontamination, jaccard_join, mixing, quality, secret_scan, token_store, toxicity, warc
+from muster.llm.fingerprints import Fingerprinter
 from muster.llm.samples import held_out
 from muster.llm.shingle_blocks import Similarity
 from muster.llm.tables import read_corpus_table
@@ -69,6 +70,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's 128-byte fingerprint, by which it can be compared with texts that are no longer at hand."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return docs.select("doc_id", Fingerprinter().fingerprint("text").alias("fingerprint"))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of secrets of each known pattern, a digest of their spans, and all spans as text."""
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from muster.functions.columns import named
 from muster.operators.joins import attach, broadcast_if_small
@@ -36,22 +39,25 @@ def summarise_chains(links: DataFrame, member: str, link: str, **aggregates: str
     return of_one.unionByName(attach(labels, of_several, "group").drop("group"))
 
 
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS, at_most: int | None = None) -> DataFrame:
     """From edges ``(a, b)`` to pinned ``(node, component)``, where the label is one of the component's nodes.
 
-    Nodes without an edge to another node are left out. Each step deals the edges out evenly, ``task_rows`` to a task,
-    and merges every node into the node of lowest hash that any task can reach from it. That is at worst a neighbour,
-    which already shrinks any graph, chains included, by a constant factor. Edges are never dealt by node, and the
+    Nodes without an edge to another node are left out. Each step sorts the edges, cuts them into stretches of
+    ``task_rows``, and merges every node into the node of lowest hash that any stretch connects it to. That is at worst
+    a neighbour, which already shrinks any graph by a constant factor. A node's edges may span many stretches, and the
     rest is aggregates and many-to-one joins, so nodes of any degree are safe. Steps repeat until no edge is left.
+
+    ``at_most`` bounds the number of edges if they come from a pinned table. Otherwise they are pinned here.
     """
-    edges, count = pin_counted(_simple(edges))
+    edges, count = pin_counted(_simple(edges)) if at_most is None else (edges.where("a != b"), at_most)
     steps, nodes_at_most = [], 2 * count
     with scratch_folder(edges.sparkSession) as scratch:
         while count or not steps:
             tasks = 1 + count // task_rows
-            leaders = pin(_leaders(edges.repartition(tasks), seed=len(steps)))
+            in_order = edges.coalesce(tasks).sort("a", "b").coalesce(tasks)
+            leaders = pin(_leaders(in_order, task_rows, seed=len(steps)))
             steps.append(leaders)
-            # Edges survive a step only where they run between what different tasks could reach.
+            # Edges survive a step only where they run between what different stretches could reach.
             if tasks == 1:
                 break
             merged = attach(attach(edges, leaders.toDF("a", "leads_a"), "a"), leaders.toDF("b", "leads_b"), "b")
@@ -68,11 +74,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, leader)``, by a union-find over each partition on pairs of a node's hash and the node."""
+def _leaders(edges: DataFrame, task_rows: int, seed: int) -> DataFrame:
+    """``(node, leader)``, by a union-find over each stretch of edges, on pairs of a node's hash and the node."""
 
-    def lowest_within_reach(batches):
-        parent, node_type = {}, None
+    def lowest_within_reach(stretch):
+        parent = {}
 
         def root(node):
             while parent.setdefault(node, node) != node:
@@ -80,17 +86,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
                 node = parent[node]
             return node
 
-        for batch in batches:
-            node_type = batch["a"].type
-            for hash_a, a, hash_b, b in zip(*(column.to_pylist() for column in batch.columns)):
-                low, high = sorted((root((hash_a, a)), root((hash_b, b))))
-                parent[high] = low
-        if parent:
-            hashes, leaders = zip(*map(root, parent))
-            nodes = pa.array([node for _, node in parent], node_type)
-            yield pa.record_batch({"node": nodes, "hash": pa.array(hashes), "leader": pa.array(leaders, node_type)})
+        for hash_a, a, hash_b, b in stretch:
+            low, high = sorted((root((hash_a, a)), root((hash_b, b))))
+            parent[high] = low
+        return [node for _, node in parent], *zip(*map(root, parent))
+
+    def propose(batches):
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while stretch := list(islice(rows, task_rows)):
+            yield pa.record_batch(list(map(pa.array, lowest_within_reach(stretch), layout.types)), schema=layout)
 
     hashed = edges.selectExpr(f"xxhash64({seed}, a) AS hash_a", "a", f"xxhash64({seed}, b) AS hash_b", "b")
     schema = hashed.select("a", "hash_b", "b").toDF("node", "hash", "leader").schema
-    proposals = hashed.mapInArrow(lowest_within_reach, schema)
-    return proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+    layout = to_arrow_schema(schema)
+    return hashed.mapInArrow(propose, schema).groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))

@@ -12,7 +12,7 @@ from muster.functions import json_text
 from muster.functions.columns import named
 from muster.functions.text import flag
 from muster.operators.ordered import sum_before
-from muster.operators.pinning import pin_counted
+from muster.operators.pinning import packed, pin_counted
 from muster.schemas import ENTITIES
 
 UNROUTED = "unrouted"
@@ -63,13 +63,14 @@ def inspect_bodies(payloads: DataFrame) -> DataFrame:
 def take_inventory(payloads: DataFrame, manifest: DataFrame, entities: Sequence[str] = ENTITIES) -> Inventory:
     """Route and inspect the payloads of some entities and those of none. One that landed twice counts once.
 
-    ``read_payloads`` tells copies apart by their place in the table. Payloads from elsewhere are made distinct first.
+    ``number_copies`` tells copies apart by their place in the files. Payloads from elsewhere are made distinct first.
     """
     if "copy" not in payloads.columns:
         payloads = payloads.distinct().withColumn("copy", F.xxhash64(*payloads.columns))
     routed = route_feeds(payloads, manifest, keep_unrouted=True).where(F.col("entity").isin(*entities, UNROUTED))
     chunks = inspect_bodies(routed).groupBy("payload_id", "cycle_no", "url", "entity", "started_at", "state", "records")
-    return Inventory(payloads, *pin_counted(chunks.agg(*named(copy="min(copy)"))))
+    chunks, count = pin_counted(chunks.agg(*named(copy="min(copy)")))
+    return Inventory(payloads, packed(chunks, count), count)
 
 
 def scan_catalog(inventory: Inventory) -> DataFrame:

@@ -11,6 +11,8 @@ from muster.functions.columns import named
 from muster.sources.storage import shared_folder
 from muster.sources.tables import write_table
 
+PARTITION_ROWS = 50_000
+
 
 def pin(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Cut the rows' lineage with a checkpoint in shared storage, or with a table in the given scratch folder.
@@ -34,3 +36,8 @@ def pin_measured(rows: DataFrame, scratch: str | None = None, **aggregates: str)
 def pin_counted(rows: DataFrame, scratch: str | None = None) -> tuple[DataFrame, int]:
     pinned, measured = pin_measured(rows, scratch, rows_pinned="count(*)")
     return pinned, measured["rows_pinned"]
+
+
+def packed(rows: DataFrame, count: int) -> DataFrame:
+    """Pinned, narrow rows in no more partitions than their count calls for. A filter leaves many nearly empty ones."""
+    return rows.coalesce(1 + count // PARTITION_ROWS)

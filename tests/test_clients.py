@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from muster.operators.client_merge import explain_matches, match_clients
+from muster.operators.cycle import CycleCodes, joint_runs, match_client_cycles
 from muster.plans import clients as jobs
 from muster.schemas import CLIENT_VALUES
 from tests import one_by_one
@@ -115,6 +116,44 @@ def test_more_contested_records_than_a_task_may_take(spark, documents, feed):
     assert matches(spark, documents, feed, task_rows=50) == list(one_by_one.match_clients(documents, feed))
 
 
+def landings_of_feeds(documents, feeds):
+    documents, landed = dict(documents), []
+    for feed in feeds:
+        ids = [client_id for client_id, _ in one_by_one.match_clients(documents, feed)]
+        documents |= {client_id: document for client_id, (_, document) in zip(ids, feed)}
+        landed += ids
+    return landed
+
+
+def test_cycles_are_joined_only_where_that_changes_no_match():
+    rng, joined = random.Random(0), 0
+    for seed in range(20_000):
+        documents, _ = colliding(seed, ids=5, records=0)
+        feeds = [colliding(rng.random(), ids=7, records=rng.randrange(1, 4))[1] for _ in range(4)]
+        codes = [[code for code, _ in feed] for feed in feeds]
+        runs = joint_runs(
+            [
+                CycleCodes(no, max(0, 0, *filter(None, some)), None in some, any(not c or c < 0 for c in some))
+                for no, some in enumerate(codes)
+            ]
+        )
+        together = [sum(feeds[first : last + 1], []) for first, last in runs]
+        assert landings_of_feeds(documents, together) == landings_of_feeds(documents, feeds)
+        joined += len(feeds) - len(runs)
+    assert joined > 20_000
+
+
+def test_a_code_names_the_id_that_an_earlier_cycle_generated(spark):
+    feeds = [[(5, 1), (None, 2)], [(5, 1), (None, 3)], [(6, 4), (0, 2), (9, 3)], [(2, 4), (0, 7)]]
+    records = spark.createDataFrame(
+        [(no, (no, seq), *record) for no, feed in enumerate(feeds) for seq, record in enumerate(feed)],
+        "cycle_no bigint, arrival struct<cycle_no: bigint, seq: bigint>, code_number bigint, doc_number bigint",
+    )
+    matched = match_client_cycles(records, spark.createDataFrame([], "client_id bigint, doc_number bigint"))
+    ids = [row.client_id for row in matched.sort("arrival").collect()]
+    assert ids == [5, 6, 5, 7, 6, 10, 7, 6, 11] == landings_of_feeds({}, feeds)
+
+
 def jobs_to_match_a_chain(spark, clients, task_rows):
     """Each client asks for the document that its predecessor has just given up, so all form one group."""
     ids = spark.range(1, clients + 1)

@@ -29,11 +29,13 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.parquet(table_path(folder, table))
 
 
+def number_copies(payloads: DataFrame) -> DataFrame:
+    """Give payloads that come straight from files a ``copy`` number, which differs between rows of the same one."""
+    return payloads.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS copy")
+
+
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed payloads, with a ``copy`` number that differs between rows of the same payload."""
-    return read_table(spark, folder, "api_payloads").selectExpr(
-        "*", "xxhash64(_metadata.file_path, _metadata.row_index) AS copy"
-    )
+    return number_copies(read_table(spark, folder, "api_payloads"))
 
 
 def read_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

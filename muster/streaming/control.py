@@ -45,13 +45,22 @@ class MergedTable:
         return Snapshots(self.spark, f"{self.out}/snapshots", replaced=["whole"])
 
 
-def start(writer: DataStreamWriter, out: str, interval_seconds: int | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, out: str, interval_seconds: int | None) -> StreamingQuery:
     """Start a stream that keeps its progress under ``out``.
 
-    It polls at the given interval. Without one, it works through what has landed and then stops.
+    It polls at the given interval. Without one, it works through what has landed and then stops. A stream keeps the
+    number of state stores that it first starts with: one per shuffle partition if those are configured, else per core.
     """
     trigger = {"processingTime": f"{interval_seconds} seconds"} if interval_seconds else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out}/progress").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{out}/progress").trigger(**trigger)
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        return writer.start()
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(setting)
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:

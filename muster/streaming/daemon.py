@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from muster.plans.resumable import ResumableSync
 from muster.settings import SyncSettings
-from muster.sources.tables import stream_table
+from muster.sources.tables import number_copies, stream_table
 from muster.streaming.control import start
 
 
@@ -21,7 +21,7 @@ def start_sync_daemon(
     whether Spark repeats a micro-batch or it was delivered twice. Read the results with ``ResumableSync``.
     """
     if payloads is None:
-        payloads = stream_table(spark, settings.data_dir, "api_payloads")
+        payloads = number_copies(stream_table(spark, settings.data_dir, "api_payloads"))
     sync = ResumableSync(spark, settings)
     writer = payloads.writeStream.foreachBatch(lambda arrived, _: sync.catch_up(arrived))
-    return start(writer, settings.out_dir, None if drain else settings.interval_seconds)
+    return start(spark, writer, settings.out_dir, None if drain else settings.interval_seconds)

@@ -38,7 +38,7 @@ def start_payload_intake(
             write_table(_add_up(read_intake_counts(spark, out), routed, quarantine), folder, "counts")
 
     writer = once_each(payloads, "payload_id").writeStream
-    return start(writer.foreachBatch(into_snapshots(_snapshots(spark, out), take_in)), out, interval_seconds)
+    return start(spark, writer.foreachBatch(into_snapshots(_snapshots(spark, out), take_in)), out, interval_seconds)
 
 
 def read_intake_counts(spark: SparkSession, out: str) -> DataFrame:

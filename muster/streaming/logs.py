@@ -24,7 +24,7 @@ def start_log_masking(logs: DataFrame, out: str, interval_seconds: int | None =
     """Append each record once, as a masked line. Nothing unmasked reaches a shuffle, the state or the output."""
     lines = once_each(logs.select("log_id", mask_fields(log_line()).alias("line")), "log_id")
     writer = lines.writeStream.format("parquet").option("path", table_path(out, "masked_logs"))
-    return start(writer, out, interval_seconds)
+    return start(logs.sparkSession, writer, out, interval_seconds)
 
 
 def read_masked_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -47,7 +47,7 @@ def start_error_windows(logs: DataFrame, out: str, interval_seconds: int | None
         .selectExpr("window.start AS window_start", "logger", *totals)
     )
     store = _window_table(logs.sparkSession, out).sink(lambda changed: changed)
-    return start(windows.writeStream.outputMode("update").foreachBatch(store), out, interval_seconds)
+    return start(logs.sparkSession, windows.writeStream.outputMode("update").foreachBatch(store), out, interval_seconds)
 
 
 def read_error_windows(spark: SparkSession, out: str) -> DataFrame:

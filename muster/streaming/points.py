@@ -38,7 +38,7 @@ def start_latest_points(
         )
 
     store = MergedTable(feed.sparkSession, out, _POINTS, _merge).sink(sightings)
-    return start(feed.writeStream.foreachBatch(store), out, interval_seconds)
+    return start(feed.sparkSession, feed.writeStream.foreachBatch(store), out, interval_seconds)
 
 
 def read_latest_points(spark: SparkSession, out: str) -> DataFrame:

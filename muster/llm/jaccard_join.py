@@ -5,7 +5,8 @@ block. A block is cut into slices of bounded size, a tile is one slice or two, a
 similar pairs. Nothing is capped or sampled; the result is exact but for collisions of 64-bit shingle hashes.
 
 Groups need only enough links to connect them. So each slice is first joined with itself, and after that no tile is
-formed from two slices of a block's largest group. A crowd of near copies costs linear, not quadratic work.
+formed from two slices of a block's largest group. Of a crowd of near copies, only the few that have not joined that
+group by then are compared with all the others.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from muster.sources.storage import scratch_folder
 # A slice holds about this many sets or this many shingles, whichever it reaches first.
 SLICE_SETS = 256
 SLICE_SHINGLES = 500_000
-# About this many members of a block visit all its slices, which ties the slices' groups together early.
+# A block's most typical member and about this many others visit all its slices, which ties their groups together.
 _GO_BETWEENS = 8
 
 _LINKS = pa.schema({"a": pa.binary(), "b": pa.binary(), "similarity": pa.float64()})
@@ -133,7 +134,8 @@ class _Join:
 
 def _components(join: _Join, scratch: str) -> DataFrame:
     """``(digest, component)`` for each set that has a link."""
-    sizes = join.members.groupBy("block").agg(*named(sets="count(*)", slices=_slices("true")))
+    centre = "max(struct(reach / n_shingles, key)).key"
+    sizes = join.members.groupBy("block").agg(*named(sets="count(*)", slices=_slices("true"), centre=centre))
     split, count = pin_counted(sizes.where("slices > 1"))
     split = broadcast_if_small(split, count)
     links = pin(join.links(_within_slices(attach(join.members, split, "block")), spanning=True), scratch)
@@ -155,8 +157,8 @@ def _slices(condition: str) -> str:
 
 
 def _within_slices(members: DataFrame) -> DataFrame:
-    """One tile per slice. ``sets`` and ``slices`` are null for a block that is a single slice."""
-    visits_all = f"pmod(xxhash64(key, block), sets) < {_GO_BETWEENS}"
+    """One tile per slice. ``sets``, ``slices`` and ``centre`` are null for a block that is a single slice."""
+    visits_all = f"key = centre OR pmod(xxhash64(key, block), sets) < {_GO_BETWEENS}"
     slices = f"if({visits_all}, sequence(0, slices - 1), array(coalesce(pmod(key, slices), 0)))"
     placed = members.withColumn("side", F.explode(F.expr(slices)))
     return placed.withColumn("tile", F.array("block", "side"))

@@ -30,6 +30,7 @@ from muster.llm.batching import grouped_by_size
 from muster.llm.tables import bound_arrow_batches, row_key
 from muster.llm.words import UNSPACED, ngram_hashes, split_words, text_chunks
 from muster.operators.joins import attach
+from muster.operators.pinning import pin
 
 # Recurring shingles are counted in 2 ** SLOT_BITS slots. The counts decide the cost of a join, never its result.
 SLOT_BITS = 22
@@ -38,7 +39,8 @@ _RECURRENCES, _STRETCH = 3, 1 << 21
 # Prefixes are extended for this many witnesses, and for one more per so many shingles of a set.
 _WITNESSES, _SHINGLES_PER_WITNESS = 3, 50
 
-_SKETCHES = "doc_id long, key long, digest binary, n_shingles long, rare array<long>, recurring array<long>"
+_SKETCHES = """
+    doc_id long, key long, digest binary, n_shingles long, n_rare long, rare array<long>, recurring array<long>"""
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,7 @@ def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
                     "key": chunk["key"],
                     "digest": [digest(shingles) for shingles in sets],
                     "n_shingles": [len(shingles) for shingles in sets],
+                    "n_rare": [len(shingles) for shingles in rare],
                     "rare": _as_lists(rare),
                     "recurring": _as_lists(recurring),
                 }
@@ -109,12 +112,17 @@ def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def assign_blocks(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct ``(block, key, n_shingles)``, such that any two similar sets share a block. One row stands for a set."""
-    sets = sketches.groupBy("digest", "n_shingles")
+    """Distinct ``(block, key, n_shingles, reach)``, such that any two similar sets share a block.
 
-    def postings(part: str) -> DataFrame:
+    One row stands for all with its set. ``reach`` bounds its overlap with any similar set, which cannot hold any of
+    its shingles before the first that calls it. It is left out of a block whose smallest set needs more than that.
+    """
+    sets = sketches.groupBy("digest", "n_shingles", "n_rare")
+
+    def postings(part: str, skipped: str) -> DataFrame:
         distinct = sets.agg(*named(key="min(key)", prefix=f"first({part})"))
-        return distinct.selectExpr("explode(prefix) AS shingle", "key", "n_shingles")
+        exploded = distinct.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        return exploded.selectExpr("shingle", "key", "n_shingles", f"n_shingles - {skipped} - place AS reach")
 
     # Nearly all rare shingles have a single holder and none is hot, so one sort does. A holder that is too far in
     # size from the next smaller and the next larger one is similar to no other.
@@ -123,19 +131,24 @@ def assign_blocks(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     size, smaller, larger = F.col("n_shingles"), F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
     has_peer = (whole * smaller >= part * size) | (whole * size >= part * larger)
     first = F.first("key").over(by_size.rowsBetween(Window.unboundedPreceding, 0))
-    by_rare = postings("rare").withColumns({"block": first, "has_peer": has_peer}).where("has_peer")
+    by_rare = postings("rare", skipped="0").withColumns({"block": first, "has_peer": has_peer}).where("has_peer")
 
-    recurring = postings("recurring")
+    recurring = postings("recurring", skipped="n_rare")
     hosts = recurring.groupBy("shingle").agg(*named(block="min(key)", holders="count(*)")).where("holders > 1")
     by_recurring = attach(recurring, hosts, "shingle", how="inner")
-    calls = by_rare.unionByName(by_recurring, allowMissingColumns=True).groupBy("block", "key", "n_shingles").count()
+    calls = by_rare.unionByName(by_recurring, allowMissingColumns=True).groupBy("block", "key", "n_shingles")
+    calls = calls.agg(*named(count="count(*)", reach="max(reach)"))
 
     least_overlap = f"(n_shingles * {part} + {whole - 1}) div {whole}"
     witnesses = F.expr(f"least({least_overlap}, {_WITNESSES} + {least_overlap} div {_SHINGLES_PER_WITNESS})")
     of_set = Window.partitionBy("key")
     all_calls, weaker_calls = F.sum("count").over(of_set), F.sum("count").over(of_set.orderBy("count", "block"))
     needed = (all_calls >= witnesses) & (2 * weaker_calls >= witnesses)
-    return calls.withColumn("needed", needed).where("needed").select("block", "key", "n_shingles")
+    members = calls.withColumns({"needed": needed, "reach": F.max("reach").over(of_set)}).where("needed")
+    members = pin(members.select("block", "key", "n_shingles", "reach"))
+    smallest = members.groupBy("block").agg(*named(smallest="min(n_shingles)"))
+    reaches = f"reach * {whole + part} >= (n_shingles + smallest) * {part}"
+    return attach(members, smallest, "block").where(reaches).drop("smallest")
 
 
 def _recurrence_levels(docs: DataFrame, similarity: Similarity) -> np.ndarray:

@@ -4,9 +4,9 @@ A plain window sorts each group in one task, and one owner or worker can hold a
 than ``WINDOW_ROWS`` rows are range-partitioned into slices of even size. Each slice is scanned on its own, then
 corrected by what the group's earlier slices add up to.
 
-All functions need an order without ties. Their ``at_most`` is a bound on the number of rows that the caller has
-already established. Unless it rules large groups out, they are found by a first pass over the key columns alone, so
-the rows must be the same each time they are computed. Only the rows of large groups are pinned.
+All functions need an order without ties. Large groups are found by a first pass over the key columns alone, and only
+their rows are pinned. ``at_most`` makes that pass cheaper. It is either a bound on the number of rows, which may rule
+large groups out, or a table that is cheaper to read and whose groups are at least as large, such as the rows' source.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from muster.operators.pinning import pin, pin_counted
 WINDOW_ROWS = 100_000
 
 Names = Sequence[str]
+Bound = int | DataFrame | None
 
 
 class _Fold(NamedTuple):
@@ -37,21 +38,17 @@ _MAX = _Fold(F.max, F.greatest)
 _MIN = _Fold(F.min, F.least)
 
 
-def number_rows(rows: DataFrame, by: Names, order: Names, name: str, at_most: int | None = None) -> DataFrame:
+def number_rows(rows: DataFrame, by: Names, order: Names, name: str, at_most: Bound = None) -> DataFrame:
     """Number each group's rows from 1."""
     return sum_before(rows, by, order, F.lit(1), name, at_most).withColumn(name, F.expr(f"{name} + 1"))
 
 
-def sum_before(
-    rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: int | None = None
-) -> DataFrame:
+def sum_before(rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: Bound = None) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows; 0 if there are none."""
     return _scan(rows.withColumn(name, value), by, order, name, _SUM, at_most)
 
 
-def max_before(
-    rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: int | None = None
-) -> DataFrame:
+def max_before(rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: Bound = None) -> DataFrame:
     """Add the greatest ``value`` of the group's earlier rows.
 
     For a value that starts with the order columns, that is the nearest earlier one that is not null.
@@ -59,20 +56,19 @@ def max_before(
     return _scan(rows.withColumn(name, value), by, order, name, _MAX, at_most)
 
 
-def min_after(
-    rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: int | None = None
-) -> DataFrame:
+def min_after(rows: DataFrame, by: Names, order: Names, value: Column, name: str, at_most: Bound = None) -> DataFrame:
     """Add the least ``value`` of the group's later rows: the mirror image of ``max_before``."""
     return _scan(rows.withColumn(name, value), by, [F.desc(column) for column in order], name, _MIN, at_most)
 
 
-def split_by_size(rows: DataFrame, by: Names, limit: int, at_most: int | None) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(rows: DataFrame, by: Names, limit: int, at_most: Bound) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that have at most ``limit``, and those of the others if there are any."""
-    if at_most is not None and at_most <= limit:
+    if isinstance(at_most, int) and at_most <= limit:
         return rows, None
+    counted = at_most if isinstance(at_most, DataFrame) else rows
     if not by:
-        return (rows.where("false"), rows) if rows.count() > limit else (rows, None)
-    sizes = rows.groupBy(*by).count().where(f"count > {limit}")
+        return (rows.where("false"), rows) if counted.count() > limit else (rows, None)
+    sizes = counted.groupBy(*by).count().where(f"count > {limit}")
     large, count = pin_counted(sizes.select(F.struct(*by).alias("_group")))
     if not count:
         return rows, None
@@ -81,7 +77,7 @@ def split_by_size(rows: DataFrame, by: Names, limit: int, at_most: int | None) -
 
 
 def _scan(
-    rows: DataFrame, by: Names, order: Sequence[str | Column], name: str, fold: _Fold, at_most: int | None
+    rows: DataFrame, by: Names, order: Sequence[str | Column], name: str, fold: _Fold, at_most: Bound
 ) -> DataFrame:
     """Replace the column ``name`` by its aggregate over the group's earlier rows."""
     small, large = split_by_size(rows, by, WINDOW_ROWS, at_most)

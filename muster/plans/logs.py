@@ -48,7 +48,8 @@ def log_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_cycle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's sync runs: how long they took, whether they finished, and how many in a row have failed."""
     events = named(starts=f"message = '{STARTED}'", finishes=f"message = '{FINISHED}'", is_error="level = 'ERROR'")
-    records = read_table(spark, data_dir, "sync_logs").select("worker", *_LOG_ORDER, *events).distinct()
+    logs = read_table(spark, data_dir, "sync_logs")
+    records = logs.select("worker", *_LOG_ORDER, *events).distinct()
     totals = {
         "started_at": "min(ts)",
         "ended_at": "max(ts)",
@@ -57,7 +58,7 @@ def log_cycle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "finished": "any(finishes)",
     }
     runs = (
-        sum_before(records, ["worker"], _LOG_ORDER, F.expr("int(starts)"), "started")
+        sum_before(records, ["worker"], _LOG_ORDER, F.expr("int(starts)"), "started", at_most=logs)
         .withColumn("run_no", F.expr("started + int(starts)"))
         .where("run_no > 0")
         .groupBy("worker", "run_no")
@@ -65,22 +66,22 @@ def log_cycle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     if_good = F.expr("IF(finished AND errors = 0, run_no, NULL)")
     streak = F.col("run_no") - F.coalesce(if_good, "last_good", F.lit(0))
-    traced = max_before(runs, ["worker"], ["run_no"], if_good, "last_good")
+    traced = max_before(runs, ["worker"], ["run_no"], if_good, "last_good", at_most=logs.where(logs.message == STARTED))
     return traced.select("start_log_id", "worker", *totals, streak.alias("failing_streak"))
 
 
 def log_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the batches and records that workers sent and rolled back, per entity."""
+    logs = read_table(spark, data_dir, "sync_logs")
     events = (
-        read_table(spark, data_dir, "sync_logs")
-        .where(F.col("message").rlike(f"{_SENT}|{_ROLLED_BACK}"))
+        logs.where(F.col("message").rlike(f"{_SENT}|{_ROLLED_BACK}"))
         .withColumn("words", F.split("message", " "))
         .select("worker", *_LOG_ORDER, *named(batch="words[1]", entity="words[3]", size="bigint(get(words, 6))"))
         .distinct()
     )
     event = F.expr("struct(ts, log_id, batch, entity, size IS NULL AS is_rollback)")
     return (
-        min_after(events, ["worker"], _LOG_ORDER, event, "next")
+        min_after(events, ["worker"], _LOG_ORDER, event, "next", at_most=logs)
         .where("size IS NOT NULL")
         .withColumn("undone", F.expr("next.is_rollback AND next.batch = batch AND next.entity = entity"))
         .groupBy(*named(log_date="CAST(ts AS date)"), "entity")
@@ -104,7 +105,7 @@ def approx_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = "percentile_approx(micros, array(0.5, 0.95, 0.99), 10000)"
     percentiles = {f"p{p}_micros": f"{quantiles}[{index}]" for index, p in enumerate((50, 95, 99))}
     return (
-        min_after(records, ["worker"], _LOG_ORDER, F.expr("IF(is_warning, NULL, ts)"), "done_at")
+        min_after(records, ["worker"], _LOG_ORDER, F.expr("IF(is_warning, NULL, ts)"), "done_at", at_most=logs)
         .where("entity != '' AND done_at IS NOT NULL")
         .withColumn("micros", F.expr("(done_at - ts) DIV INTERVAL '0.000001' SECOND"))
         .groupBy(*named(log_date="CAST(ts AS date)"), "entity")

@@ -64,7 +64,7 @@ def serial_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = read_table(spark, data_dir, "site_master")
     used = sites.select("client_id", integer("serial").alias("number")).dropna().distinct()
     return (
-        max_before(used, ["client_id"], ["number"], F.col("number"), "previous")
+        max_before(used, ["client_id"], ["number"], F.col("number"), "previous", at_most=sites)
         .where("number > previous + 1")
         .select("client_id", *named(gap_start="previous + 1", gap_end="number - 1", missing="number - previous - 1"))
     )

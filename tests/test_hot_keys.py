@@ -34,6 +34,7 @@ def test_running_aggregates_equal_plain_windows(skewed, by, window_rows, monkeyp
         (number_rows(skewed, by, ["place"], "result"), F.row_number().over(group)),
         (sum_before(skewed, by, ["place"], value, "result"), F.zeroifnull(F.sum(value).over(before))),
         (max_before(skewed, by, ["place"], value, "result"), F.max(value).over(before)),
+        (max_before(skewed, by, ["place"], value, "result", at_most=skewed.union(skewed)), F.max(value).over(before)),
         (min_after(skewed, by, ["place"], value, "result"), F.min(value).over(after)),
     ]:
         assert scanned.columns == [*skewed.columns, "result"]

@@ -91,3 +91,9 @@ def test_an_archive_is_never_overwritten(spark, pages, archive):
 
 def test_empty_table(spark, tmp_path):
     assert archive_pages(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_what_a_lost_task_left_behind_is_never_read(spark, pages, tmp_path):
+    (tmp_path / "bundles").mkdir()
+    (tmp_path / "bundles" / "unfinished.warc.zst").write_bytes(b"cut off on purpose")
+    assert read_records(write_archive(frame(spark, pages, PAGES), str(tmp_path)), str(tmp_path)).count() == len(pages)

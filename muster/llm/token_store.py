@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from muster.llm.batching import batches_of, rows_of
 from muster.llm.encoding import Encoder
-from muster.llm.files import file_folder, spread_over_tasks
+from muster.llm.files import file_folder
 from muster.llm.shard_format import Shard, shard_bytes
 from muster.llm.tables import bound_arrow_batches
 from muster.llm.words import text_chunks
@@ -31,6 +31,8 @@ from muster.sources.tables import table_path, write_table
 
 # A shard holds the ids of about this much text.
 SHARD_TEXT_BYTES = 4 << 20
+# A reading task decodes about this many bytes of shards.
+TASK_BYTES = 16 << 20
 
 _MANIFEST = "shard string, start long, n_docs long, n_tokens long, n_bytes long"
 _WRITTEN = pa.schema({"shard": pa.string(), **dict.fromkeys(("place", "n_docs", "n_tokens", "n_bytes"), pa.int64())})
@@ -73,7 +75,8 @@ def write_tokens(
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "spark_partition_id() AS split", "text")
     rows = rows.repartitionByRange("doc_id", "tie", "split").sortWithinPartitions("doc_id", "tie")
     written = rows.mapInArrow(lambda batches: batches_of(write(batches), _WRITTEN), from_arrow_schema(_WRITTEN))
-    written, count = pin_counted(written)
+    # A task yields only a few rows. They are gathered first, or each task would leave a tiny checkpoint file.
+    written, count = pin_counted(written.repartition("place").coalesce(spark.sparkContext.defaultParallelism))
     manifest = sum_before(written, [], ["place"], F.col("n_tokens"), "start", at_most=count)
     return write_table(manifest.select("shard", "start", "n_docs", "n_tokens", "n_bytes"), folder, "manifest")
 
@@ -105,5 +108,7 @@ def read_documents(manifest: DataFrame, folder: str, with_ids: bool = True) -> D
                 columns["ids"] = pa.ListArray.from_arrays(shard.bounds, ids.view(np.int32))
             yield pa.record_batch(columns)
 
-    listed = spread_over_tasks(manifest.select("shard", "start"), "shard")
+    stored = manifest.agg(F.sum("n_bytes")).first()[0] or 0
+    tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, stored // TASK_BYTES)
+    listed = manifest.select("shard", "start").repartition(tasks)
     return listed.mapInArrow(read, f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS)

@@ -16,31 +16,32 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import named
 from muster.operators.joins import attach, broadcast_if_small, size_checked
-from muster.operators.pinning import pin, pin_measured
+from muster.operators.pinning import pin, pin_counted, pin_measured
 
 ALLOW, BLOCK = "allow", "block"
 
 # Host, path and query, after the first "://".
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _RULES = "tokens array<string>, verdict string, support double, confidence double"
+# A basket holds this many tokens for each token that a rule may have.
+_CHUNK_TOKENS = 3
 
 
 @dataclass(frozen=True)
 class Mining:
-    """Which rules to keep. Support is a share of the labelled URLs, and at least ``min_urls`` of them.
+    """Which rules to keep: those of up to ``rule_tokens`` tokens with enough support and confidence.
 
-    FP-growth lists every subset of a frequent combination, so it is given only the ``basket_tokens`` most telling
-    tokens of each URL. Rules are matched against all tokens.
+    Support is a share of the labelled URLs, and at least ``min_urls`` of them.
     """
 
     min_support: float = 0.005
     min_urls: int = 3
     min_confidence: float = 0.95
-    basket_tokens: int = 8
+    rule_tokens: int = 3
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_support <= 1 and 0 < self.min_confidence <= 1 and self.basket_tokens > 0):
-            raise ValueError("support and confidence must be above 0 and at most 1, and basket_tokens positive")
+        if not (0 < self.min_support <= 1 and 0 < self.min_confidence <= 1 and self.rule_tokens > 0):
+            raise ValueError("support and confidence must be above 0 and at most 1, and rule_tokens positive")
 
 
 def url_host(url: Column) -> Column:
@@ -85,47 +86,43 @@ def apply_list(urls: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Rules ``(tokens, verdict, support, confidence)`` from the distinct rows of ``(url, verdict)``.
+    """Rules ``(tokens, verdict, support, confidence)`` from all tokens of the distinct rows of ``(url, verdict)``.
+
+    FP-growth proposes the combinations, and matching them against the URLs gives their exact counts. A rule is dropped
+    if it is no more confident than one with a token fewer. Of tokens that occur in exactly the same URLs, the first in
+    the alphabet stands for all. A rule's tokens are listed rarest first.
 
-    A rule is dropped if it is no more confident than one with a token fewer. Its tokens are listed rarest first.
     Rows whose verdict is neither ``allow`` nor ``block`` are ignored. Too few rows give no rules.
     """
     examples = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    examples, overall = pin_measured(examples, urls="count(*)", blocked=f"avg(int(verdict = '{BLOCK}'))")
-    if overall["urls"] < max(mining.min_urls, 1):
+    examples, total = pin_counted(examples)
+    least_urls = max(mining.min_support * total, mining.min_urls, 1)
+    held = examples.select("url", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
+    frequent = size_checked(_frequent_tokens(held, least_urls))
+    baskets, n_baskets = pin_counted(_baskets(attach(held, frequent, "token", how="inner"), mining.rule_tokens))
+    if n_baskets < least_urls:
         return labelled.sparkSession.createDataFrame([], _RULES)
-    least_urls = max(mining.min_support * overall["urls"], mining.min_urls - 0.5)
-
-    held = examples.select("url", "verdict", F.explode_outer(url_tokens(F.col("url"))).alias("token"))
-    telling = f"abs(avg(int(verdict = '{BLOCK}')) - {overall['blocked']}D)"
-    frequent = held.groupBy("token").agg(*named(urls="count(*)", telling=telling)).where(F.col("urls") >= least_urls)
-    frequent = size_checked(frequent)
-    ranked = "sort_array(collect_list(struct(-telling, token)) FILTER (WHERE urls IS NOT NULL)).token"
-    baskets = attach(held, frequent, "token").groupBy("url", "verdict")
-    baskets = baskets.agg(*named(items=f"array_append(slice({ranked}, 1, {mining.basket_tokens}), verdict)"))
 
-    growth = FPGrowth(minSupport=least_urls / overall["urls"], minConfidence=mining.min_confidence)
-    rules = growth.fit(pin(baskets.select("items"))).associationRules
-    rules = rules.select(*named(tokens="sort_array(antecedent)", verdict="consequent[0]"), "support", "confidence")
-    return pin(_without_redundant(pin(rules.where(F.col("verdict").isin(ALLOW, BLOCK))), frequent))
+    itemsets = FPGrowth(minSupport=(least_urls - 0.5) / n_baskets).fit(baskets).freqItemsets
+    proposed = _proposals(itemsets.where(F.size("items") <= mining.rule_tokens + 1), frequent)
+    rules = (
+        _fitting(examples.withColumnRenamed("verdict", "label"), proposed)
+        .groupBy("tokens", "verdict")
+        .agg(*named(agreeing="count_if(label = verdict)", holders="count(*)"))
+        .where(F.col("agreeing") >= least_urls)
+        .select("tokens", "verdict", *named(support=f"agreeing / {total}", confidence="agreeing / holders"))
+    )
+    return pin(_without_redundant(pin(rules.where(F.col("confidence") >= mining.min_confidence))))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``(url, tokens, verdict, confidence)`` of the best rule for each distinct ``url`` that holds all of one's tokens.
 
-    The rules are inverted by their rarest token, so a URL meets only those that it is likely to fit. The most confident
-    rule wins, then the best supported, then ``block``.
+    The most confident rule wins, then the best supported, then ``block``.
     """
-    inverted = size_checked(rules.withColumn("token", F.col("tokens")[0]))
-    return (
-        urls.select("url", url_tokens(F.col("url")).alias("held"))
-        .withColumn("token", F.explode("held"))
-        .join(inverted, "token")
-        .where("forall(tokens, token -> array_contains(held, token))")
-        .groupBy("url")
-        .agg(*named(best="max(struct(confidence, support, verdict, tokens))"))
-        .select("url", "best.tokens", "best.verdict", "best.confidence")
-    )
+    best = named(best="max(struct(confidence, support, verdict, tokens))")
+    matched = _fitting(urls.select("url"), rules).groupBy("url").agg(*best)
+    return matched.select("url", "best.tokens", "best.verdict", "best.confidence")
 
 
 def judge_urls(pages: DataFrame, entries: DataFrame, rules: DataFrame | None = None) -> DataFrame:
@@ -153,13 +150,50 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _without_redundant(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+def _frequent_tokens(held: DataFrame, least_urls: float) -> DataFrame:
+    """``(token, urls)``, with one token for each set of holders, so that a site's fixed template counts once."""
+    counted = held.groupBy("token").agg(*named(urls="count(*)", holders="bit_xor(xxhash64(url, verdict))"))
+    alike = counted.where(F.col("urls") >= least_urls).groupBy("urls", "holders")
+    return alike.agg(*named(token="min(token)")).select("token", "urls")
+
+
+def _baskets(held: DataFrame, rule_tokens: int) -> DataFrame:
+    """Short baskets of ``items``, such that any ``rule_tokens`` tokens of a URL share one with its verdict.
+
+    FP-growth lists every subset of a frequent basket, which is exponential in its length. So a URL's tokens are cut
+    into chunks, and each choice of ``rule_tokens`` chunks is a basket. A URL with no more chunks is a single basket.
+    """
+    chosen = held.groupBy("url", "verdict").agg(*named(tokens="sort_array(collect_list(token))")).drop("url")
+    chosen = chosen.select("*", *named(chunks=f"greatest(ceil(size(tokens) / {_CHUNK_TOKENS}), {rule_tokens})"))
+    chosen = chosen.select("tokens", "chunks", *named(chunk="-1L", items="array(verdict)"))
+    for to_choose in range(rule_tokens, 0, -1):
+        chosen = chosen.withColumn("chunk", F.explode(F.expr(f"sequence(chunk + 1, chunks - {to_choose})")))
+        chunk = F.slice("tokens", (F.col("chunk") * _CHUNK_TOKENS + 1).cast("int"), _CHUNK_TOKENS)
+        chosen = chosen.withColumn("items", F.concat("items", chunk))
+    return chosen.select("items")
+
+
+def _proposals(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``(tokens, verdict)`` for the itemsets that have both, with the rarest token first."""
+    verdicts = F.lit([ALLOW, BLOCK])
+    judging = itemsets.select("items", F.explode(F.array_intersect("items", verdicts)).alias("verdict"))
+    by_token = attach(judging.withColumn("token", F.explode("items")), frequent, "token", how="inner")
+    by_rarity = named(tokens="sort_array(collect_list(struct(urls, token))).token")
+    return by_token.groupBy("items", "verdict").agg(*by_rarity).drop("items")
+
+
+def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with each rule whose ``tokens`` its ``url`` holds.
+
+    The rules are inverted by their rarest token, so a URL meets only those that it is likely to fit.
+    """
+    inverted = size_checked(rules.withColumn("token", F.col("tokens")[0]))
+    postings = urls.withColumn("held", url_tokens(F.col("url"))).withColumn("token", F.explode("held"))
+    return postings.join(inverted, "token").where("forall(tokens, token -> array_contains(held, token))")
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.selectExpr("tokens AS others", "verdict", "confidence AS without_token")
     by_token = rules.withColumn("token", F.explode("tokens")).selectExpr("*", "array_remove(tokens, token) AS others")
-    return (
-        attach(attach(by_token, frequent, "token"), shorter, "others", "verdict")
-        .groupBy("tokens", "verdict", "support", "confidence")
-        .agg(*named(by_rarity="sort_array(collect_list(struct(urls, token))).token", rival="max(without_token)"))
-        .where("rival IS NULL OR confidence > rival")
-        .selectExpr("by_rarity AS tokens", "verdict", "support", "confidence")
-    )
+    rivals = attach(by_token, shorter, "others", "verdict").groupBy(*rules.columns)
+    return rivals.agg(*named(rival="max(without_token)")).where("rival IS NULL OR confidence > rival").drop("rival")

@@ -33,8 +33,9 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    def size(row: tuple) -> int:
-        return sum(32 + len(value) if isinstance(value, (bytes, str)) else 32 for value in row)
-
-    for group in grouped_by_size(rows, size, BATCH_BYTES):
+    for group in grouped_by_size(rows, lambda row: sum(map(_rough_size, row)), BATCH_BYTES):
         yield pa.record_batch(list(map(pa.array, zip(*group), schema.types)), schema=schema)
+
+
+def _rough_size(value: object) -> int:
+    return 32 + (len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 0))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from muster.functions.columns import named
 from muster.llm.batching import batches_of, rows_of
 from muster.llm.encoding import Encoder
-from muster.llm.files import file_folder
+from muster.llm.files import file_folder, spread_over_tasks
 from muster.llm.shard_format import Shard, shard_bytes
 from muster.llm.tables import bound_arrow_batches
 from muster.llm.words import text_chunks
 from muster.operators.ordered import sum_before
-from muster.operators.pinning import pin_counted
+from muster.operators.pinning import pin, pin_counted
 from muster.sources.storage import exists
 from muster.sources.tables import table_path, write_table
 
@@ -33,10 +35,13 @@ from muster.sources.tables import table_path, write_table
 SHARD_TEXT_BYTES = 4 << 20
 # A reading task decodes about this many bytes of shards.
 TASK_BYTES = 16 << 20
+# Ranges find their shards through cells of this many positions, which is of the order of a shard.
+CELL_TOKENS = 1 << 20
 
 _MANIFEST = "shard string, start long, n_docs long, n_tokens long, n_bytes long"
 _WRITTEN = pa.schema({"shard": pa.string(), **dict.fromkeys(("place", "n_docs", "n_tokens", "n_bytes"), pa.int64())})
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
+_PIECES = pa.schema({**dict.fromkeys(("start", "end", "origin"), pa.int64()), "ids": pa.list_(pa.int32())})
 
 
 def write_tokens(
@@ -112,3 +117,42 @@ def read_documents(manifest: DataFrame, folder: str, with_ids: bool = True) -> D
     tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, stored // TASK_BYTES)
     listed = manifest.select("shard", "start").repartition(tasks)
     return listed.mapInArrow(read, f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS)
+
+
+def read_ranges(manifest: DataFrame, folder: str, ranges: DataFrame) -> DataFrame:
+    """``(start, end, ids)`` for each distinct range of positions in the stream, across documents and shards.
+
+    Only the symbols around a range are read and expanded. Ends are exclusive, and positions outside the store have no
+    ids, so a null, empty or reversed range gives an empty list. Other columns are not read.
+    """
+    shards = file_folder(manifest.sparkSession, f"{folder}/shards")
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for name, wanted in groupby(rows_of(batches), itemgetter(0)):
+            with shards.open(name) as file:
+                shard = Shard(file)
+                for _, origin, start, end in wanted:
+                    ids = shard.ids(max(start - origin, 0), min(end - origin, shard.bounds[-1]))
+                    yield start, end, origin, ids.view(np.int32)
+
+    ranges = pin(ranges.select(*named(start="bigint(start)", end="bigint(end)")).distinct())
+    places = spread_over_tasks(_overlaps(manifest, ranges), "shard", F.expr(f"start div {CELL_TOKENS // 16}"))
+    decoded = places.sortWithinPartitions("shard", "start").mapInArrow(
+        lambda batches: batches_of(pieces(batches), _PIECES), from_arrow_schema(_PIECES)
+    )
+    joined = named(ids="flatten(sort_array(collect_list(struct(origin, ids)) FILTER (WHERE ids IS NOT NULL)).ids)")
+    return decoded.unionByName(ranges, allowMissingColumns=True).groupBy("start", "end").agg(*joined)
+
+
+def _overlaps(manifest: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``(shard, origin, start, end)`` for each shard and range that overlap. They meet in their first common cell."""
+
+    def by_cell(rows: DataFrame, first: str, end: str) -> DataFrame:
+        cells = f"explode(sequence({first} div {CELL_TOKENS}, ({end} - 1) div {CELL_TOKENS})) AS cell"
+        return rows.where(f"{first} < {end}").selectExpr("*", cells)
+
+    total = manifest.agg(F.max(F.col("start") + F.col("n_tokens"))).first()[0] or 0
+    stored = by_cell(manifest.select("shard", *named(origin="start", bound="start + n_tokens")), "origin", "bound")
+    sought = by_cell(ranges.dropna(), "greatest(start, 0)", f"least(end, {total})")
+    overlap = f"start < bound AND origin < end AND cell = greatest(start, origin) div {CELL_TOKENS}"
+    return sought.join(stored, "cell").where(overlap).select("shard", "origin", "start", "end")

@@ -31,6 +31,7 @@ from muster.llm.files import FileFolder, file_folder, spread_over_tasks
 from muster.llm.seekable import SeekableReader, SeekableWriter
 from muster.llm.tables import bound_arrow_batches
 from muster.operators.joins import attach, size_checked
+from muster.operators.pinning import pin
 from muster.sources.tables import table_path, write_table
 
 _INDEX = pa.schema(
@@ -127,6 +128,24 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def restore_pages(index: DataFrame, folder: str) -> DataFrame:
+    """``(page_id, url, html)`` for some or all rows of an archive's index, with each revisit resolved to its payload.
+
+    A response is fetched once for all its revisits, whether or not the given rows name it. Null HTML comes back empty,
+    and a URL as the record holds it.
+    """
+    records = pin(read_records(index, folder))
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    targets = size_checked(revisits.selectExpr("refers_to AS page_id").distinct())
+    places = attach(read_archive_index(index.sparkSession, folder), targets, "page_id", how="left_semi")
+    originals = read_records(places.dropDuplicates(["record_id"]), folder).where("record_type = 'response'")
+    originals = originals.selectExpr("page_id AS refers_to", "payload_digest", "payload")
+    # Without the hint Spark may broadcast the payloads, whose size it estimates from their rows of the index.
+    resolved = attach(revisits, originals.hint("merge"), "refers_to", "payload_digest")
+    pages = records.where("record_type = 'response'").unionByName(resolved)
+    return pages.selectExpr("page_id", "url", "string(payload) AS html")
+
+
 def _write_bundles(records: Iterator[_Record], bundles: FileFolder, layout: Layout) -> Iterator[tuple]:
     """Write the records and yield their rows of the index."""
     frames = grouped_by_size(records, lambda record: len(record.data), layout.frame_bytes)

@@ -11,7 +11,7 @@ import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
 from muster.llm.jobs import archive_pages
-from muster.llm.warc import Layout, read_archive_index, read_records, write_archive
+from muster.llm.warc import Layout, read_archive_index, read_records, restore_pages, write_archive
 from tests.llm.corpora import ODD_TEXTS, frame, pairs_of, prose, write_corpus
 
 PAGES = "page_id long, url string, html string"
@@ -58,6 +58,15 @@ def test_round_trip_of_odd_pages(spark, pages, archive):
     assert records.where("page_id = 2").first().url == "https://site.example/a%20b%0D%0AWARC-Type:%20forged"
 
 
+def test_revisits_are_restored_even_if_their_response_is_not_asked_for(spark, pages, archive):
+    index = read_archive_index(spark, str(archive))
+    for last in (15, 1000):
+        restored = restore_pages(index.where(f"(page_id > {last}) IS NOT TRUE"), str(archive))
+        expected = [(page_id, html or "") for page_id, _, html in pages if (page_id or 0) <= last]
+        assert Counter(restored.select("page_id", "html").collect()) == Counter(expected)
+    assert restore_pages(index.limit(0), str(archive)).collect() == []
+
+
 def test_an_ordinary_decompressor_sees_a_plain_warc_file(pages, archive):
     bundles, ids, targets = list((archive / "bundles").iterdir()), [], set()
     for bundle in bundles:

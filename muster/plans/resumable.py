@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from muster.concurrency import background
 from muster.functions.columns import named
 from muster.operators.payloads import take_inventory
-from muster.operators.receipts import admit_news, cycles_with_news
+from muster.operators.receipts import admit_news, cycles_with_news, feed_completeness
 from muster.plans.sync import Masters, apply_records, settings_for, stage_records, write_arrival_reports
 from muster.schemas import MASTER_OF, TABLES
 from muster.settings import SettingsError, SyncSettings
@@ -62,6 +62,7 @@ class ResumableSync:
         receipts = self.history("receipts")
         pending = cycles_with_news(payloads, manifest, receipts, settings.entities)[:max_cycles]
         if not pending:
+            self._report_silent_cycles(receipts, manifest)
             return []
 
         inventory = take_inventory(payloads.where(F.col("cycle_no").isin(pending)), manifest, settings.entities)
@@ -116,6 +117,14 @@ class ResumableSync:
         """The copies of masters and reports, beyond ``settings.copies_kept``, that earlier runs have left behind."""
         return self._snapshots.superseded()
 
+    def _report_silent_cycles(self, receipts: DataFrame, manifest: DataFrame) -> None:
+        """A poll during an outage lands a manifest, or its failure, and no payload. That changes only the reports."""
+        entities = self._settings.entities
+        if not feed_completeness(receipts, manifest, entities).subtract(self.report("feed_completeness")).isEmpty():
+            with self._snapshots.commit() as folder:
+                write_table(receipts.limit(0), folder, "receipts")
+                write_arrival_reports(receipts, manifest, entities, folder)
+
     def _apply(self, cycle_no: int, records: DataFrame, touched: set[str], folder: str) -> None:
         before = self.masters()
         # A master without records in this cycle is not copied again, once some snapshot holds it.

@@ -131,6 +131,19 @@ def test_a_stray_cycle_holds_up_no_other_and_counts_once_it_is_routed(deliveries
     assert deliveries.serials()[2:] == [("70003", "7-Z")]
 
 
+def test_polls_that_land_no_payload_are_reported_once_and_change_nothing(deliveries, tmp_path):
+    assert deliveries.land((1, "points", "7-A")) == [1]
+    manifests = [*map(manifest, (1, 2, 3)), manifest(4) | {"body": None}, manifest(5)]
+    made_up.write_file(table_path(deliveries.settings.data_dir, "api_manifest"), "api_manifest", manifests)
+    assert deliveries.land() == deliveries.land() == []
+
+    outage = deliveries.stored.report("feed_completeness").where("cycle_no > 3").select("cycle_no", "status")
+    assert sorted(outage.collect()) == [(4, "no_manifest")] * 3 + [(5, "not_landed")] * 3
+    assert len(list((tmp_path / "out" / "cycles").iterdir())) == 2
+    assert deliveries.stored.ledger().collect() == [(1, 1, 0, 1, 0, 1)]
+    assert deliveries.serials() == [("70001", "7-A")]
+
+
 def test_an_entity_that_is_added_later_is_caught_up(deliveries):
     assert deliveries.land((1, "clients", "no number"), (1, "points", None), entities=("clients",)) == [1]
     assert deliveries.serials() == []

@@ -1,12 +1,12 @@
 """Comparing a job's rows with expected ones, in any order."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
 from muster.sources.tables import table_path
-from tests.made_up import INPUT_TABLES
 
 
 def load(data_dir, table):
@@ -15,8 +15,8 @@ def load(data_dir, table):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         cursor = database.execute(sql)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]

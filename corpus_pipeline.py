@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of each group of near copies stays, documents that quote the benchmark go, the rest
 is mixed to the recipe's weights, and the mix is written as token ids. Each stage's result is stored as Parquet and
-read again, so a lost executor costs at most part of one stage, and every stage's decisions can be inspected.
+read again, so a lost executor costs at most part of one stage, and every stage's decisions can be inspected. A run
+that has stopped is taken up after its last finished stage.
 
 The first four stages return the columns that they are given, extra ones included. Null and empty texts pass the three
 filters. An empty table gives an empty result. The operators' docstrings define the other odd cases.
@@ -21,8 +22,9 @@ from muster.llm.mixing import mix
 from muster.llm.tables import read_corpus_table
 from muster.llm.toxicity import drop_toxic, fit_toxicity
 from muster.session import build_session
+from muster.sources.snapshots import Snapshots
 from muster.sources.storage import new_folder
-from muster.sources.tables import write_table
+from muster.sources.tables import table_path, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +63,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Their tables and the token store go to ``out`` or a new shared folder."""
+    """Apply all stages to ``documents``, each in a folder of its own under ``out`` or a new shared folder.
+
+    Stages that ``out`` holds as finished are not run again, so give each version of a corpus its own ``out``.
+    """
     out = out or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *selections, (last, write) = STAGES
-    for name, select in selections:
-        docs = write_table(select(spark, docs, sf_dir), out, name)
-    return write_table(write(spark, docs, sf_dir, out), out, last)
+    for name, stage in STAGES:
+        if not stage_folder(spark, out, name):
+            with Snapshots(spark, out).commit() as folder:
+                files = {"out": folder} if stage is write_token_shards else {}
+                write_table(stage(spark, docs, sf_dir, **files), folder, name)
+        docs = spark.read.parquet(table_path(stage_folder(spark, out, name), name))
+    return docs
+
+
+def stage_folder(spark: SparkSession, out: str, name: str) -> str | None:
+    """The folder that holds a stage's table, or None if it has not finished. The last stage's is the token store."""
+    finished = Snapshots(spark, out).latest(name)
+    return finished.folder if finished else None
 
 
 if __name__ == "__main__":

@@ -31,7 +31,7 @@ REGULAR = (
 
 def brute_force(doc_id, text):
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -62,6 +62,15 @@ def test_fragments_that_nearly_match_and_odd_rows(spark, tmp_path):
     assert_agrees(spark, write_corpus(tmp_path, documents=rows + odd_rows()))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # Made-up credentials. The last value is too short, although its whole match is not.
+    rows = [(1, f"🏧 Token = '{'a' * 32}' password=short")]
+    report = secret_report(spark, write_corpus(tmp_path, documents=rows)).first()
+    listed = "assign:2:43,hex:11:43"
+    assert report[:6] == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert [span.value_start for span in scan_secrets(frame(spark, rows)).first().secrets] == [11, 11]
+
+
 def test_empty_table(spark, tmp_path):
     assert secret_report(spark, write_corpus(tmp_path)).collect() == []
 

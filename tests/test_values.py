@@ -62,6 +62,15 @@ def test_array_length_counts_top_level_elements(spark):
     check(spark, json_text.array_length, {' [null, [1, 2], {"a": [3]}, "],["]\n': 4, "[]": 0} | others)
 
 
+@pytest.mark.parametrize("depth", [1, 4, 5, 990, 5000])
+def test_array_elements_are_whole_at_any_depth(spark, depth):
+    lists, objects = "[1, " * depth + '"],["' + " ]" * depth, '{"{,": ' * depth + r'"🏧\"\\"' + ', "b": 2}' * depth
+    arrays = [[lists], [objects, lists], ['" , "', lists, "-0.0e+1", "[ ]", objects, "{}", '""', "null"]]
+    cases = {f"{gap}[{gap}{f'{gap},{gap}'.join(each)}{gap}]{gap}": each for each in arrays for gap in ("", " \t\r\n")}
+    sized = {(body, str(len(elements))): elements for body, elements in cases.items()}
+    check(spark, lambda body, length: json_text.array_elements(body, text.integer(length)), sized)
+
+
 def test_masking(spark):
     # The tax ids and client codes are made up.
     untouched = ("'client_code': 88", "'client_code': ''", '"client_code": "88"', "'Client_Code': '88'")
